@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from skyfare import functions as fx
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
-from skyfare.operators.gold import DAILY_SUMMARY_SQL, HOURLY_ANALYSIS_SQL, day_weather
+from skyfare.operators.gold import DAILY_SUMMARY_SQL, HOURLY_ANALYSIS_SQL, TRIPS_WITH_WEATHER_SQL, day_weather
+from skyfare.operators.quality import ACCEPTED_CATEGORY_VALUES_TEMPLATE, checks_sql
 from skyfare.operators.raw import RAW_TRIPS_SQL
 from skyfare.operators.silver import SILVER_TRIPS_SQL, SILVER_WEATHER_SQL
 
@@ -232,3 +233,11 @@ SELECT *,
        ['Domingo', 'Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado'][dayofweek(date) + 1] AS day_name
 FROM (""" + _OVERVIEW_SELECT + """) ORDER BY date
 """
+
+BUILD_SILVER_TRIPS_SQL = "WITH " + ",".join([RAW_TRIPS_SQL, SILVER_TRIPS_SQL]) + "\nSELECT * FROM silver_trips"
+BUILD_SILVER_WEATHER_SQL = "WITH " + SILVER_WEATHER_SQL + "\nSELECT * FROM silver_weather"
+TRIPS_WITH_WEATHER_FULL_SQL = ("WITH " + ",".join([RAW_TRIPS_SQL, SILVER_TRIPS_SQL, SILVER_WEATHER_SQL,
+                                                   TRIPS_WITH_WEATHER_SQL]) + "\nSELECT * FROM trips_with_weather")
+
+RUN_QUALITY_CHECKS_SQL = checks_sql(DAILY_CHAIN_SQL)
+ACCEPTED_CATEGORY_VALUES_SQL = "WITH " + SILVER_WEATHER_SQL + ACCEPTED_CATEGORY_VALUES_TEMPLATE

@@ -89,3 +89,14 @@ DAY_WEATHER_COLUMNS = [
     "weather_category", "temperature_category", "temperature", "precipitation", "wind_speed", "humidity",
 ]
 DAY_KEYS = ["trip_date"] + DAY_WEATHER_COLUMNS
+
+SILVER_TRIPS = T.StructType(
+    [f for f in RAW_TRIPS.fields if f.name not in ("payment_type", "trip_date")]
+    + [T.StructField("trip_date", _DATE), T.StructField("trip_hour", _L),
+       T.StructField("trip_day_of_week", _L), T.StructField("avg_speed_mph", _D)]
+)
+
+SILVER_WEATHER = T.StructType(
+    [f for f in RAW_WEATHER.fields if f.name != "ingestion_timestamp"]
+    + [T.StructField("weather_category", _S), T.StructField("temperature_category", _S)]
+)

@@ -319,3 +319,25 @@ SELECT date, ingestion_timestamp,
        CASE WHEN date IS NULL THEN 'null_date' ELSE 'null_ingestion_timestamp' END AS reason
 FROM weather_loaded WHERE date IS NULL OR ingestion_timestamp IS NULL
 """
+
+
+def raw_weather_after_backfill_ctes(first: str, last: str) -> str:
+    """CTEs ending in `raw_weather`: the stored weather plus what a backfill of [first, last] appends.
+
+    Appended rows carry a NULL load time here; their dates are never among the
+    stored ones, so no deduplication depends on it.
+    """
+    return ",".join([STATION_DAY_AGGREGATES_CTE, PRIMARY_ROWS_CTE, FALLBACK_ROWS_CTE, RECORDS_CTE]) + f""",
+backfill_dates AS (
+  SELECT CAST(range AS DATE) AS date
+  FROM range(DATE '{first}', DATE '{last}' + INTERVAL 1 DAY, INTERVAL 1 DAY)
+  WHERE CAST(range AS DATE) NOT IN (SELECT date FROM weather_loaded)
+),
+raw_weather AS (
+  SELECT date, temperature, humidity, wind_speed, precipitation, weather_condition, ingestion_timestamp
+  FROM weather_loaded
+  UNION ALL
+  SELECT date, temperature, humidity, wind_speed, precipitation, weather_condition,
+         CAST(NULL AS TIMESTAMPTZ) AS ingestion_timestamp
+  FROM weather_records WHERE date IN (SELECT date FROM backfill_dates)
+)"""

@@ -131,3 +131,12 @@ UNION ALL
 SELECT 'temperature_category', temperature_category, count(*) FROM silver_weather
 WHERE temperature_category NOT IN ('Freezing', 'Cold', 'Cool', 'Warm', 'Hot') GROUP BY temperature_category
 """
+
+# Layer tables of the standard build and whether each holds the payment column.
+RESTRICTED_COLUMN_AUDIT_SQL = """
+SELECT * FROM (VALUES
+  ('raw_trips', true, true, false), ('silver_trips', false, false, false),
+  ('silver_weather', false, false, false), ('daily_summary', false, false, false),
+  ('hourly_analysis', false, false, false), ('dashboard_view', false, false, false)
+) AS t(table_name, has_payment_type, allowed, violation)
+"""

@@ -189,3 +189,7 @@ SELECT unique_key, CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS versions F
            dropoff_centroid_latitude, dropoff_centroid_longitude, dropoff_centroid_location
 ) GROUP BY unique_key HAVING sum(n) > 1
 """
+
+TRIP_LOAD_GUARD_SQL = "WITH " + RAW_TRIPS_SQL + "\nSELECT count(*) = 0 AS needs_load FROM raw_trips"
+
+EXPORT_TRIP_SOURCE_SQL = "SELECT * FROM trip_records"

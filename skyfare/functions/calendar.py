@@ -24,12 +24,13 @@ def day_name(date: Column) -> Column:
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "date") -> DataFrame:
     """Every date from start to end inclusive; empty when start is after end.
 
-    The range is generated on the executors from a single seed row, so a long
-    range never passes through the driver as a list.
+    The dates come from one seed row exploded over the range, so the spine is
+    built by Spark rather than listed in Python.
     """
+    if start > end:
+        return spark.createDataFrame([], f"{name} date")
     seed = spark.range(1).select(F.lit(start).alias("s"), F.lit(end).alias("e"))
-    return (seed.where(F.col("s") <= F.col("e"))
-            .select(F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias(name)))
+    return seed.select(F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias(name))
 
 
 def target_date(text: str | None, now: dt.datetime | None = None) -> dt.date:

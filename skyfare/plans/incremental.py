@@ -57,7 +57,7 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
     current = read_silver_trips(spark, silver_path)
     if current is None:
         incoming = incoming.checkpoint(eager=True)
-        overwrite_partitions(incoming, silver_path, ["trip_date"], spread=["unique_key"])
+        overwrite_partitions(incoming, silver_path, ["trip_date"])
         return incoming.select("trip_date").distinct().checkpoint(eager=True)
     keys = incoming.select(F.col("unique_key").alias("_key")).distinct()
     same_key = current["unique_key"].eqNullSafe(keys["_key"])
@@ -69,7 +69,7 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
                 .checkpoint(eager=True))
     kept = current.join(_dates(affected), "trip_date", "left_semi").join(keys, same_key, "left_anti")
     content = kept.unionByName(winners).checkpoint(eager=True)
-    overwrite_partitions(content, silver_path, ["trip_date"], spread=["unique_key"])
+    overwrite_partitions(content, silver_path, ["trip_date"])
     emptied = affected.join(content.select("trip_date").distinct(), "trip_date", "left_anti")
     clear_partitions(spark, silver_path, "trip_date", [r[0] for r in emptied.collect()], schemas.SILVER_TRIPS)
     return affected

@@ -31,14 +31,14 @@ def load_raw_trips(spark: SparkSession, sources: SourceTables, layers: Layers,
     if not quality.needs_load(read_table(spark, layers.raw_trips, schemas.RAW_TRIPS)):
         return False
     rows = raw.raw_trip_rows(sources.trip_records(), window)
-    append(rows, layers.raw_trips, ["trip_date"], spread=["unique_key"])
+    append(rows, layers.raw_trips, ["trip_date"])
     return True
 
 
 def build_silver(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
     """Replaces silver trips (partitioned by trip_date) and silver weather from the raw tables."""
     raw_trips = read_or_empty(spark, layers.raw_trips, schemas.RAW_TRIPS)
-    overwrite(silver.silver_trips(raw_trips), layers.silver_trips, ["trip_date"], spread=["unique_key"])
+    overwrite(silver.silver_trips(raw_trips), layers.silver_trips, ["trip_date"])
     raw_weather = read_or_empty(spark, layers.raw_weather, schemas.RAW_WEATHER)
     overwrite(silver.silver_weather(raw_weather, window), layers.silver_weather)
 

@@ -2,9 +2,9 @@
 
 Tables are addressed by path (`{root}/{layer}/{table}`), so they live on the
 shared file system every executor can reach, and any engine can read them.
-Day-partitioned tables are written after a range repartition on
-(partition column, key): every task then writes few day folders, and a day
-holding a large share of the rows is still split across many tasks.
+Day-partitioned tables are written after a rebalance on the partition
+column: every task then writes few day folders, and a day holding a large
+share of the rows is still split across many tasks.
 """
 
 from __future__ import annotations
@@ -74,28 +74,35 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def _spread_by(df: DataFrame, partition_by: Sequence[str], spread: Sequence[str]) -> DataFrame:
-    return df.repartitionByRange(*partition_by, *spread) if partition_by else df
+def _spread_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Groups rows by the partition columns before a partitioned write.
+
+    The rebalance hint hashes rows by the partition columns, and adaptive
+    execution then splits any day larger than the advisory partition size
+    over several tasks and merges small ones, so a day holding a third of all
+    rows is written by many tasks and a quiet day by one. Unlike a range
+    repartition it needs no sampling pass over the input.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), spread: Sequence[str] = ()) -> None:
+def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replaces a whole table."""
-    (_spread_by(df, partition_by, spread).write.mode("overwrite")
+    (_spread_by(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).parquet(path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                         spread: Sequence[str] = ()) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replaces only the partitions present in df; other partitions keep their files."""
-    (_spread_by(df, partition_by, spread).write.mode("overwrite")
+    (_spread_by(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), spread: Sequence[str] = ()) -> None:
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Adds rows to a table in one write, creating it if needed."""
-    _spread_by(df, partition_by, spread).write.mode("append").partitionBy(*partition_by).parquet(path)
+    _spread_by(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def declare(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:

@@ -107,12 +107,17 @@ def daily_median_duration_exact(silver_trips: DataFrame) -> DataFrame:
 
 
 def company_trip_share(silver_trips: DataFrame) -> DataFrame:
-    """Trips, revenue and share of all trips per company (exact text; NULL is a group)."""
-    total = silver_trips.count()
+    """Trips, revenue and share of all trips per company (exact text; NULL is a group).
+
+    The per-company totals are checkpointed, so the overall trip count is read
+    from them rather than from a second pass over the trips.
+    """
+    per_company = (silver_trips.groupBy("company")
+                   .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_total").alias("total_revenue"))
+                   .checkpoint(eager=True))
+    total = per_company.agg(F.sum("trips")).first()[0]
     share = F.col("trips") / F.lit(float(total)) if total else F.lit(None).cast("double")
-    return (silver_trips.groupBy("company")
-            .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_total").alias("total_revenue"))
-            .withColumn("trip_share", share))
+    return per_company.withColumn("trip_share", share)
 
 
 def taxi_activity(silver_trips: DataFrame) -> DataFrame:

@@ -23,6 +23,10 @@ from skyfare.sources.layers import overwrite_partitions, read_table
 
 DAILY_COLUMNS = ["trip_date", *schemas.DAY_WEATHER_COLUMNS, *gold.DAILY_MEASURES]
 
+# An increment with at most this many distinct keys is broadcast to find their stored rows, so the
+# stored table is only scanned, not shuffled; larger increments use a shuffled join.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _dates(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_DAYS else df
@@ -53,13 +57,14 @@ def read_silver_trips(spark: SparkSession, path: str) -> DataFrame | None:
 
 def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_path: str) -> DataFrame:
     """Upserts an increment of raw trips into silver trips; returns the trip dates it rewrote."""
-    incoming = silver.silver_trips(increment_raw)
+    incoming = silver.silver_trips(increment_raw).checkpoint(eager=True)
     current = read_silver_trips(spark, silver_path)
     if current is None:
-        incoming = incoming.checkpoint(eager=True)
         overwrite_partitions(incoming, silver_path, ["trip_date"])
         return incoming.select("trip_date").distinct().checkpoint(eager=True)
-    keys = incoming.select(F.col("unique_key").alias("_key")).distinct()
+    keys = incoming.select(F.col("unique_key").alias("_key")).distinct().checkpoint(eager=True)
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
     same_key = current["unique_key"].eqNullSafe(keys["_key"])
     touched = current.join(keys, same_key, "left_semi")
     tie_break = [c for c in schemas.RAW_TRIP_COLUMNS

@@ -56,6 +56,27 @@ def trip_weighted_rain_duration(silver_trips: DataFrame, silver_weather: DataFra
         (F.avg(F.col("seconds") / F.col("trips")) / F.lit(60.0)).alias("unweighted_minutes")))
 
 
+def speed_by_rain_and_hour(silver_trips: DataFrame, silver_weather: DataFrame,
+                           window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Trips, mean speed, duration and distance per rain band and start hour.
+
+    Sums are taken per date and hour first, then the day's rain band is
+    attached, so the weather join sees at most 24 rows per day.
+    """
+    cells = silver_trips.groupBy("trip_date", "trip_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("avg_speed_mph").alias("speed_sum"), F.count("avg_speed_mph").alias("speed_n"),
+        F.sum("trip_seconds").alias("seconds_sum"),
+        F.sum("trip_miles").alias("miles_sum"), F.count("trip_miles").alias("miles_n"))
+    banded = attach_weather(cells, silver_weather, window, ["precipitation"]) \
+        .withColumn("rain_category", fx.rain_category(F.col("precipitation")))
+    return banded.groupBy("rain_category", "trip_hour").agg(
+        F.sum("trips").alias("trips"),
+        (F.sum("speed_sum") / F.sum("speed_n")).alias("avg_speed_mph"),
+        (F.sum("seconds_sum") / F.sum("trips")).alias("avg_duration_seconds"),
+        (F.sum("miles_sum") / F.sum("miles_n")).alias("avg_miles"))
+
+
 def hourly_demand_profile(silver_trips: DataFrame) -> DataFrame:
     """Trips per weekday and hour, and per date of that weekday."""
     cells = silver_trips.groupBy("trip_day_of_week", "trip_hour").agg(
@@ -312,3 +333,12 @@ FROM daily_summary a
 LEFT JOIN daily_summary d ON d.trip_date = a.trip_date - INTERVAL 1 DAY
 LEFT JOIN daily_summary w ON w.trip_date = a.trip_date - INTERVAL 7 DAY
 """
+
+SPEED_BY_RAIN_AND_HOUR_SQL = _silver_chain() + """
+SELECT CASE WHEN w.precipitation = 0 THEN 'Sin lluvia' WHEN w.precipitation < 5 THEN 'Lluvia ligera'
+            WHEN w.precipitation < 15 THEN 'Lluvia moderada' ELSE 'Lluvia intensa' END AS rain_category,
+       t.trip_hour, count(*) AS trips, avg(t.avg_speed_mph) AS avg_speed_mph,
+       avg(t.trip_seconds) AS avg_duration_seconds, avg(t.trip_miles) AS avg_miles
+FROM silver_trips t LEFT JOIN silver_weather w ON t.trip_date = w.date
+GROUP BY 1, 2
+"""

@@ -179,6 +179,34 @@ def backfill_report(spark: SparkSession, raw_weather: DataFrame | None, new_rows
     )
 
 
+def weather_source_audit(spark: SparkSession, raw_weather: DataFrame | None, readings: DataFrame,
+                         payloads: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW,
+                         station: str = DEFAULT_STATION) -> DataFrame:
+    """Per window date: whether it is stored, what each source offers, and where a backfill takes it from.
+
+    fallback_status is 'parsed' (a usable day), 'no_day' (the latest successful
+    response holds none), 'error' (only failed fetches) or 'none' (never fetched).
+    source is 'stored', 'primary', 'fallback', or NULL when the date would fail.
+    """
+    spine = fx.date_spine(spark, window.start, window.end)
+    stored = (stored_dates(raw_weather) if raw_weather is not None
+              else spark.createDataFrame([], "date date")).withColumn("_stored", F.lit(True))
+    primary = station_day_aggregates(readings, window, station).select("date").withColumn("_primary", F.lit(True))
+    parsed = parse_weather_payloads(payloads).select("date").withColumn("_parsed", F.lit(True))
+    fetched = (payloads.groupBy(F.col("requested_date").alias("date"))
+               .agg(F.max((F.col("status_code") == 200).cast("int")).alias("_ok")))
+    days = spine
+    for part in (stored, primary, parsed, fetched):
+        days = days.join(_bounded(part, window.days), "date", "left")
+    status = (F.when(F.col("_parsed").isNotNull(), "parsed").when(F.col("_ok") == 1, "no_day")
+              .when(F.col("_ok") == 0, "error").otherwise("none"))
+    source = (F.when(F.col("_stored").isNotNull(), "stored").when(F.col("_primary").isNotNull(), PRIMARY)
+              .when(F.col("_parsed").isNotNull(), FALLBACK))
+    return days.select("date", F.col("_stored").isNotNull().alias("stored"),
+                       F.col("_primary").isNotNull().alias("station_record"),
+                       status.alias("fallback_status"), source.alias("source"))
+
+
 def weather_coverage(raw_weather: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW,
                      min_days: int = 180) -> DataFrame:
     """Distinct window dates with weather against a threshold; a report only, never a gate."""
@@ -341,3 +369,17 @@ raw_weather AS (
          CAST(NULL AS TIMESTAMPTZ) AS ingestion_timestamp
   FROM weather_records WHERE date IN (SELECT date FROM backfill_dates)
 )"""
+
+WEATHER_SOURCE_AUDIT_SQL = ("WITH " + ",".join([STATION_DAY_AGGREGATES_CTE, FALLBACK_ROWS_CTE, WINDOW_DATES_CTE]) + """
+SELECT d.date,
+       d.date IN (SELECT date FROM weather_loaded) AS stored,
+       d.date IN (SELECT date FROM station_day_aggregates) AS station_record,
+       CASE WHEN d.date IN (SELECT date FROM fallback_rows) THEN 'parsed'
+            WHEN f.ok = 1 THEN 'no_day' WHEN f.ok = 0 THEN 'error' ELSE 'none' END AS fallback_status,
+       CASE WHEN d.date IN (SELECT date FROM weather_loaded) THEN 'stored'
+            WHEN d.date IN (SELECT date FROM station_day_aggregates) THEN 'primary'
+            WHEN d.date IN (SELECT date FROM fallback_rows) THEN 'fallback' END AS source
+FROM window_dates d
+LEFT JOIN (SELECT requested_date, max(CAST(status_code = 200 AS INTEGER)) AS ok FROM forecast_payloads
+           GROUP BY 1) f ON f.requested_date = d.date
+""")

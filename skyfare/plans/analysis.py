@@ -84,3 +84,8 @@ def next_day_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     widened = AnalysisWindow(data.window.start, data.window.end + dt.timedelta(days=1))
     weather_days = silver.silver_weather(data.raw_weather, widened)
     return models.next_day_demand_forecast(spark, data.daily, weather_days, data.window)
+
+
+def speed_by_rain_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = TripWeatherData(spark, data_dir)
+    return analytics.speed_by_rain_and_hour(data.silver_trips, data.silver_weather, data.window)

@@ -70,6 +70,14 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                     MIN_WEATHER_DAYS)
 
 
+def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each window date's weather is stored or would come from."""
+    prepare(spark)
+    sources = SourceTables(spark, data_dir)
+    return weather.weather_source_audit(spark, sources.weather_loaded(), sources.station_readings(),
+                                        sources.forecast_payloads())
+
+
 def validate_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the stored weather an append would reject; raises when a column type differs."""
     prepare(spark)

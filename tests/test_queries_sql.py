@@ -60,6 +60,8 @@ PAIRS = {
     "taxi_activity": (analysis.taxi_activity, analytics.TAXI_ACTIVITY_SQL, False),
     "rolling_7day_trips": (analysis.rolling_7day_trips, analytics.ROLLING_7DAY_TRIPS_SQL, False),
     "day_over_day_change": (analysis.day_over_day_change, analytics.DAY_OVER_DAY_CHANGE_SQL, False),
+    "speed_by_rain_and_hour": (analysis.speed_by_rain_and_hour, analytics.SPEED_BY_RAIN_AND_HOUR_SQL, False),
+    "weather_source_audit": (runs.weather_source_audit, weather.WEATHER_SOURCE_AUDIT_SQL, False),
     "streaming_raw_trip_load": (streams.streaming_raw_trip_load, raw.LOAD_RAW_TRIPS_SQL, False),
     "streaming_hourly_trip_counts": (streams.streaming_hourly_trip_counts,
                                      stream_sql.STREAMING_HOURLY_TRIP_COUNTS_SQL, False),

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, MIN_WEATHER_DAYS
-from skyfare.operators import quality, weather
+from skyfare.operators import quality, raw, reports, weather
 from skyfare.plans import ingest, loads
 from skyfare.plans.data import TripWeatherData
 from skyfare.session import new_workspace, prepare
 from skyfare.sources.export import export_parquet, external_table
 from skyfare.sources.layers import Layers
-from skyfare.sources.tables import SourceTables
+from skyfare.sources.tables import SourceTables, table_path
 
 
 def _store(spark: SparkSession, data_dir: str, name: str) -> tuple[SourceTables, Layers]:
@@ -81,7 +81,6 @@ def weather_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the stored weather an append would reject; raises when a column type differs."""
     prepare(spark)
-    from skyfare.sources.tables import table_path
     rows = spark.read.parquet(table_path(data_dir, "weather_loaded"))
     wrong = weather.schema_mismatches(rows)
     if wrong:
@@ -115,9 +114,8 @@ def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from skyfare.operators.raw import load_audit as audit
     sources, layers = _seeded(spark, data_dir, "raw-trips", trips=True, weather_days=False)
-    return audit(loads.read_raw_trips(spark, layers))
+    return raw.load_audit(loads.read_raw_trips(spark, layers))
 
 
 def trip_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +172,6 @@ def accepted_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restricted_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from skyfare.operators import reports
     data = TripWeatherData(spark, data_dir)
     tables = {
         "raw_trips": data.raw_trips, "silver_trips": data.silver_trips, "silver_weather": data.silver_weather,

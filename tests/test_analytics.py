@@ -120,5 +120,20 @@ def test_forecast_rows_follow_gold_days(spark, data):
     forecast = models.next_day_demand_forecast(spark, data.daily, weather_days, data.window).collect()
     days = {r.trip_date for r in data.daily.select("trip_date").collect()}
     assert {r.trip_date for r in forecast} == {d + dt.timedelta(days=1) for d in days}
-    trained = [r for r in forecast if r.predicted_trips is not None and r.actual_trips is not None]
-    assert trained and any(r.is_future for r in forecast)
+    assert all(r.predicted_trips is not None for r in forecast)
+    assert any(r.is_future for r in forecast)
+
+
+def test_forecast_beats_yesterday_on_held_out_days(spark, data):
+    import datetime as dt
+    from skyfare.config import AnalysisWindow
+    from skyfare.operators import silver
+    cut = dt.date(2023, 11, 15)
+    wide = AnalysisWindow(data.window.start, data.window.end + dt.timedelta(days=1))
+    weather_days = silver.silver_weather(data.raw_weather, wide)
+    rows = models.next_day_demand_forecast(spark, data.daily, weather_days, data.window, train_until=cut).collect()
+    held_out = [r for r in rows if r.trip_date > cut and r.actual_trips is not None]
+    assert len(held_out) > 30
+    model_error = sum(abs(r.predicted_trips - r.actual_trips) for r in held_out) / len(held_out)
+    naive_error = sum(abs(r.prev_day_trips - r.actual_trips) for r in held_out) / len(held_out)
+    assert model_error < naive_error

@@ -41,7 +41,7 @@ def _as_date(value: str | dt.date) -> dt.date:
 # The dashboard studies June to December 2023, both ends inclusive.
 DEFAULT_WINDOW = AnalysisWindow(dt.date(2023, 6, 1), dt.date(2023, 12, 31))
 
-# Weather comes from one station, identified by its WBAN number (Chicago O'Hare).
+# Weather comes from one station, identified by its WBAN number.
 DEFAULT_STATION = "94846"
 
 # Days of weather the raw table should cover before the dashboard is trusted.

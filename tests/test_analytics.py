@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyfare.operators import analytics, models, stats
+from skyfare.config import AnalysisWindow
+from skyfare.operators import analytics, models, silver, stats
 from skyfare.plans.data import TripWeatherData
 
 
@@ -112,9 +114,6 @@ def test_clusters_cover_every_complete_day(data):
 
 
 def test_forecast_rows_follow_gold_days(spark, data):
-    import datetime as dt
-    from skyfare.config import AnalysisWindow
-    from skyfare.operators import silver
     wide = AnalysisWindow(data.window.start, data.window.end + dt.timedelta(days=1))
     weather_days = silver.silver_weather(data.raw_weather, wide)
     forecast = models.next_day_demand_forecast(spark, data.daily, weather_days, data.window).collect()
@@ -125,9 +124,6 @@ def test_forecast_rows_follow_gold_days(spark, data):
 
 
 def test_forecast_beats_yesterday_on_held_out_days(spark, data):
-    import datetime as dt
-    from skyfare.config import AnalysisWindow
-    from skyfare.operators import silver
     cut = dt.date(2023, 11, 15)
     wide = AnalysisWindow(data.window.start, data.window.end + dt.timedelta(days=1))
     weather_days = silver.silver_weather(data.raw_weather, wide)

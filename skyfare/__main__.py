@@ -2,10 +2,11 @@
 
     python -m skyfare historical-load --data DIR --store PATH
     python -m skyfare daily-refresh --data DIR --store PATH [--day YYYY-MM-DD]
-    python -m skyfare report NAME --data DIR [--limit N]
+    python -m skyfare report NAME (--data DIR | --store PATH) [--limit N]
 
 --store is the layer store root (raw, silver and gold tables); it must be
-reachable by every executor. Reports are computed from the input folder.
+reachable by every executor. A report with --store reads the stored gold
+tables; with --data it is computed from the input folder.
 """
 
 from __future__ import annotations
@@ -46,13 +47,21 @@ def main(argv: list[str] | None = None) -> int:
             cmd.add_argument("--day", help="YYYY-MM-DD; default yesterday in UTC")
     report = commands.add_parser("report")
     report.add_argument("name", choices=sorted(REPORTS))
-    report.add_argument("--data", required=True)
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data")
+    source.add_argument("--store")
     report.add_argument("--limit", type=int, default=50)
     args = parser.parse_args(argv)
 
     spark = build_session("skyfare")
     if args.command == "report":
-        REPORTS[args.name](spark, args.data).show(args.limit, truncate=False)
+        if args.store:
+            if args.name not in dashboard.STORED_REPORTS:
+                parser.error(f"{args.name} is computed from the input tables; use --data")
+            result = dashboard.stored_report(spark, args.store, args.name)
+        else:
+            result = REPORTS[args.name](spark, args.data)
+        result.show(args.limit, truncate=False)
         return 0
     sources, layers = SourceTables(spark, args.data), Layers(args.store)
     if args.command == "historical-load":

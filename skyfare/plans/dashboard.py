@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare.operators import raw, reports
-from skyfare.plans.data import TripWeatherData
+from skyfare.plans.data import StoredLayers, TripWeatherData
 
 
 def load_raw_trips_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,25 @@ def trip_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.duplicate_trip_keys(TripWeatherData(spark, data_dir).source.trip_records())
+
+
+# Reports over any object with `daily`, `hourly`, `overview` and `silver_weather` layers:
+# TripWeatherData (computed from the input tables) or StoredLayers (read from a layer store).
+STORED_REPORTS = {
+    "daily_overview": lambda d: reports.daily_overview(d.daily, d.silver_weather, d.window),
+    "weather_category_summary": lambda d: reports.weather_category_summary(d.daily),
+    "busiest_days": lambda d: reports.busiest_days(d.overview),
+    "hour_weather_summary": lambda d: reports.hour_weather_summary(d.hourly),
+    "precipitation_impact": lambda d: reports.precipitation_impact(d.daily),
+    "temperature_category_summary": lambda d: reports.temperature_category_summary(d.daily),
+    "daily_time_series": lambda d: reports.daily_time_series(d.overview),
+    "rainy_vs_dry": lambda d: reports.rainy_vs_dry(d.daily),
+    "day_of_week_summary": lambda d: reports.day_of_week_summary(d.daily),
+    "dashboard_kpis": lambda d: reports.dashboard_kpis(d.daily),
+    "dashboard_view": lambda d: reports.dashboard_view(d.overview),
+}
+
+
+def stored_report(spark: SparkSession, store_root: str, name: str) -> DataFrame:
+    """A dashboard report read from the gold and silver tables of a layer store."""
+    return STORED_REPORTS[name](StoredLayers(spark, store_root))

@@ -11,9 +11,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators import gold, raw, reports, silver
 from skyfare.session import prepare
+from skyfare.sources.layers import Layers
 from skyfare.sources.tables import SourceTables
 
 
@@ -56,3 +58,37 @@ class TripWeatherData:
     @cached_property
     def overview(self) -> DataFrame:
         return reports.with_condition(self.daily, self.silver_weather, self.window)
+
+
+class StoredLayers:
+    """The same layers read back from a layer store, for reports on tables built earlier.
+
+    Reports then scan gold (one row per day or day and hour) instead of
+    recomputing it from the trips.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | Layers, window: AnalysisWindow = DEFAULT_WINDOW):
+        self.spark = prepare(spark)
+        self.window = window
+        self.layers = root if isinstance(root, Layers) else Layers(root)
+
+    @cached_property
+    def silver_trips(self) -> DataFrame:
+        return (self.spark.read.schema(schemas.SILVER_TRIPS).parquet(self.layers.silver_trips)
+                .select(*schemas.SILVER_TRIP_COLUMNS))
+
+    @cached_property
+    def silver_weather(self) -> DataFrame:
+        return self.spark.read.schema(schemas.SILVER_WEATHER).parquet(self.layers.silver_weather)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return self.spark.read.parquet(self.layers.daily_summary)
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        return self.spark.read.parquet(self.layers.hourly_analysis)
+
+    @cached_property
+    def overview(self) -> DataFrame:
+        return reports.with_condition(self.daily, self.silver_weather, self.window)

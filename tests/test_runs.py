@@ -79,3 +79,21 @@ def test_export_round_trip_and_empty_source(spark, small_dir):
     first = external_table(spark, "test_export_table", f"{root}/full")
     second = external_table(spark, "test_export_table", f"{root}/empty")
     assert second.count() == first.count() > 0
+
+
+def test_reports_from_the_store_equal_reports_from_the_sources(spark, fresh, small_dir):
+    from skyfare.plans import dashboard
+    from skyfare.plans.data import StoredLayers, TripWeatherData
+    sources, layers = fresh
+    loads.load_raw_trips(spark, sources, layers)
+    loads.build_silver(spark, layers)
+    loads.build_gold(spark, layers)
+    stored, computed = StoredLayers(spark, layers), TripWeatherData(spark, small_dir)
+    def comparable(df):
+        # sums of doubles depend on the order rows are added in, so compare them rounded
+        return _rows(df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]))
+
+    for name, report in dashboard.STORED_REPORTS.items():
+        got, want = report(stored), report(computed)
+        assert got.columns == want.columns, name
+        assert comparable(got) == comparable(want), name

@@ -38,14 +38,11 @@ def load_time(now: dt.datetime | None) -> Column:
     return F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
 
 
-def station_day_aggregates(readings: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW,
-                           station: str = DEFAULT_STATION, dates: DataFrame | None = None) -> DataFrame:
-    """Per requested date, one station's readings in source units.
+def filter_station_days(readings: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW,
+                        station: str = DEFAULT_STATION, dates: DataFrame | None = None) -> DataFrame:
+    """One station's readings on the requested dates with a temperature present (tested before parsing).
 
-    Only the yearly shards touching the window are read (a filter on the shard
-    column prunes them), rows with a NULL temperature are dropped before any
-    parsing, and text that is not a decimal number counts as NULL. `dates`, when
-    given, narrows the window to a set of dates (for example the missing ones).
+    The year test prunes the yearly shards; `dates` narrows the window to a set.
     """
     rows = (readings
             .where(F.col("year").isin(*window.years))
@@ -54,6 +51,19 @@ def station_day_aggregates(readings: DataFrame, window: AnalysisWindow = DEFAULT
             .where(F.col("temp").isNotNull()))
     if dates is not None:
         rows = rows.join(_bounded(dates.select("date"), window.days), "date", "left_semi")
+    return rows
+
+
+def station_day_aggregates(readings: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW,
+                           station: str = DEFAULT_STATION, dates: DataFrame | None = None) -> DataFrame:
+    """Per requested date, one station's readings in source units.
+
+    Only the yearly shards touching the window are read (a filter on the shard
+    column prunes them), rows with a NULL temperature are dropped before any
+    parsing, and text that is not a decimal number counts as NULL. `dates`, when
+    given, narrows the window to a set of dates (for example the missing ones).
+    """
+    rows = filter_station_days(readings, window, station, dates)
     measures = ([F.avg(fx.safe_double(F.col(c))).alias(a) for c, a in STATION_MEANS]
                 + [F.sum(fx.safe_double(F.col("prcp"))).alias("total_precipitation")]
                 + [F.avg(fx.safe_double(F.col(c))).alias(a) for c, a in STATION_EXTREMES])
@@ -225,20 +235,29 @@ def rejected_weather_rows(rows: DataFrame) -> DataFrame:
 
 
 def schema_mismatches(rows: DataFrame, schema=RAW_WEATHER) -> list[str]:
-    """Column names whose type differs from the declared raw weather schema (or that are absent)."""
+    """Column names whose type differs from a declared schema (or that are absent)."""
     actual = dict((f.name, f.dataType) for f in rows.schema.fields)
     return [f.name for f in schema.fields if actual.get(f.name) != f.dataType]
 
 
-def enforce_raw_weather(rows: DataFrame) -> DataFrame:
-    """Raises when rows cannot be appended to raw weather: wrong types or missing required values."""
-    wrong = schema_mismatches(rows)
+def enforce_schema(rows: DataFrame, schema, table: str = "table") -> DataFrame:
+    """Refuses a write whose columns differ in type from the schema, or that has a NULL in a
+    required (non-nullable) column; returns the rows in schema order otherwise."""
+    wrong = schema_mismatches(rows, schema)
     if wrong:
-        raise ValueError(f"raw weather append refused: wrong or missing columns {wrong}")
-    bad = rejected_weather_rows(rows).limit(1).count()
-    if bad:
-        raise ValueError("raw weather append refused: a row has a NULL date or ingestion_timestamp")
-    return rows.select(*RAW_WEATHER_COLUMNS)
+        raise ValueError(f"{table} append refused: wrong or missing columns {wrong}")
+    required = [f.name for f in schema.fields if not f.nullable]
+    if required:
+        counts = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
+        missing = [c for c in required if counts[c]]
+        if missing:
+            raise ValueError(f"{table} append refused: NULL in required column(s) {missing}")
+    return rows.select(*[f.name for f in schema.fields])
+
+
+def enforce_raw_weather(rows: DataFrame) -> DataFrame:
+    """Raises when rows cannot be appended to raw weather: wrong types or a NULL date or load time."""
+    return enforce_schema(rows, RAW_WEATHER, "raw weather")
 
 
 # --- Reference SQL (DuckDB). ---

@@ -20,6 +20,15 @@ from skyfare.sources.layers import Layers, append, declare, overwrite, read_or_e
 from skyfare.sources.tables import SourceTables
 
 
+def create_raw_tables(spark: SparkSession, layers: Layers) -> None:
+    """Declares the raw trips table (partitioned by trip_date) and the raw weather table, if absent.
+
+    Raw weather stays unpartitioned: it holds one small row per loaded day.
+    """
+    declare(spark, layers.raw_trips, schemas.RAW_TRIPS, ["trip_date"])
+    declare(spark, layers.raw_weather, schemas.RAW_WEATHER)
+
+
 def load_raw_trips(spark: SparkSession, sources: SourceTables, layers: Layers,
                    window: AnalysisWindow = DEFAULT_WINDOW) -> bool:
     """Declares raw trips if absent and loads the export into it when it is missing or empty.
@@ -27,7 +36,7 @@ def load_raw_trips(spark: SparkSession, sources: SourceTables, layers: Layers,
     Returns whether rows were loaded. The append is one job commit, so an
     interrupted load leaves the table empty and the next run loads it again.
     """
-    declare(spark, layers.raw_trips, schemas.RAW_TRIPS, ["trip_date"])
+    create_raw_tables(spark, layers)
     if not quality.needs_load(read_table(spark, layers.raw_trips, schemas.RAW_TRIPS)):
         return False
     rows = raw.raw_trip_rows(sources.trip_records(), window)

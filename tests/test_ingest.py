@@ -135,3 +135,33 @@ def test_payload_precip_absent_is_zero_but_null_stays_null(spark):
     assert got[1].precipitation == 0.0 and got[1].temperature == 20.5 and got[1].weather_condition == "Rain"
     assert got[2].precipitation is None and got[2].temperature == 1.0
     assert got[6].humidity == 66 and got[6].precipitation == 2.5
+
+
+def test_enforce_schema_checks_required_columns_of_any_table(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType(), False), T.StructField("v", T.StringType())])
+    ok = spark.createDataFrame([("a", 1), (None, 2)], "v string, k long")
+    assert weather.enforce_schema(ok, schema).columns == ["k", "v"]
+    with pytest.raises(ValueError, match=r"NULL in required column\(s\) \['k'\]"):
+        weather.enforce_schema(spark.createDataFrame([(None, "a")], "k long, v string"), schema)
+    with pytest.raises(ValueError, match="wrong or missing"):
+        weather.enforce_schema(spark.createDataFrame([(1,)], "k long"), schema)
+
+
+def test_raw_tables_are_declared_empty_and_typed(spark):
+    layers = Layers(new_workspace(spark, "test-declare"))
+    loads.create_raw_tables(spark, layers)
+    loads.create_raw_tables(spark, layers)
+    trips = spark.read.schema(schemas.RAW_TRIPS).parquet(layers.raw_trips)
+    weather_rows = spark.read.parquet(layers.raw_weather)
+    assert trips.isEmpty() and weather_rows.isEmpty()
+    assert [f.dataType for f in weather_rows.schema.fields] == [f.dataType for f in schemas.RAW_WEATHER.fields]
+
+
+def test_station_day_filter_keeps_one_station_and_present_temperatures(spark, medium_dir):
+    readings = SourceTables(spark, medium_dir).station_readings()
+    kept = weather.filter_station_days(readings)
+    assert kept.where((F.col("wban") != "94846") | F.col("temp").isNull()).isEmpty()
+    assert kept.where(~F.col("date").between("2023-06-01", "2023-12-31")).isEmpty()
+    assert kept.count() == readings.where((F.col("wban") == "94846") & F.col("temp").isNotNull()
+                                          & F.col("date").between("2023-06-01", "2023-12-31")).count()

@@ -20,14 +20,16 @@ from skyfare.sources.layers import Layers
 from skyfare.sources.tables import SourceTables, table_path
 
 
-def _store(spark: SparkSession, data_dir: str, name: str) -> tuple[SourceTables, Layers]:
+def fresh_store(spark: SparkSession, data_dir: str, name: str) -> tuple[SourceTables, Layers]:
+    """The input tables of a folder and an empty layer store for one run."""
     prepare(spark)
     return SourceTables(spark, data_dir), Layers(new_workspace(spark, name))
 
 
-def _seeded(spark: SparkSession, data_dir: str, name: str, trips: bool = False,
-            weather_days: bool = True) -> tuple[SourceTables, Layers]:
-    sources, layers = _store(spark, data_dir, name)
+def seeded_store(spark: SparkSession, data_dir: str, name: str, trips: bool = False,
+                 weather_days: bool = True) -> tuple[SourceTables, Layers]:
+    """A fresh layer store holding the earlier loads' weather and, if asked, the first trip load."""
+    sources, layers = fresh_store(spark, data_dir, name)
     if weather_days:
         loads.seed_raw_weather(spark, sources, layers)
     if trips:
@@ -90,18 +92,18 @@ def validate_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a window backfill appends to the stored weather."""
-    sources, layers = _seeded(spark, data_dir, "backfill")
+    sources, layers = seeded_store(spark, data_dir, "backfill")
     return ingest.backfill_weather(spark, sources, layers).rows
 
 
 def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources, layers = _seeded(spark, data_dir, "backfill")
+    sources, layers = seeded_store(spark, data_dir, "backfill")
     return ingest.backfill_weather(spark, sources, layers).report
 
 
 def ingest_last_window_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day load of the window's last day into the stored weather."""
-    sources, layers = _seeded(spark, data_dir, "ingest-day")
+    sources, layers = seeded_store(spark, data_dir, "ingest-day")
     return ingest.ingest_weather_day(spark, sources, layers, DEFAULT_WINDOW.end)
 
 
@@ -109,25 +111,25 @@ def ingest_last_window_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips table after a first load, read back from storage."""
-    sources, layers = _seeded(spark, data_dir, "raw-trips", trips=True, weather_days=False)
+    sources, layers = seeded_store(spark, data_dir, "raw-trips", trips=True, weather_days=False)
     return loads.read_raw_trips(spark, layers)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources, layers = _seeded(spark, data_dir, "raw-trips", trips=True, weather_days=False)
+    sources, layers = seeded_store(spark, data_dir, "raw-trips", trips=True, weather_days=False)
     return raw.load_audit(loads.read_raw_trips(spark, layers))
 
 
 def trip_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a trip load would still be needed after the guarded first load has run."""
-    sources, layers = _seeded(spark, data_dir, "raw-trips", trips=True, weather_days=False)
+    sources, layers = seeded_store(spark, data_dir, "raw-trips", trips=True, weather_days=False)
     needed = quality.needs_load(loads.read_raw_trips(spark, layers))
     return spark.createDataFrame([(needed,)], "needs_load boolean")
 
 
 def export_trip_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trip source written as gzip shards and read back; also registered as `trip_source_export`."""
-    sources, layers = _store(spark, data_dir, "export")
+    sources, layers = fresh_store(spark, data_dir, "export")
     path = layers.path("export", "trip_records")
     export_parquet(sources.trip_records(), path)
     external_table(spark, "trip_source_export", path)
@@ -135,19 +137,19 @@ def export_trip_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources, layers = _seeded(spark, data_dir, "silver", trips=True)
+    sources, layers = seeded_store(spark, data_dir, "silver", trips=True)
     loads.build_silver(spark, layers)
     return loads.read_silver(spark, layers)[0]
 
 
 def build_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources, layers = _seeded(spark, data_dir, "silver", trips=True)
+    sources, layers = seeded_store(spark, data_dir, "silver", trips=True)
     loads.build_silver(spark, layers)
     return loads.read_silver(spark, layers)[1]
 
 
 def _built(spark: SparkSession, data_dir: str, name: str) -> Layers:
-    sources, layers = _seeded(spark, data_dir, name, trips=True)
+    sources, layers = seeded_store(spark, data_dir, name, trips=True)
     loads.build_silver(spark, layers)
     loads.build_gold(spark, layers)
     return layers
@@ -185,11 +187,11 @@ def restricted_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold after a first full load. Failed checks are kept in the run's report, not raised."""
-    sources, layers = _seeded(spark, data_dir, "historical")
+    sources, layers = seeded_store(spark, data_dir, "historical")
     return loads.historical_load(spark, sources, layers, fail_on_violation=False).daily
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold after a refresh for the window's last day over loaded raw trips."""
-    sources, layers = _seeded(spark, data_dir, "refresh", trips=True)
+    sources, layers = seeded_store(spark, data_dir, "refresh", trips=True)
     return loads.daily_refresh(spark, sources, layers, DEFAULT_WINDOW.end, fail_on_violation=False).daily

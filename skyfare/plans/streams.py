@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from skyfare import schemas
 from skyfare.plans import loads
-from skyfare.plans.runs import _seeded, _store
+from skyfare.plans.runs import fresh_store, seeded_store
 from skyfare.streaming import trips as trip_streams
 from skyfare.streaming import weather as weather_streams
 
 
 def streaming_raw_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips after streaming every landed trip file into the table."""
-    _, layers = _store(spark, data_dir, "stream-raw")
+    _, layers = fresh_store(spark, data_dir, "stream-raw")
     query = trip_streams.start_raw_trip_load(trip_streams.trip_file_stream(spark, data_dir), layers.raw_trips,
                                              layers.path("checkpoints", "raw_trips"))
     query.awaitTermination()
@@ -27,7 +27,7 @@ def streaming_raw_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of loadable trips after the trip stream is consumed."""
-    _, layers = _store(spark, data_dir, "stream-hourly")
+    _, layers = fresh_store(spark, data_dir, "stream-hourly")
     table = layers.path("gold", "hourly_trip_counts")
     query = trip_streams.start_hourly_trip_counts(trip_streams.trip_file_stream(spark, data_dir), table,
                                                   layers.path("checkpoints", "hourly_trip_counts"))
@@ -37,7 +37,7 @@ def streaming_hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def incremental_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the weather stream appended to raw weather (which starts as the earlier loads)."""
-    sources, layers = _seeded(spark, data_dir, "stream-weather")
+    sources, layers = seeded_store(spark, data_dir, "stream-weather")
     query = weather_streams.start_incremental_weather(
         spark, weather_streams.landed_weather_stream(spark, data_dir), layers.raw_weather,
         layers.path("staging", "weather"), layers.path("checkpoints", "weather"))

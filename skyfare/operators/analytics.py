@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyfare import functions as fx
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
-from skyfare.operators.gold import attach_weather
+from skyfare.operators.gold import attach_weather, day_weather
 from skyfare.operators.raw import RAW_TRIPS_SQL
 from skyfare.operators.reports import DAILY_CHAIN_SQL
 from skyfare.operators.silver import SILVER_TRIPS_SQL, SILVER_WEATHER_SQL
@@ -80,6 +80,38 @@ def speed_by_rain_and_hour(silver_trips: DataFrame, silver_weather: DataFrame,
         (F.sum("miles_sum") / F.sum("miles_n")).alias("avg_miles"))
 
 
+def weather_after_rain_effect(daily: DataFrame, silver_weather: DataFrame,
+                              window: AnalysisWindow = DEFAULT_WINDOW, heavy_mm: float = 15.0) -> DataFrame:
+    """Trips and duration on days after a heavy-rain day against other days of the same weekday.
+
+    A day counts when the previous calendar day has a weather row with a known
+    rainfall; it is "after heavy rain" when that rainfall is at least heavy_mm.
+    Means are over days (daily means unweighted).
+    """
+    previous = (day_weather(silver_weather, window, ["precipitation"])
+                .where(F.col("precipitation").isNotNull())
+                .select(F.date_add("date", 1).alias("trip_date"), F.col("precipitation").alias("_prev_mm")))
+    days = daily.select("trip_date", "total_trips", "avg_trip_duration_seconds").join(previous, "trip_date")
+    return (days.groupBy(F.dayofweek("trip_date").cast("long").alias("day_of_week"),
+                         (F.col("_prev_mm") >= heavy_mm).alias("after_heavy_rain"))
+            .agg(F.count(F.lit(1)).alias("days"), F.avg("total_trips").alias("avg_trips"),
+                 (F.avg("avg_trip_duration_seconds") / F.lit(60.0)).alias("avg_duration_minutes")))
+
+
+def active_cab_share_by_weather(daily: DataFrame, silver_trips: DataFrame) -> DataFrame:
+    """Per weather category: days, mean active cabs, mean share of all the window's cabs, trips per cab.
+
+    The number of distinct cabs over all silver trips is one scalar aggregate;
+    the rest works on daily gold.
+    """
+    all_cabs = silver_trips.agg(F.count_distinct("taxi_id")).first()[0]
+    share = (F.col("unique_taxis") / F.lit(float(all_cabs))) if all_cabs else F.lit(None).cast("double")
+    per_cab = F.when(F.col("unique_taxis") > 0, F.col("total_trips") / F.col("unique_taxis"))
+    return daily.groupBy("weather_category").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("unique_taxis").alias("avg_active_cabs"),
+        F.avg(share).alias("avg_active_share"), F.avg(per_cab).alias("avg_trips_per_cab"))
+
+
 def hourly_demand_profile(silver_trips: DataFrame) -> DataFrame:
     """Trips per weekday and hour, and per date of that weekday."""
     cells = silver_trips.groupBy("trip_day_of_week", "trip_hour").agg(
@@ -341,3 +373,18 @@ SELECT CASE WHEN w.precipitation = 0 THEN 'Sin lluvia' WHEN w.precipitation < 5
 FROM silver_trips t LEFT JOIN silver_weather w ON t.trip_date = w.date
 GROUP BY 1, 2
 """
+
+WEATHER_AFTER_RAIN_EFFECT_SQL = _daily_chain() + """
+SELECT CAST(dayofweek(d.trip_date) + 1 AS BIGINT) AS day_of_week, w.precipitation >= 15 AS after_heavy_rain,
+       count(*) AS days, avg(d.total_trips) AS avg_trips, avg(d.avg_trip_duration_seconds) / 60 AS avg_duration_minutes
+FROM daily_summary d JOIN silver_weather w ON w.date = d.trip_date - INTERVAL 1 DAY
+WHERE w.precipitation IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ACTIVE_CAB_SHARE_BY_WEATHER_SQL = _daily_chain() + """
+SELECT weather_category, count(*) AS days, avg(unique_taxis) AS avg_active_cabs,
+       avg(unique_taxis / (SELECT count(DISTINCT taxi_id) FROM silver_trips)) AS avg_active_share,
+       avg(CASE WHEN unique_taxis > 0 THEN total_trips / unique_taxis END) AS avg_trips_per_cab
+FROM daily_summary GROUP BY weather_category
+"""

@@ -89,3 +89,13 @@ def next_day_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_by_rain_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TripWeatherData(spark, data_dir)
     return analytics.speed_by_rain_and_hour(data.silver_trips, data.silver_weather, data.window)
+
+
+def weather_after_rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = TripWeatherData(spark, data_dir)
+    return analytics.weather_after_rain_effect(data.daily, data.silver_weather, data.window)
+
+
+def active_cab_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = TripWeatherData(spark, data_dir)
+    return analytics.active_cab_share_by_weather(data.daily, data.silver_trips)

@@ -61,6 +61,9 @@ PAIRS = {
     "rolling_7day_trips": (analysis.rolling_7day_trips, analytics.ROLLING_7DAY_TRIPS_SQL, False),
     "day_over_day_change": (analysis.day_over_day_change, analytics.DAY_OVER_DAY_CHANGE_SQL, False),
     "speed_by_rain_and_hour": (analysis.speed_by_rain_and_hour, analytics.SPEED_BY_RAIN_AND_HOUR_SQL, False),
+    "weather_after_rain_effect": (analysis.weather_after_rain_effect, analytics.WEATHER_AFTER_RAIN_EFFECT_SQL, False),
+    "active_cab_share_by_weather": (analysis.active_cab_share_by_weather,
+                                    analytics.ACTIVE_CAB_SHARE_BY_WEATHER_SQL, False),
     "weather_source_audit": (runs.weather_source_audit, weather.WEATHER_SOURCE_AUDIT_SQL, False),
     "streaming_raw_trip_load": (streams.streaming_raw_trip_load, raw.LOAD_RAW_TRIPS_SQL, False),
     "streaming_hourly_trip_counts": (streams.streaming_hourly_trip_counts,

@@ -44,32 +44,56 @@ def load_raw_trips(spark: SparkSession, sources: SourceTables, layers: Layers,
     return True
 
 
-def build_silver(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Replaces silver trips (partitioned by trip_date) and silver weather from the raw tables."""
+def build_silver_trips(spark: SparkSession, layers: Layers) -> None:
+    """Replaces silver trips, partitioned by trip_date, from raw trips."""
     raw_trips = read_or_empty(spark, layers.raw_trips, schemas.RAW_TRIPS)
     overwrite(silver.silver_trips(raw_trips), layers.silver_trips, ["trip_date"])
+
+
+def build_silver_weather(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Replaces silver weather from raw weather."""
     raw_weather = read_or_empty(spark, layers.raw_weather, schemas.RAW_WEATHER)
     overwrite(silver.silver_weather(raw_weather, window), layers.silver_weather)
 
 
+def build_silver(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Replaces both silver tables from the raw tables."""
+    build_silver_trips(spark, layers)
+    build_silver_weather(spark, layers, window)
+
+
+def read_silver_trips(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Stored silver trips, columns in table order (the partition column included)."""
+    return spark.read.schema(schemas.SILVER_TRIPS).parquet(layers.silver_trips).select(*schemas.SILVER_TRIP_COLUMNS)
+
+
 def read_silver(spark: SparkSession, layers: Layers) -> tuple[DataFrame, DataFrame]:
-    """Stored silver trips and weather, columns in table order (the partition column included)."""
-    trips = spark.read.schema(schemas.SILVER_TRIPS).parquet(layers.silver_trips).select(*schemas.SILVER_TRIP_COLUMNS)
-    weather_days = spark.read.schema(schemas.SILVER_WEATHER).parquet(layers.silver_weather)
-    return trips, weather_days
+    """Stored silver trips and weather."""
+    return read_silver_trips(spark, layers), spark.read.schema(schemas.SILVER_WEATHER).parquet(layers.silver_weather)
 
 
 def read_raw_trips(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.read.schema(schemas.RAW_TRIPS).parquet(layers.raw_trips)
 
 
-def build_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Replaces the daily and hourly gold tables from stored silver."""
+def build_daily_summary(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Replaces the daily gold table from stored silver."""
     trips, weather_days = read_silver(spark, layers)
     overwrite(gold.daily_summary(trips, weather_days, window), layers.daily_summary)
+
+
+def build_hourly_analysis(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Replaces the hourly gold table from stored silver."""
+    trips, weather_days = read_silver(spark, layers)
     overwrite(gold.hourly_analysis(trips, weather_days, window), layers.hourly_analysis)
 
 
+def build_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Replaces the daily and hourly gold tables from stored silver."""
+    build_daily_summary(spark, layers, window)
+    build_hourly_analysis(spark, layers, window)
+
+
 def check_layers(spark: SparkSession, layers: Layers, fail_on_violation: bool = True) -> DataFrame:
     """Runs the seven checks on stored silver and gold; raises on a violation unless told not to."""
     trips, weather_days = read_silver(spark, layers)

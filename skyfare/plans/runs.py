@@ -137,35 +137,43 @@ def export_trip_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources, layers = seeded_store(spark, data_dir, "silver", trips=True)
-    loads.build_silver(spark, layers)
-    return loads.read_silver(spark, layers)[0]
+    """Silver trips built from a first raw load, read back from the store."""
+    sources, layers = seeded_store(spark, data_dir, "silver-trips", trips=True, weather_days=False)
+    loads.build_silver_trips(spark, layers)
+    return loads.read_silver_trips(spark, layers)
 
 
 def build_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources, layers = seeded_store(spark, data_dir, "silver", trips=True)
-    loads.build_silver(spark, layers)
-    return loads.read_silver(spark, layers)[1]
+    """Silver weather built from the stored raw weather, read back from the store."""
+    sources, layers = seeded_store(spark, data_dir, "silver-weather")
+    loads.build_silver_weather(spark, layers)
+    return spark.read.schema(schemas.SILVER_WEATHER).parquet(layers.silver_weather)
 
 
-def _built(spark: SparkSession, data_dir: str, name: str) -> Layers:
+def _built_silver(spark: SparkSession, data_dir: str, name: str) -> Layers:
     sources, layers = seeded_store(spark, data_dir, name, trips=True)
     loads.build_silver(spark, layers)
-    loads.build_gold(spark, layers)
     return layers
 
 
 def build_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_built(spark, data_dir, "gold").daily_summary)
+    """Daily gold built after silver (both silver tables first), read back from the store."""
+    layers = _built_silver(spark, data_dir, "daily")
+    loads.build_daily_summary(spark, layers)
+    return spark.read.parquet(layers.daily_summary)
 
 
 def build_hourly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_built(spark, data_dir, "gold").hourly_analysis)
+    """Hourly gold built after silver, read back from the store."""
+    layers = _built_silver(spark, data_dir, "hourly")
+    loads.build_hourly_analysis(spark, layers)
+    return spark.read.parquet(layers.hourly_analysis)
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-check report after a full build (the report is returned even when checks fail)."""
-    layers = _built(spark, data_dir, "checks")
+    layers = _built_silver(spark, data_dir, "checks")
+    loads.build_gold(spark, layers)
     return loads.check_layers(spark, layers, fail_on_violation=False)
 
 

@@ -70,7 +70,8 @@ def round_measure(x: Column, zero_is_null: bool = False) -> Column:
     6.35 (stored as 6.3499...) up; format_number formats the exact binary value.
     With zero_is_null an input of exactly 0 gives NULL.
     """
-    rounded = F.regexp_replace(F.format_number(x, 1), ",", "").cast("double")
+    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    rounded = F.when(finite, F.regexp_replace(F.format_number(x, 1), ",", "").cast("double")).otherwise(x)
     return F.when(x != 0, rounded) if zero_is_null else rounded
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,13 @@ def test_target_date_defaults_to_yesterday_utc():
     now = dt.datetime(2024, 3, 1, 0, 30, tzinfo=dt.timezone.utc)
     assert fx.target_date(None, now) == dt.date(2024, 2, 29)
     assert fx.target_date("2023-07-04") == dt.date(2023, 7, 4)
+
+
+def test_round_measure_equals_python_round_on_random_values(spark):
+    rng = random.Random(11)
+    values = [rng.uniform(-60, 60) for _ in range(2000)] + [rng.uniform(0, 3000) for _ in range(2000)]
+    values += [k / 20 for k in range(-400, 400)]                      # many exact .x5 cases
+    values += [(k * 7 - 32) * 5 / 9 for k in range(0, 120)] + [k * 0.514 for k in range(0, 60)]
+    values += [k * 25.4 / 100 for k in range(0, 300)] + [float("inf"), float("-inf"), 1e300]
+    got = _values(spark, [(v,) for v in values], "x double", fx.round_measure(F.col("x")))
+    assert got == [round(v, 1) for v in values]

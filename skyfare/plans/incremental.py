@@ -62,8 +62,8 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
     if current is None:
         overwrite_partitions(incoming, silver_path, ["trip_date"])
         return incoming.select("trip_date").distinct().checkpoint(eager=True)
-    keys = incoming.select(F.col("unique_key").alias("_key")).distinct().checkpoint(eager=True)
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    keys = incoming.select(F.col("unique_key").alias("_key")).distinct()
+    if incoming.count() <= MAX_BROADCAST_KEYS:  # rows bound distinct keys
         keys = F.broadcast(keys)
     same_key = current["unique_key"].eqNullSafe(keys["_key"])
     touched = current.join(keys, same_key, "left_semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,47 @@ def test_duplicate_keys_count_versions(spark):
     got = {r.unique_key: (r.occurrences, r.versions)
            for r in raw.duplicate_trip_keys(spark.createDataFrame(rows, schemas.TRIP_RECORDS)).collect()}
     assert got == {"k1": (2, 1), "k2": (2, 2)}
+
+
+def test_dedup_matches_a_brute_force_choice(spark):
+    # made-up raw rows with many ties: few keys (one NULL), few starts, NULLs in tie-break columns
+    rng = random.Random(5)
+    starts = [dt.datetime(2023, 6, 1, h) for h in (8, 9)]
+    tie_break = [c for c in schemas.RAW_TRIP_COLUMNS
+                 if c not in ("unique_key", "trip_start_timestamp", "payment_type")]
+
+    def value(field):
+        if rng.random() < 0.3:
+            return None
+        kind = field.dataType.simpleString()
+        if kind == "string":
+            return rng.choice(["a", "b", "B", " a"])
+        if kind == "bigint":
+            return rng.randint(0, 2)
+        if kind == "double":
+            return rng.choice([0.0, 0.5, 1.0, -1.0])
+        if kind == "timestamp":
+            return rng.choice(starts)
+        return dt.date(2023, 6, 1)
+
+    rows = []
+    for _ in range(400):
+        row = {f.name: value(f) for f in schemas.RAW_TRIPS.fields}
+        row["unique_key"] = rng.choice(["k1", "k2", "k3", None])
+        row["trip_start_timestamp"] = rng.choice(starts)
+        rows.append(tuple(row[f.name] for f in schemas.RAW_TRIPS.fields))
+    df = spark.createDataFrame(rows, schemas.RAW_TRIPS)
+    names = [f.name for f in schemas.RAW_TRIPS.fields]
+
+    def order(r):
+        rec = dict(zip(names, r))
+        return (-rec["trip_start_timestamp"].timestamp(),) + tuple((rec[c] is None, rec[c]) for c in tie_break)
+
+    expected = {}
+    for r in sorted(rows, key=order):
+        expected.setdefault(r[0], r)
+    got = {r.unique_key: tuple(r) for r in silver.dedup_trips(df).collect()}
+    assert got.keys() == expected.keys()
+    for key, row in got.items():
+        keep = [names.index(c) for c in names if c != "payment_type"]
+        assert [row[i] for i in keep] == [expected[key][i] for i in keep], key

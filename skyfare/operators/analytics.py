@@ -112,6 +112,27 @@ def active_cab_share_by_weather(daily: DataFrame, silver_trips: DataFrame) -> Da
         F.avg(share).alias("avg_active_share"), F.avg(per_cab).alias("avg_trips_per_cab"))
 
 
+def fare_per_mile_by_weather(silver_trips: DataFrame, silver_weather: DataFrame,
+                             window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Per weather category and rain band: trips, fare per mile and tip share of fares.
+
+    fare_per_mile is total fare over total miles of trips with both known and
+    positive miles; tip_share is total tips over total fares where both are
+    known. Sums are taken per day first, then the day's weather is attached.
+    """
+    paid = F.col("fare").isNotNull() & F.col("trip_miles").isNotNull() & (F.col("trip_miles") > 0)
+    tipped = F.col("fare").isNotNull() & F.col("tips").isNotNull()
+    per_day = silver_trips.groupBy("trip_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.when(paid, F.col("fare"))).alias("fare_sum"), F.sum(F.when(paid, F.col("trip_miles"))).alias("miles"),
+        F.sum(F.when(tipped, F.col("tips"))).alias("tips_sum"), F.sum(F.when(tipped, F.col("fare"))).alias("tip_base"))
+    days = attach_weather(per_day, silver_weather, window, ["weather_category", "precipitation"])
+    return (days.groupBy("weather_category", fx.rain_category(F.col("precipitation")).alias("rain_category"))
+            .agg(F.sum("trips").alias("trips"),
+                 (F.sum("fare_sum") / F.sum("miles")).alias("fare_per_mile"),
+                 (F.sum("tips_sum") / F.sum("tip_base")).alias("tip_share")))
+
+
 def hourly_demand_profile(silver_trips: DataFrame) -> DataFrame:
     """Trips per weekday and hour, and per date of that weekday."""
     cells = silver_trips.groupBy("trip_day_of_week", "trip_hour").agg(
@@ -388,3 +409,16 @@ SELECT weather_category, count(*) AS days, avg(unique_taxis) AS avg_active_cabs,
        avg(CASE WHEN unique_taxis > 0 THEN total_trips / unique_taxis END) AS avg_trips_per_cab
 FROM daily_summary GROUP BY weather_category
 """
+
+FARE_PER_MILE_BY_WEATHER_SQL = _silver_chain() + """
+SELECT w.weather_category,
+       CASE WHEN w.precipitation = 0 THEN 'Sin lluvia' WHEN w.precipitation < 5 THEN 'Lluvia ligera'
+            WHEN w.precipitation < 15 THEN 'Lluvia moderada' ELSE 'Lluvia intensa' END AS rain_category,
+       count(*) AS trips,
+       sum(t.fare) FILTER (WHERE t.fare IS NOT NULL AND t.trip_miles > 0)
+         / sum(t.trip_miles) FILTER (WHERE t.fare IS NOT NULL AND t.trip_miles > 0) AS fare_per_mile,
+       sum(t.tips) FILTER (WHERE t.fare IS NOT NULL AND t.tips IS NOT NULL)
+         / sum(t.fare) FILTER (WHERE t.fare IS NOT NULL AND t.tips IS NOT NULL) AS tip_share
+FROM silver_trips t LEFT JOIN silver_weather w ON t.trip_date = w.date
+GROUP BY 1, 2
+"""

@@ -64,6 +64,7 @@ PAIRS = {
     "weather_after_rain_effect": (analysis.weather_after_rain_effect, analytics.WEATHER_AFTER_RAIN_EFFECT_SQL, False),
     "active_cab_share_by_weather": (analysis.active_cab_share_by_weather,
                                     analytics.ACTIVE_CAB_SHARE_BY_WEATHER_SQL, False),
+    "fare_per_mile_by_weather": (analysis.fare_per_mile_by_weather, analytics.FARE_PER_MILE_BY_WEATHER_SQL, False),
     "weather_source_audit": (runs.weather_source_audit, weather.WEATHER_SOURCE_AUDIT_SQL, False),
     "streaming_raw_trip_load": (streams.streaming_raw_trip_load, raw.LOAD_RAW_TRIPS_SQL, False),
     "streaming_hourly_trip_counts": (streams.streaming_hourly_trip_counts,

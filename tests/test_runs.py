@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyfare import schemas
@@ -10,7 +14,7 @@ from skyfare.operators import quality
 from skyfare.plans import loads
 from skyfare.session import new_workspace
 from skyfare.sources.export import export_parquet, external_table
-from skyfare.sources.layers import Layers
+from skyfare.sources.layers import Layers, read_table
 from skyfare.sources.tables import SourceTables
 
 
@@ -97,3 +101,16 @@ def test_reports_from_the_store_equal_reports_from_the_sources(spark, fresh, sma
         got, want = report(stored), report(computed)
         assert got.columns == want.columns, name
         assert comparable(got) == comparable(want), name
+
+
+def test_guard_raises_on_an_unreadable_table_instead_of_loading(spark):
+    root = new_workspace(spark, "test-guard")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(os.path.join(local, "raw", "trips"))
+    # made-up corrupt file standing in for a damaged table
+    with open(os.path.join(local, "raw", "trips", "part-00000.parquet"), "wb") as out:
+        out.write(b"not a parquet file")
+    assert read_table(spark, f"{root}/missing", schemas.RAW_TRIPS) is None
+    table = read_table(spark, f"{root}/raw/trips", schemas.RAW_TRIPS)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        quality.needs_load(table)

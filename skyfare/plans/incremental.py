@@ -28,8 +28,17 @@ DAILY_COLUMNS = ["trip_date", *schemas.DAY_WEATHER_COLUMNS, *gold.DAILY_MEASURES
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def _dates(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_DAYS else df
+def _on_days(table: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of a date-partitioned table on the given days.
+
+    The days (one row each, at most one per partition) are collected and
+    applied as a literal list, which prunes the table's partitions at planning
+    time; past MAX_BROADCAST_DAYS they are joined instead.
+    """
+    if days.count() > MAX_BROADCAST_DAYS:
+        return table.join(days, "trip_date", "left_semi")
+    wanted = [r[0] for r in days.collect()]
+    return table.where(F.col("trip_date").isin(wanted)) if wanted else table.limit(0)
 
 
 def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable, schema) -> None:
@@ -65,14 +74,19 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
     keys = incoming.select(F.col("unique_key").alias("_key")).distinct()
     if incoming.count() <= MAX_BROADCAST_KEYS:  # rows bound distinct keys
         keys = F.broadcast(keys)
+    # Find the days holding stored versions of the incoming keys from two columns only, then read
+    # whole rows from just those day partitions.
+    index = current.select("unique_key", "trip_date")
+    old_days = (index.join(keys, index["unique_key"].eqNullSafe(keys["_key"]), "left_semi")
+                .select("trip_date").distinct().checkpoint(eager=True))
     same_key = current["unique_key"].eqNullSafe(keys["_key"])
-    touched = current.join(keys, same_key, "left_semi")
+    touched = _on_days(current, old_days).join(keys, same_key, "left_semi")
     tie_break = [c for c in schemas.RAW_TRIP_COLUMNS
                  if c not in ("unique_key", "trip_start_timestamp", "payment_type")]
     winners = silver.keep_latest(touched.unionByName(incoming), "unique_key", "trip_start_timestamp", tie_break)
-    affected = (touched.select("trip_date").unionByName(winners.select("trip_date")).distinct()
+    affected = (old_days.unionByName(winners.select("trip_date")).distinct()
                 .checkpoint(eager=True))
-    kept = current.join(_dates(affected), "trip_date", "left_semi").join(keys, same_key, "left_anti")
+    kept = _on_days(current, affected).join(keys, same_key, "left_anti")
     content = kept.unionByName(winners).checkpoint(eager=True)
     overwrite_partitions(content, silver_path, ["trip_date"])
     emptied = affected.join(content.select("trip_date").distinct(), "trip_date", "left_anti")
@@ -104,7 +118,7 @@ def refresh_daily_gold(spark: SparkSession, silver_trips: DataFrame, silver_weat
                        dates: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
     """Recomputes daily gold for the given dates only; dates left without trips lose their row."""
     dates = dates.select(F.col(dates.columns[0]).alias("trip_date")).distinct().checkpoint(eager=True)
-    trips = silver_trips.join(_dates(dates), "trip_date", "left_semi")
+    trips = _on_days(silver_trips, dates)
     fresh = gold.daily_summary(trips, silver_weather, window).checkpoint(eager=True)
     if not fresh.isEmpty():
         overwrite_partitions(fresh, gold_path, ["trip_date"])

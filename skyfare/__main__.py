@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from skyfare.operators.quality import QualityCheckFailed
 from skyfare.plans import analysis, dashboard, loads
 from skyfare.session import build_session
 from skyfare.sources.layers import Layers
@@ -64,10 +65,14 @@ def main(argv: list[str] | None = None) -> int:
         result.show(args.limit, truncate=False)
         return 0
     sources, layers = SourceTables(spark, args.data), Layers(args.store)
-    if args.command == "historical-load":
-        result = loads.historical_load(spark, sources, layers)
-    else:
-        result = loads.daily_refresh(spark, sources, layers, args.day)
+    try:
+        if args.command == "historical-load":
+            result = loads.historical_load(spark, sources, layers)
+        else:
+            result = loads.daily_refresh(spark, sources, layers, args.day)
+    except QualityCheckFailed as failed:
+        print(f"tables are written, but {failed}", file=sys.stderr)
+        return 1
     result.checks.show(truncate=False)
     return 0
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
+import tempfile
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -114,3 +117,17 @@ def test_guard_raises_on_an_unreadable_table_instead_of_loading(spark):
     table = read_table(spark, f"{root}/raw/trips", schemas.RAW_TRIPS)
     with pytest.raises((PySparkException, Py4JJavaError)):
         quality.needs_load(table)
+
+
+def test_command_line_report_and_failed_checks(small_dir):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    report = subprocess.run([sys.executable, "-m", "skyfare", "report", "dashboard_kpis", "--data", small_dir],
+                            cwd=repo, capture_output=True, text=True, timeout=600)
+    assert report.returncode == 0 and "total_days" in report.stdout
+    store = tempfile.mkdtemp(prefix="skyfare-cli-")
+    load = subprocess.run([sys.executable, "-m", "skyfare", "historical-load", "--data", small_dir,
+                           "--store", store], cwd=repo, capture_output=True, text=True, timeout=900)
+    assert load.returncode == 1 and "unique_key not_null" in load.stderr
+    stored = subprocess.run([sys.executable, "-m", "skyfare", "report", "daily_overview", "--store", store],
+                            cwd=repo, capture_output=True, text=True, timeout=600)
+    assert stored.returncode == 0 and "avg_duration_minutes" in stored.stdout

@@ -124,7 +124,10 @@ def parse_weather_payloads(payloads: DataFrame, now: dt.datetime | None = None)
             ))
 
 
-def stored_dates(raw_weather: DataFrame) -> DataFrame:
+def stored_dates(raw_weather: DataFrame, window: AnalysisWindow | None = None) -> DataFrame:
+    """Distinct dates raw weather holds, within a window when one is given (at most its day count)."""
+    if window is not None:
+        raw_weather = raw_weather.where(F.col("date").between(F.lit(window.start), F.lit(window.end)))
     return raw_weather.select("date").distinct()
 
 
@@ -133,7 +136,7 @@ def missing_dates(spark: SparkSession, raw_weather: DataFrame | None, window: An
     spine = fx.date_spine(spark, window.start, window.end)
     if raw_weather is None:
         return spine
-    stored = stored_dates(raw_weather.where(F.col("date").between(F.lit(window.start), F.lit(window.end))))
+    stored = stored_dates(raw_weather, window)
     return spine.join(_bounded(stored, window.days), "date", "left_anti")
 
 
@@ -173,7 +176,7 @@ def backfill_report(spark: SparkSession, raw_weather: DataFrame | None, new_rows
     Must be evaluated against raw weather as it was before the append.
     """
     spine = fx.date_spine(spark, window.start, window.end)
-    stored = (stored_dates(raw_weather) if raw_weather is not None
+    stored = (stored_dates(raw_weather, window) if raw_weather is not None
               else spark.createDataFrame([], "date date")).withColumn("_stored", F.lit(True))
     inserted = new_rows.select("date").distinct().withColumn("_inserted", F.lit(True))
     days = (spine.join(_bounded(stored, window.days), "date", "left")
@@ -199,12 +202,14 @@ def weather_source_audit(spark: SparkSession, raw_weather: DataFrame | None, rea
     source is 'stored', 'primary', 'fallback', or NULL when the date would fail.
     """
     spine = fx.date_spine(spark, window.start, window.end)
-    stored = (stored_dates(raw_weather) if raw_weather is not None
+    stored = (stored_dates(raw_weather, window) if raw_weather is not None
               else spark.createDataFrame([], "date date")).withColumn("_stored", F.lit(True))
     primary = station_day_aggregates(readings, window, station).select("date").withColumn("_primary", F.lit(True))
-    parsed = parse_weather_payloads(payloads).select("date").withColumn("_parsed", F.lit(True))
-    fetched = (payloads.groupBy(F.col("requested_date").alias("date"))
-               .agg(F.max((F.col("status_code") == 200).cast("int")).alias("_ok")))
+    in_window = F.col("date").between(F.lit(window.start), F.lit(window.end))
+    parsed = (parse_weather_payloads(payloads).select("date").where(in_window)
+              .withColumn("_parsed", F.lit(True)))
+    fetched = (payloads.select(F.col("requested_date").alias("date"), "status_code").where(in_window)
+               .groupBy("date").agg(F.max((F.col("status_code") == 200).cast("int")).alias("_ok")))
     days = spine
     for part in (stored, primary, parsed, fetched):
         days = days.join(_bounded(part, window.days), "date", "left")

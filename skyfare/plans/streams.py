@@ -7,7 +7,6 @@ same query again with that checkpoint would read nothing new.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyfare import schemas
 from skyfare.plans import loads
@@ -44,4 +43,4 @@ def incremental_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     stored = spark.read.schema(schemas.RAW_WEATHER).parquet(layers.raw_weather)
     seeded = sources.weather_loaded().select("date").distinct()
-    return stored.join(F.broadcast(seeded), "date", "left_anti")
+    return stored.join(seeded, "date", "left_anti")

@@ -60,8 +60,8 @@ def process_weather_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     payloads = _unpack(staged, PAYLOAD, schemas.FORECAST_PAYLOADS)
     stored = read_table(spark, raw_weather, schemas.RAW_WEATHER)
     wanted = touched if stored is None else touched.join(
-        F.broadcast(weather.stored_dates(stored)) if window.days <= MAX_BROADCAST_DAYS
-        else weather.stored_dates(stored), "date", "left_anti")
+        F.broadcast(weather.stored_dates(stored, window)) if window.days <= MAX_BROADCAST_DAYS
+        else weather.stored_dates(stored, window), "date", "left_anti")
     rows = (weather.weather_records(readings, payloads, window, station, wanted, now)
             .select(*schemas.RAW_WEATHER_COLUMNS).checkpoint(eager=True))
     if not rows.isEmpty():

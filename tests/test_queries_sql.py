@@ -87,9 +87,7 @@ OPEN_LOAD_TIME = {
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {request.param} tables")
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
     return path
 
 

@@ -131,6 +131,12 @@ def stored_dates(raw_weather: DataFrame, window: AnalysisWindow | None = None) -
     return raw_weather.select("date").distinct()
 
 
+def stored_dates_with_load_time(raw_weather: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Window dates raw weather holds, with the latest load time of each."""
+    return (raw_weather.where(F.col("date").between(F.lit(window.start), F.lit(window.end)))
+            .groupBy("date").agg(F.max("ingestion_timestamp").alias("weather_loaded_at")))
+
+
 def missing_dates(spark: SparkSession, raw_weather: DataFrame | None, window: AnalysisWindow) -> DataFrame:
     """Dates of the window with no stored raw weather row; a missing table counts as empty."""
     spine = fx.date_spine(spark, window.start, window.end)

@@ -11,6 +11,8 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, MIN_WEATHER_DAYS, AnalysisWindow
@@ -76,10 +78,20 @@ def read_raw_trips(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.read.schema(schemas.RAW_TRIPS).parquet(layers.raw_trips)
 
 
+BUILD_LOG_SCHEMA = "table_name string, built_at timestamp"
+
+
+def log_build(spark: SparkSession, layers: Layers, table: str, built_at: DataFrame) -> None:
+    """Appends a (table, start time) row to the store's build log."""
+    append(built_at.select(F.lit(table).alias("table_name"), "built_at"), layers.path("meta", "builds"))
+
+
 def build_daily_summary(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Replaces the daily gold table from stored silver."""
+    """Replaces the daily gold table from stored silver and logs the build's start time."""
+    started = spark.range(1).select(F.current_timestamp().alias("built_at")).checkpoint(eager=True)
     trips, weather_days = read_silver(spark, layers)
     overwrite(gold.daily_summary(trips, weather_days, window), layers.daily_summary)
+    log_build(spark, layers, "daily_summary", started)
 
 
 def build_hourly_analysis(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
@@ -150,3 +162,19 @@ def daily_refresh(spark: SparkSession, sources: SourceTables, layers: Layers,
 def seed_raw_weather(spark: SparkSession, sources: SourceTables, layers: Layers) -> None:
     """Copies the raw weather of earlier loads into a layer store."""
     overwrite(sources.weather_loaded(), layers.raw_weather)
+
+
+def stale_gold_days(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Daily gold days whose raw weather was loaded after daily gold was last built.
+
+    Such a day's gold row still shows the weather it had at build time, so the
+    next refresh must recompute it.
+    """
+    builds = read_or_empty(spark, layers.path("meta", "builds"), T.StructType.fromDDL(BUILD_LOG_SCHEMA))
+    last_build = builds.where(F.col("table_name") == "daily_summary").agg(F.max("built_at").alias("gold_built_at"))
+    loads_per_day = (weather.stored_dates_with_load_time(
+        spark.read.schema(schemas.RAW_WEATHER).parquet(layers.raw_weather), window))
+    gold_days = spark.read.parquet(layers.daily_summary).select("trip_date")
+    late = (loads_per_day.join(F.broadcast(last_build), F.col("weather_loaded_at") > F.col("gold_built_at"))
+            .withColumnRenamed("date", "trip_date"))
+    return late.join(gold_days, "trip_date", "left_semi").select("trip_date", "weather_loaded_at", "gold_built_at")

@@ -191,6 +191,15 @@ def restricted_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.restricted_column_audit(spark, tables)
 
 
+def stale_gold_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold days left stale when a weather backfill lands after daily gold was built."""
+    sources, layers = seeded_store(spark, data_dir, "stale", trips=True)
+    loads.build_silver(spark, layers)
+    loads.build_daily_summary(spark, layers)
+    ingest.backfill_weather(spark, sources, layers)
+    return loads.stale_gold_days(spark, layers)
+
+
 # --- Scheduled runs ---
 
 def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:

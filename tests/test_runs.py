@@ -131,3 +131,19 @@ def test_command_line_report_and_failed_checks(small_dir):
     stored = subprocess.run([sys.executable, "-m", "skyfare", "report", "daily_overview", "--store", store],
                             cwd=repo, capture_output=True, text=True, timeout=600)
     assert stored.returncode == 0 and "avg_duration_minutes" in stored.stdout
+
+
+def test_days_backfilled_after_the_gold_build_are_stale(spark, fresh):
+    from skyfare.plans import ingest
+    sources, layers = fresh
+    loads.load_raw_trips(spark, sources, layers)
+    loads.build_silver(spark, layers)
+    loads.build_daily_summary(spark, layers)
+    assert loads.stale_gold_days(spark, layers).isEmpty()
+    added = {r.date for r in ingest.backfill_weather(spark, sources, layers).rows.collect()}
+    gold_days = {r.trip_date for r in spark.read.parquet(layers.daily_summary).collect()}
+    stale = loads.stale_gold_days(spark, layers).collect()
+    assert {r.trip_date for r in stale} == added & gold_days and stale
+    assert all(r.weather_loaded_at > r.gold_built_at for r in stale)
+    loads.build_daily_summary(spark, layers)
+    assert loads.stale_gold_days(spark, layers).isEmpty()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from skyfare.llm import quality_rules, url_rules
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyfare.llm import bpe, language_id, quality_model, quality_rules, url_rules
 from skyfare.llm.common import read, stored
 from skyfare.session import prepare
 
@@ -27,3 +30,40 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_texts(measured, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_capitals")
+
+
+def _fold(folds: int) -> Column:
+    """Deals documents into folds by a checksum of their id, for held-out tests; 0 for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document's text, learnt from two thirds of the documents."""
+    docs = (read(prepare(spark), data_dir, "documents").select("doc_id", "text", "lang")
+            .withColumn("held_out", _fold(3) == 1))
+    profiles = language_id.fit(docs.where("not held_out"))
+    return (docs.select("doc_id", "held_out", language_id.identify(F.col("text"), profiles).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token counts of every document, and digests of its tokens and of the text decoded from them."""
+    definition = bpe.read_tokenizer(tokenizer or tokenizer_path())
+    docs = read(prepare(spark), data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, definition).drop("text")
+    return bpe.decode(encoded, definition).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good, learnt from four fifths of the labelled documents."""
+    docs = read(prepare(spark), data_dir, "documents").select("doc_id", "text").withColumn("held_out", _fold(5) == 0)
+    machine = quality_model.fit(docs.where("not held_out"), read(spark, data_dir, "labels"))
+    return (docs.select("doc_id", "held_out", quality_model.score(F.col("text"), machine).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +17,24 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows hold whole documents; small batches bound the memory of Python workers.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply JOB_SETTINGS to a session and return it."""
+    """Apply JOB_SETTINGS to a session and return it.
+
+    Python workers also get the folder this package was imported from on
+    their path, so they find it where it is neither installed nor shipped
+    with --py-files but lies in the same place, as in local mode.
+    """
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
+    folder = str(Path(__file__).resolve().parents[1])
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), folder])
     return spark
 
 

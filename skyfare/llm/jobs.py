@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfare.llm import bpe, language_id, quality_model, quality_rules, url_rules
+from skyfare.llm import bpe, html_text, language_id, mixing, quality_model, quality_rules, url_rules, vector_search
+from skyfare.llm import near_duplicates as near_duplicate_groups
 from skyfare.llm.common import read, stored
 from skyfare.session import prepare
 
@@ -67,3 +68,29 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     machine = quality_model.fit(docs.where("not held_out"), read(spark, data_dir, "labels"))
     return (docs.select("doc_id", "held_out", quality_model.score(F.col("text"), machine).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours, by exact inner product, of every 50th embedding."""
+    rows = read(prepare(spark), data_dir, "embeddings")
+    vectors = rows.select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors, is_query=F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(prepare(spark), data_dir, "pages").select("page_id", "url", "html")
+    costs = html_text.learn_costs(pages)
+    return (pages.select("page_id", "url", html_text.extract(F.col("html"), costs).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and the one document that stays."""
+    return near_duplicate_groups.group_documents(read(prepare(spark), data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a mix with the default target shares samples, and how likely each was."""
+    docs = read(prepare(spark), data_dir, "documents").select("doc_id", "text", "lang", "source")
+    return mixing.sample(docs, mixing.fit_probabilities(docs)).drop("text")

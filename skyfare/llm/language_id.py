@@ -167,4 +167,5 @@ def identify(text: Column, profiles: Profiles) -> Column:
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang", "score"])
 
-    return F.arrow_udf(score, "lang string, score double")(text)
+    # Else a filter on the result would make Spark compute it twice.
+    return F.arrow_udf(score, "lang string, score double").asNondeterministic()(text)

@@ -9,8 +9,9 @@ the rest is confirmed on the full shingle sets.
 
 Large groups never become all of their pairs. Equal sets are one node. In each
 bucket of a band, every node is first compared with one hub, the node with the
-most neighbours. Two nodes linked to the same hub need no comparison, so only
-nodes without such a link meet the others of their bucket.
+most neighbours, and where that finds no link with a few nodes that have one.
+Two nodes connected to the same hub need no comparison, so only nodes without
+such a connection meet the others of their bucket.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ BANDS = MINIMA // BAND_ROWS
 SIGNATURE = [f"s{i}" for i in range(MINIMA * BITS // 64)]
 LOW_BITS = 0x5555555555555555
 SIMILARITY_PERCENT = 75
+# Nodes of each bucket that stand in for its hub where the hub itself is not similar enough.
+HELPERS = 16
 # A pair at the threshold falls below this estimate once in 30,000 times (4 standard errors).
 LEAST_ESTIMATE = 0.62
 CACHED_WORDS = 500_000
@@ -138,13 +141,17 @@ def estimate(left: str, right: str) -> Column:
     return (1 - differing / MINIMA - chance) / (1 - chance)
 
 
+def similar_sets(left: Column, right: Column) -> Column:
+    """Whether two sets of distinct shingles are similar enough, exactly."""
+    both = F.size(F.array_intersect(left, right))
+    return 100 * both >= SIMILARITY_PERCENT * (F.size(left) + F.size(right) - both)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    both = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-            .where(100 * both >= SIMILARITY_PERCENT * (F.size("left") + F.size("right") - both))
-            .select("a", "b"))
+            .where(similar_sets(F.col("left"), F.col("right"))).select("a", "b"))
 
 
 def links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -152,7 +159,7 @@ def links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     nodes has one row per distinct shingle set: node (a doc_id), bands and
     signature. Each pair is similar; a pair may be missing only where both of
-    its nodes are linked to the same hub.
+    its nodes are connected to the same hub.
     """
     rows = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -166,24 +173,46 @@ def links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
                         "signatures")
     members = stored(shared.select("bucket", "node").join(hubs, "bucket"), "bucket-members")
 
-    # Each node against the hubs of its buckets.
-    near = members.where("node <> hub").select("node", "hub").distinct()
-    near = (near.join(signatures.alias("x"), "node")
-            .join(signatures.withColumnRenamed("node", "hub").alias("y"), "hub")
-            .where(estimate("x", "y") >= LEAST_ESTIMATE).select(F.col("hub").alias("a"), F.col("node").alias("b")))
     sets = stored(shingle_sets(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingle-sets")
-    to_hubs = stored(confirmed(near, sets), "hub-links")
 
-    # Nodes that their bucket's hub does not cover, against the rest of the bucket.
-    linked = to_hubs.select(F.col("a").alias("hub"), F.col("b").alias("node"), F.lit(True).alias("linked"))
-    placed = stored(members.join(linked, ["hub", "node"], "left").join(signatures, "node")
-                    .withColumn("open", (F.col("node") != F.col("hub")) & F.col("linked").isNull()), "placed-members")
-    left, right = placed.where("open").alias("x"), placed.where("node <> hub").alias("y")
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The similar ones of pairs (a, b): by signature first, then by the full sets."""
+        near = (pairs.distinct().join(signatures.withColumnRenamed("node", "a").alias("x"), "a")
+                .join(signatures.withColumnRenamed("node", "b").alias("y"), "b")
+                .where(estimate("x", "y") >= LEAST_ESTIMATE).select("a", "b"))
+        return confirmed(near, sets)
+
+    # Each node against the hubs of its buckets.
+    to_hubs = stored(similar(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))),
+                     "hub-links")
+    covered = to_hubs.toDF("hub", "node").withColumn("covered", F.lit(True))
+    placed = stored(members.join(covered, ["hub", "node"], "left")
+                    .withColumn("open", (F.col("node") != F.col("hub")) & F.col("covered").isNull()).drop("covered"),
+                    "placed-members")
+
+    # Nodes that a hub does not cover, against a few nodes that it does: one link also connects them to the hub.
+    helpers = (placed.where("not open and node <> hub")
+               .groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(HELPERS)).alias("slot"))
+               .agg(F.min("node").alias("helper")))
+    tried = stored(placed.where("open").join(helpers, "bucket").select("node", "hub", "helper").distinct(), "helpers")
+    to_helpers = stored(similar(tried.select(F.col("helper").alias("a"), F.col("node").alias("b"))), "helper-links")
+    through = (tried.join(to_helpers.toDF("helper", "node"), ["helper", "node"])
+               .select("hub", "node", F.lit(True).alias("through")).distinct())
+    placed = stored(placed.join(through, ["hub", "node"], "left")
+                    .withColumn("open", F.col("open") & F.col("through").isNull()).drop("through"), "placed-members")
+
+    # What is still open, against the rest of its bucket. Rows bring their full sets along, as most pairs
+    # in a group of loose copies are just not similar enough, and only links shall leave the join.
+    unsettled = (placed.join(placed.where("open").select("bucket").distinct(), "bucket", "left_semi")
+                 .where("node <> hub").join(signatures, "node")
+                 .join(sets.withColumnRenamed("doc_id", "node"), "node"))
+    left, right = unsettled.where("open").alias("x"), unsettled.alias("y")
     rest = (left.join(right, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") != F.col("y.node"))
                       & (~F.col("y.open") | (F.col("x.node") < F.col("y.node")))
-                      & (estimate("x", "y") >= LEAST_ESTIMATE))
+                      & (estimate("x", "y") >= LEAST_ESTIMATE)
+                      & similar_sets(F.col("x.shingles"), F.col("y.shingles")))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    return to_hubs.union(confirmed(rest, sets))
+    return to_hubs.union(to_helpers).union(rest)
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--data")
     source.add_argument("--store")
-    report.add_argument("--limit", type=int, default=50)
+    report.add_argument("--limit", type=int, help="rows to print; default all")
     args = parser.parse_args(argv)
 
     spark = build_session("skyfare")
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
             result = dashboard.stored_report(spark, args.store, args.name)
         else:
             result = REPORTS[args.name](spark, args.data)
-        result.show(args.limit, truncate=False)
+        result.show(result.count() if args.limit is None else args.limit, truncate=False)
         return 0
     sources, layers = SourceTables(spark, args.data), Layers(args.store)
     try:

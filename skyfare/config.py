@@ -49,6 +49,3 @@ MIN_WEATHER_DAYS = 180
 
 # The payment column may stay in raw tables only.
 RESTRICTED_COLUMNS = ("payment_type",)
-
-# Upper bound on rows we are willing to broadcast as a dimension (one row per day).
-MAX_BROADCAST_DAYS = 100_000

@@ -98,18 +98,22 @@ def weather_after_rain_effect(daily: DataFrame, silver_weather: DataFrame,
                  (F.avg("avg_trip_duration_seconds") / F.lit(60.0)).alias("avg_duration_minutes")))
 
 
-def active_cab_share_by_weather(daily: DataFrame, silver_trips: DataFrame) -> DataFrame:
+def active_cab_share_by_weather(silver_trips: DataFrame, silver_weather: DataFrame,
+                                window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per weather category: days, mean active cabs, mean share of all the window's cabs, trips per cab.
 
-    The number of distinct cabs over all silver trips is one scalar aggregate;
-    the rest works on daily gold.
+    Trips are reduced once to one row per day and cab; that table gives both
+    the cabs of each day and the number of cabs in all.
     """
-    all_cabs = silver_trips.agg(F.count_distinct("taxi_id")).first()[0]
-    share = (F.col("unique_taxis") / F.lit(float(all_cabs))) if all_cabs else F.lit(None).cast("double")
-    per_cab = F.when(F.col("unique_taxis") > 0, F.col("total_trips") / F.col("unique_taxis"))
-    return daily.groupBy("weather_category").agg(
-        F.count(F.lit(1)).alias("days"), F.avg("unique_taxis").alias("avg_active_cabs"),
-        F.avg(share).alias("avg_active_share"), F.avg(per_cab).alias("avg_trips_per_cab"))
+    cab_days = silver_trips.groupBy("trip_date", "taxi_id").agg(F.count(F.lit(1)).alias("trips")).checkpoint()
+    all_cabs = cab_days.agg(F.count_distinct("taxi_id")).first()[0]
+    per_day = cab_days.groupBy("trip_date").agg(F.sum("trips").alias("total_trips"),
+                                                F.count("taxi_id").alias("unique_taxis"))
+    share = F.try_divide(F.col("unique_taxis"), F.lit(float(all_cabs)))
+    return (attach_weather(per_day, silver_weather, window, ["weather_category"]).groupBy("weather_category")
+            .agg(F.count(F.lit(1)).alias("days"), F.avg("unique_taxis").alias("avg_active_cabs"),
+                 F.avg(share).alias("avg_active_share"),
+                 F.avg(F.try_divide("total_trips", "unique_taxis")).alias("avg_trips_per_cab")))
 
 
 def fare_per_mile_by_weather(silver_trips: DataFrame, silver_weather: DataFrame,
@@ -129,8 +133,8 @@ def fare_per_mile_by_weather(silver_trips: DataFrame, silver_weather: DataFrame,
     days = attach_weather(per_day, silver_weather, window, ["weather_category", "precipitation"])
     return (days.groupBy("weather_category", fx.rain_category(F.col("precipitation")).alias("rain_category"))
             .agg(F.sum("trips").alias("trips"),
-                 (F.sum("fare_sum") / F.sum("miles")).alias("fare_per_mile"),
-                 (F.sum("tips_sum") / F.sum("tip_base")).alias("tip_share")))
+                 F.try_divide(F.sum("fare_sum"), F.sum("miles")).alias("fare_per_mile"),
+                 F.try_divide(F.sum("tips_sum"), F.sum("tip_base")).alias("tip_share")))
 
 
 def hourly_demand_profile(silver_trips: DataFrame) -> DataFrame:

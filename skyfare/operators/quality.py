@@ -7,6 +7,7 @@ report ever reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,25 +46,29 @@ def check_accepted_values(df: DataFrame, column: str, allowed: Sequence[str]) ->
             .groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _failures(df: DataFrame, table: str, column: str, check: str) -> DataFrame:
-    if check == "unique":
-        counted = check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
-    elif check == "not_null":
-        counted = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-    else:
-        raise ValueError(f"unknown check {check}")
-    return counted.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                          F.lit(check).alias("check_name"), F.col("failures").cast("long").alias("failures"))
-
-
 def run_checks(tables: Mapping[str, DataFrame],
                checks: Sequence[tuple[str, str, str]] = STANDARD_CHECKS) -> DataFrame:
-    """One report row per check: failures and whether it passed."""
-    parts = [_failures(tables[t], t, c, k) for t, c, k in checks]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report.withColumn("passed", F.col("failures") == 0)
+    """One report row per check: failures and whether it passed.
+
+    A table is read once for all of its not-null checks and once per unique check.
+    """
+    unknown = {check for _, _, check in checks} - {"unique", "not_null"}
+    if unknown:
+        raise ValueError(f"unknown check {', '.join(sorted(unknown))}")
+    parts = []
+    for table in dict.fromkeys(table for table, _, _ in checks):
+        required = [column for name, column, check in checks if (name, check) == (table, "not_null")]
+        if required:
+            counts = tables[table].agg(*(F.count_if(F.col(column).isNull()).alias(column) for column in required))
+            parts.append(counts.select(F.explode(F.array(*(
+                F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                         F.lit("not_null").alias("check_name"), F.col(column).cast("long").alias("failures"))
+                for column in required))).alias("row")).select("row.*"))
+        parts += [check_unique(tables[table], column).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+                  .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                          F.lit("unique").alias("check_name"), "failures")
+                  for name, column, check in checks if (name, check) == (table, "unique")]
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
 class QualityCheckFailed(RuntimeError):

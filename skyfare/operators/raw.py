@@ -114,16 +114,15 @@ def load_audit(raw_trips: DataFrame) -> DataFrame:
 def duplicate_trip_keys(source: DataFrame) -> DataFrame:
     """Keys found on more than one source row, with row and distinct-version counts.
 
-    Versions compare whole rows with NULL equal to NULL and NaN equal to NaN,
-    which is how grouping treats them. Rows are first collapsed to
-    (key, version) so that a key repeated many times is pre-aggregated on the
-    map side before the count by key.
+    Keys are counted first, from their column alone. Only rows with a repeated
+    key are then compared as a whole, NULL equal to NULL and NaN equal to NaN,
+    which is how grouping treats them.
     """
-    versions = (source.where(F.col("unique_key").isNotNull())
-                .groupBy(*source.columns).agg(F.count(F.lit(1)).alias("_n")))
-    return (versions.groupBy("unique_key")
-            .agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("occurrences") > 1))
+    repeated = (source.where(F.col("unique_key").isNotNull()).groupBy("unique_key")
+                .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
+    versions = source.join(repeated.select("unique_key"), "unique_key", "left_semi").distinct()
+    return (versions.groupBy("unique_key").agg(F.count(F.lit(1)).alias("versions")).join(repeated, "unique_key")
+            .select("unique_key", "occurrences", "versions"))
 
 
 # --- Reference SQL (DuckDB) over the source table, used to test the jobs above. ---

@@ -56,6 +56,25 @@ def normal_equations(df: DataFrame, features: Sequence[str], target: str) -> tup
     return n, xtx, xty, float(row["sy"] or 0.0), float(row["syy"] or 0.0)
 
 
+def solve_centred(n: int, xtx: np.ndarray, xty: np.ndarray) -> np.ndarray | None:
+    """Least-squares coefficients, intercept first, from normal equations; None for a singular design.
+
+    Features are centred and scaled before the rank test, so that neither
+    their units nor a few huge values decide it.
+    """
+    means, mean_y = xtx[0, 1:] / n, xty[0] / n
+    spread = xtx[1:, 1:] - n * np.outer(means, means)
+    variances = np.diag(spread)
+    if (variances <= 1e-12 * np.diag(xtx)[1:]).any():
+        return None
+    scale = np.sqrt(variances)
+    correlations = spread / np.outer(scale, scale)
+    if np.linalg.matrix_rank(correlations, tol=1e-9) < len(scale):
+        return None
+    slopes = np.linalg.solve(correlations, (xty[1:] - n * means * mean_y) / scale) / scale
+    return np.concatenate([[mean_y - slopes @ means], slopes])
+
+
 def least_squares(spark: SparkSession, df: DataFrame, features: Sequence[str], target: str,
                   terms: Sequence[str], count_name: str, with_r_squared: bool = False) -> DataFrame:
     """Ordinary least squares of target on features plus an intercept, one row per term.
@@ -67,8 +86,8 @@ def least_squares(spark: SparkSession, df: DataFrame, features: Sequence[str], t
     k = len(features) + 1
     coef: list[float | None] = [None] * k
     r2: float | None = None
-    if n >= k and np.linalg.matrix_rank(xtx, tol=1e-9 * max(1.0, float(np.abs(xtx).max()))) == k:
-        beta = np.linalg.solve(xtx, xty)
+    beta = solve_centred(n, xtx, xty) if n >= k else None
+    if beta is not None:
         coef = [float(b) for b in beta]
         total = syy - sy * sy / n
         residual = syy - 2 * float(beta @ xty) + float(beta @ xtx @ beta)

@@ -12,9 +12,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyfare import functions as fx
-from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, MAX_BROADCAST_DAYS, AnalysisWindow
+from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, AnalysisWindow
 from skyfare.schemas import PAYLOAD_DAY_KEYS, PAYLOAD_DAYS, RAW_WEATHER, RAW_WEATHER_COLUMNS
 
 # Station readings averaged per day, with their output names; precipitation is summed instead.
@@ -28,11 +29,6 @@ AGGREGATE_COLUMNS = ["date", "avg_temp", "avg_dewpoint", "avg_pressure", "avg_wi
 PRIMARY, FALLBACK = "primary", "fallback"
 
 
-def _bounded(dates: DataFrame, days: int) -> DataFrame:
-    """Broadcasts a set of dates whose size is bounded by a range length."""
-    return F.broadcast(dates) if days <= MAX_BROADCAST_DAYS else dates
-
-
 def load_time(now: dt.datetime | None) -> Column:
     """The ingestion time stamped on new rows: a given clock, or the query's start time."""
     return F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
@@ -50,7 +46,7 @@ def filter_station_days(readings: DataFrame, window: AnalysisWindow = DEFAULT_WI
             .where(F.col("date").between(F.lit(window.start), F.lit(window.end)))
             .where(F.col("temp").isNotNull()))
     if dates is not None:
-        rows = rows.join(_bounded(dates.select("date"), window.days), "date", "left_semi")
+        rows = rows.join(F.broadcast(dates.select("date")), "date", "left_semi")
     return rows
 
 
@@ -103,8 +99,11 @@ def parse_weather_payloads(payloads: DataFrame, now: dt.datetime | None = None)
     null) and the condition text unchanged. A date fails, giving no row, when
     its payload is NULL, not JSON, or holds no day.
     """
-    typed = F.from_json(F.col("payload"), PAYLOAD_DAYS)
-    as_text = F.from_json(F.col("payload"), PAYLOAD_DAY_KEYS)
+    # Read as the one element of an array: text after the document then makes it invalid or adds elements.
+    wrapped = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    documents = F.from_json(wrapped, T.ArrayType(PAYLOAD_DAYS))
+    typed = F.when(F.size(documents) == 1, F.get(documents, 0))
+    as_text = F.get(F.from_json(wrapped, T.ArrayType(PAYLOAD_DAY_KEYS)), 0)
     parsed = latest_successful_fetch(payloads).select(
         F.col("requested_date").alias("date"),
         F.get(typed["days"], 0).alias("day"),
@@ -143,7 +142,7 @@ def missing_dates(spark: SparkSession, raw_weather: DataFrame | None, window: An
     if raw_weather is None:
         return spine
     stored = stored_dates(raw_weather, window)
-    return spine.join(_bounded(stored, window.days), "date", "left_anti")
+    return spine.join(F.broadcast(stored), "date", "left_anti")
 
 
 def weather_with_fallback(primary: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -163,7 +162,7 @@ def weather_records(readings: DataFrame, payloads: DataFrame, window: AnalysisWi
     fallback = parse_weather_payloads(payloads, now).where(
         F.col("date").between(F.lit(window.start), F.lit(window.end)))
     if dates is not None:
-        fallback = fallback.join(_bounded(dates.select("date"), window.days), "date", "left_semi")
+        fallback = fallback.join(F.broadcast(dates.select("date")), "date", "left_semi")
     return weather_with_fallback(primary, fallback)
 
 
@@ -185,8 +184,8 @@ def backfill_report(spark: SparkSession, raw_weather: DataFrame | None, new_rows
     stored = (stored_dates(raw_weather, window) if raw_weather is not None
               else spark.createDataFrame([], "date date")).withColumn("_stored", F.lit(True))
     inserted = new_rows.select("date").distinct().withColumn("_inserted", F.lit(True))
-    days = (spine.join(_bounded(stored, window.days), "date", "left")
-            .join(_bounded(inserted, window.days), "date", "left"))
+    days = (spine.join(F.broadcast(stored), "date", "left")
+            .join(F.broadcast(inserted), "date", "left"))
     counts = days.agg(
         F.count(F.lit(1)).alias("total_days"),
         F.count_if(F.col("_inserted").isNotNull() & F.col("_stored").isNull()).alias("inserted_days"),
@@ -218,7 +217,7 @@ def weather_source_audit(spark: SparkSession, raw_weather: DataFrame | None, rea
                .groupBy("date").agg(F.max((F.col("status_code") == 200).cast("int")).alias("_ok")))
     days = spine
     for part in (stored, primary, parsed, fetched):
-        days = days.join(_bounded(part, window.days), "date", "left")
+        days = days.join(F.broadcast(part), "date", "left")
     status = (F.when(F.col("_parsed").isNotNull(), "parsed").when(F.col("_ok") == 1, "no_day")
               .when(F.col("_ok") == 0, "error").otherwise("none"))
     source = (F.when(F.col("_stored").isNotNull(), "stored").when(F.col("_primary").isNotNull(), PRIMARY)

@@ -98,7 +98,7 @@ def weather_after_rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_cab_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TripWeatherData(spark, data_dir)
-    return analytics.active_cab_share_by_weather(data.daily, data.silver_trips)
+    return analytics.active_cab_share_by_weather(data.silver_trips, data.silver_weather, data.window)
 
 
 def fare_per_mile_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:

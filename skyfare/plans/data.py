@@ -83,7 +83,7 @@ class StoredLayers:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.layers.daily_summary)
+        return self.spark.read.parquet(self.layers.daily_summary).select(*gold.DAILY_COLUMNS)
 
     @cached_property
     def hourly(self) -> DataFrame:

@@ -4,39 +4,38 @@ Silver trips are upserted by unique_key: for the keys of an increment, the
 stored rows and the new rows compete under the same order as a full rebuild,
 so the table always equals a rebuild over everything received. Only the
 trip_date partitions that lose or gain a row are rewritten; a partition left
-without rows is cleared. Daily gold is then recomputed for those dates (and
-for dates whose weather changed) and written over just their partitions.
+without rows is cleared. Daily gold is then recomputed for those dates, and
+for dates whose weather was loaded since, in the table that full builds write.
+
+The dates a merge changes are logged in the store before silver is rewritten
+and signed off after gold is, so a run that stops in between is made good by
+the next one.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyfare import schemas
-from skyfare.config import DEFAULT_WINDOW, MAX_BROADCAST_DAYS, AnalysisWindow
+from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators import gold, silver
-from skyfare.sources.layers import overwrite_partitions, read_table
-
-DAILY_COLUMNS = ["trip_date", *schemas.DAY_WEATHER_COLUMNS, *gold.DAILY_MEASURES]
+from skyfare.plans import loads
+from skyfare.sources.layers import Layers, append, overwrite_partitions, read_or_empty, read_table
 
-# An increment with at most this many distinct keys is broadcast to find their stored rows, so the
-# stored table is only scanned, not shuffled; larger increments use a shuffled join.
-MAX_BROADCAST_KEYS = 1_000_000
+CHANGES_SCHEMA = "change_id string, trip_date date, refreshed boolean"
 
 
 def _on_days(table: DataFrame, days: DataFrame) -> DataFrame:
     """Rows of a date-partitioned table on the given days.
 
-    The days (one row each, at most one per partition) are collected and
-    applied as a literal list, which prunes the table's partitions at planning
-    time; past MAX_BROADCAST_DAYS they are joined instead.
+    The days, at most one per partition, become a literal list, which prunes
+    the table's partitions at planning time.
     """
-    if days.count() > MAX_BROADCAST_DAYS:
-        return table.join(days, "trip_date", "left_semi")
     wanted = [r[0] for r in days.collect()]
     return table.where(F.col("trip_date").isin(wanted)) if wanted else table.limit(0)
 
@@ -64,67 +63,93 @@ def read_silver_trips(spark: SparkSession, path: str) -> DataFrame | None:
     return None if table is None else table.select(*schemas.SILVER_TRIP_COLUMNS)
 
 
-def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_path: str) -> DataFrame:
-    """Upserts an increment of raw trips into silver trips; returns the trip dates it rewrote."""
+def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_path: str,
+                       before_write: Callable[[DataFrame], None] = lambda dates: None) -> DataFrame:
+    """Upserts an increment of raw trips into silver trips; returns the trip dates it rewrote.
+
+    before_write gets these dates before anything is written.
+    """
     incoming = silver.silver_trips(increment_raw).checkpoint(eager=True)
     current = read_silver_trips(spark, silver_path)
     if current is None:
+        dates = incoming.select("trip_date").distinct().checkpoint(eager=True)
+        before_write(dates)
         overwrite_partitions(incoming, silver_path, ["trip_date"])
-        return incoming.select("trip_date").distinct().checkpoint(eager=True)
-    keys = incoming.select(F.col("unique_key").alias("_key")).distinct()
-    if incoming.count() <= MAX_BROADCAST_KEYS:  # rows bound distinct keys
-        keys = F.broadcast(keys)
+        return dates
     # Find the days holding stored versions of the incoming keys from two columns only, then read
     # whole rows from just those day partitions.
+    keys = incoming.select(F.col("unique_key").alias("_key")).distinct()
     index = current.select("unique_key", "trip_date")
-    old_days = (index.join(keys, index["unique_key"].eqNullSafe(keys["_key"]), "left_semi")
-                .select("trip_date").distinct().checkpoint(eager=True))
-    same_key = current["unique_key"].eqNullSafe(keys["_key"])
-    touched = _on_days(current, old_days).join(keys, same_key, "left_semi")
+    old_days = index.join(keys, index["unique_key"].eqNullSafe(keys["_key"]), "left_semi").select("trip_date").distinct()
+    stored = (_on_days(current, old_days).join(keys, current["unique_key"].eqNullSafe(keys["_key"]), "left_semi")
+              .checkpoint(eager=True))
     tie_break = [c for c in schemas.RAW_TRIP_COLUMNS
                  if c not in ("unique_key", "trip_start_timestamp", "payment_type")]
-    winners = silver.keep_latest(touched.unionByName(incoming), "unique_key", "trip_start_timestamp", tie_break)
-    affected = (old_days.unionByName(winners.select("trip_date")).distinct()
-                .checkpoint(eager=True))
-    kept = _on_days(current, affected).join(keys, same_key, "left_anti")
-    content = kept.unionByName(winners).checkpoint(eager=True)
+    winners = silver.keep_latest(stored.unionByName(incoming), "unique_key", "trip_start_timestamp", tie_break)
+    # A key whose stored row wins again changes nothing.
+    gained, lost = winners.subtract(stored), stored.subtract(winners)
+    gained, lost = gained.checkpoint(eager=True), lost.checkpoint(eager=True)
+    affected = gained.select("trip_date").union(lost.select("trip_date")).distinct().checkpoint(eager=True)
+    if affected.isEmpty():
+        return affected
+    before_write(affected)
+    changed = gained.select("unique_key").union(lost.select("unique_key")).distinct().toDF("_key")
+    kept = _on_days(current, affected).join(changed, current["unique_key"].eqNullSafe(changed["_key"]), "left_anti")
+    # Spark cannot overwrite what the same plan reads, so the new content is stored first.
+    content = kept.unionByName(gained).checkpoint(eager=True)
     overwrite_partitions(content, silver_path, ["trip_date"])
     emptied = affected.join(content.select("trip_date").distinct(), "trip_date", "left_anti")
     clear_partitions(spark, silver_path, "trip_date", [r[0] for r in emptied.collect()], schemas.SILVER_TRIPS)
     return affected
 
 
-def changed_weather_dates(before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Dates whose silver weather row was added, removed or changed in any column."""
-    cols = [c for c in schemas.SILVER_WEATHER_COLUMNS if c != "date"]
-    if before is None:
-        return after.select("date").distinct()
-    b = before.select("date", *[F.col(c).alias(f"b_{c}") for c in cols])
-    a = after.select("date", *[F.col(c).alias(f"a_{c}") for c in cols])
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
-    joined = a.join(b, "date", "full_outer")
-    present_both = F.col("a_weather_category").isNotNull() & F.col("b_weather_category").isNotNull()
-    return joined.where(~(present_both & same)).select("date")
+def refresh_daily_gold(spark: SparkSession, layers: Layers, dates: DataFrame,
+                       window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Recomputes stored daily gold for the given dates only; dates left without trips lose their row."""
+    started = loads.start_time(spark)
+    dates = dates.select(F.col(dates.columns[0]).alias("trip_date")).distinct().checkpoint(eager=True)
+    trips, weather_days = loads.read_silver(spark, layers)
+    fresh = gold.daily_summary(_on_days(trips, dates), weather_days, window).checkpoint(eager=True)
+    if not fresh.isEmpty():
+        overwrite_partitions(fresh, layers.daily_summary, ["trip_date"])
+    existing = read_table(spark, layers.daily_summary)
+    if existing is not None:
+        emptied = (dates.join(fresh.select("trip_date"), "trip_date", "left_anti")
+                   .join(existing.select("trip_date").distinct(), "trip_date", "left_semi"))
+        clear_partitions(spark, layers.daily_summary, "trip_date", [r[0] for r in emptied.collect()],
+                         existing.select(*gold.DAILY_COLUMNS).schema)
+    loads.log_build(spark, layers, "daily_summary", started, dates)
+
+
+def _changes(spark: SparkSession, layers: Layers) -> DataFrame:
+    return read_or_empty(spark, layers.path("meta", "changes"), T.StructType.fromDDL(CHANGES_SCHEMA))
 
 
-def read_daily_gold(spark: SparkSession, path: str) -> DataFrame:
-    """A date-partitioned daily gold table with its columns in table order."""
-    return spark.read.parquet(path).select(*DAILY_COLUMNS)
+def pending_dates(spark: SparkSession, layers: Layers) -> DataFrame:
+    """change_id and trip_date of silver changes that daily gold does not show yet."""
+    changes = _changes(spark, layers)
+    return (changes.where("not refreshed").select("change_id", "trip_date")
+            .join(changes.where("refreshed").select("change_id"), "change_id", "left_anti"))
 
 
-def refresh_daily_gold(spark: SparkSession, silver_trips: DataFrame, silver_weather: DataFrame, gold_path: str,
-                       dates: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Recomputes daily gold for the given dates only; dates left without trips lose their row."""
-    dates = dates.select(F.col(dates.columns[0]).alias("trip_date")).distinct().checkpoint(eager=True)
-    trips = _on_days(silver_trips, dates)
-    fresh = gold.daily_summary(trips, silver_weather, window).checkpoint(eager=True)
-    if not fresh.isEmpty():
-        overwrite_partitions(fresh, gold_path, ["trip_date"])
-    emptied = dates.join(fresh.select("trip_date"), "trip_date", "left_anti")
-    existing = read_table(spark, gold_path)
-    if existing is not None:
-        emptied = emptied.join(existing.select("trip_date").distinct(), "trip_date", "left_semi")
-        schema = existing.select(*DAILY_COLUMNS).schema
-        clear_partitions(spark, gold_path, "trip_date", [r[0] for r in emptied.collect()], schema)
+def merge_trips(spark: SparkSession, increment_raw: DataFrame, layers: Layers) -> DataFrame:
+    """merge_silver_trips on a layer store; the dates stay pending until update_gold has run."""
+    change = uuid.uuid4().hex
+
+    def log(dates: DataFrame) -> None:
+        append(dates.select(F.lit(change).alias("change_id"), "trip_date", F.lit(False).alias("refreshed")),
+               layers.path("meta", "changes"))
+
+    return merge_silver_trips(spark, increment_raw, layers.silver_trips, log)
+
+
+def update_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Brings daily gold up to date with merged trips and with weather loaded since it was built."""
+    loads.build_silver_weather(spark, layers, window)
+    pending = pending_dates(spark, layers).checkpoint(eager=True)
+    dates = pending.select("trip_date")
+    if read_table(spark, layers.daily_summary) is not None:
+        dates = dates.union(loads.stale_gold_days(spark, layers, window).select("trip_date"))
+    refresh_daily_gold(spark, layers, dates, window)
+    append(pending.select("change_id").distinct().select("change_id", F.lit(None).cast("date").alias("trip_date"),
+                                                         F.lit(True).alias("refreshed")), layers.path("meta", "changes"))

@@ -8,6 +8,7 @@ most the stage it was running.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,33 @@ def create_raw_tables(spark: SparkSession, layers: Layers) -> None:
     declare(spark, layers.raw_weather, schemas.RAW_WEATHER)
 
 
+TRIP_LOADS_SCHEMA = "load_id string, event string"
+
+
+def _unfinished_trip_loads(spark: SparkSession, layers: Layers) -> list[str]:
+    """Trip loads that the store's log has as started but not as finished."""
+    log = read_or_empty(spark, layers.path("meta", "trip_loads"), T.StructType.fromDDL(TRIP_LOADS_SCHEMA))
+    finished = log.where("event = 'finished'").select("load_id")
+    return [r["load_id"] for r in log.where("event = 'started'").join(finished, "load_id", "left_anti").collect()]
+
+
 def load_raw_trips(spark: SparkSession, sources: SourceTables, layers: Layers,
                    window: AnalysisWindow = DEFAULT_WINDOW) -> bool:
     """Declares raw trips if absent and loads the export into it when it is missing or empty.
 
-    Returns whether rows were loaded. The append is one job commit, so an
-    interrupted load leaves the table empty and the next run loads it again.
+    Returns whether rows were loaded. Files of an interrupted write may stay
+    visible, so the store logs when a load starts and finishes; a load that
+    only started is done again from scratch, replacing what it left.
     """
     create_raw_tables(spark, layers)
-    if not quality.needs_load(read_table(spark, layers.raw_trips, schemas.RAW_TRIPS)):
+    stored = read_table(spark, layers.raw_trips, schemas.RAW_TRIPS)
+    unfinished = _unfinished_trip_loads(spark, layers)
+    if not unfinished and not quality.needs_load(stored):
         return False
-    rows = raw.raw_trip_rows(sources.trip_records(), window)
-    append(rows, layers.raw_trips, ["trip_date"])
+    log, load_id = layers.path("meta", "trip_loads"), uuid.uuid4().hex
+    append(spark.createDataFrame([(load_id, "started")], TRIP_LOADS_SCHEMA), log)
+    overwrite(raw.raw_trip_rows(sources.trip_records(), window), layers.raw_trips, ["trip_date"])
+    append(spark.createDataFrame([(i, "finished") for i in [*unfinished, load_id]], TRIP_LOADS_SCHEMA), log)
     return True
 
 
@@ -78,19 +94,37 @@ def read_raw_trips(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.read.schema(schemas.RAW_TRIPS).parquet(layers.raw_trips)
 
 
-BUILD_LOG_SCHEMA = "table_name string, built_at timestamp"
+def read_daily_gold(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Stored daily gold, columns in table order (the partition column included)."""
+    return spark.read.parquet(layers.daily_summary).select(*gold.DAILY_COLUMNS)
+
 
+# A null date stands for a build of the whole table.
+BUILD_LOG_SCHEMA = "table_name string, built_at timestamp, trip_date date"
 
-def log_build(spark: SparkSession, layers: Layers, table: str, built_at: DataFrame) -> None:
-    """Appends a (table, start time) row to the store's build log."""
-    append(built_at.select(F.lit(table).alias("table_name"), "built_at"), layers.path("meta", "builds"))
+
+def log_build(spark: SparkSession, layers: Layers, table: str, built_at: DataFrame,
+              dates: DataFrame | None = None) -> None:
+    """Logs when a table was built: as a whole, or for each of the given dates (trip_date)."""
+    rows = built_at.select(F.lit(table).alias("table_name"), "built_at")
+    rows = (rows.withColumn("trip_date", F.lit(None).cast("date")) if dates is None
+            else dates.select("trip_date").join(F.broadcast(rows)).select("table_name", "built_at", "trip_date"))
+    append(rows, layers.path("meta", "builds"))
+
+
+def start_time(spark: SparkSession) -> DataFrame:
+    """The current time as one stored row, built_at."""
+    return spark.range(1).select(F.current_timestamp().alias("built_at")).checkpoint(eager=True)
 
 
 def build_daily_summary(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Replaces the daily gold table from stored silver and logs the build's start time."""
-    started = spark.range(1).select(F.current_timestamp().alias("built_at")).checkpoint(eager=True)
+    """Replaces the daily gold table from stored silver and logs the build's start time.
+
+    The table is partitioned by trip_date, so single days can be refreshed in place.
+    """
+    started = start_time(spark)
     trips, weather_days = read_silver(spark, layers)
-    overwrite(gold.daily_summary(trips, weather_days, window), layers.daily_summary)
+    overwrite(gold.daily_summary(trips, weather_days, window), layers.daily_summary, ["trip_date"])
     log_build(spark, layers, "daily_summary", started)
 
 
@@ -109,7 +143,7 @@ def build_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEF
 def check_layers(spark: SparkSession, layers: Layers, fail_on_violation: bool = True) -> DataFrame:
     """Runs the seven checks on stored silver and gold; raises on a violation unless told not to."""
     trips, weather_days = read_silver(spark, layers)
-    daily = spark.read.parquet(layers.daily_summary)
+    daily = read_daily_gold(spark, layers)
     report = quality.run_checks({"silver_trips": trips, "silver_weather": weather_days,
                                  "daily_summary": daily}).checkpoint(eager=True)
     failed = quality.failed_checks(report)
@@ -141,7 +175,7 @@ def historical_load(spark: SparkSession, sources: SourceTables, layers: Layers,
     build_silver(spark, layers, window)
     build_gold(spark, layers, window)
     checks = check_layers(spark, layers, fail_on_violation)
-    return RunResult(spark.read.parquet(layers.daily_summary), checks, trips_loaded, backfill, coverage)
+    return RunResult(read_daily_gold(spark, layers), checks, trips_loaded, backfill, coverage)
 
 
 def daily_refresh(spark: SparkSession, sources: SourceTables, layers: Layers,
@@ -156,7 +190,7 @@ def daily_refresh(spark: SparkSession, sources: SourceTables, layers: Layers,
     build_silver(spark, layers, window)
     build_gold(spark, layers, window)
     checks = check_layers(spark, layers, fail_on_violation)
-    return RunResult(spark.read.parquet(layers.daily_summary), checks)
+    return RunResult(read_daily_gold(spark, layers), checks)
 
 
 def seed_raw_weather(spark: SparkSession, sources: SourceTables, layers: Layers) -> None:
@@ -165,16 +199,20 @@ def seed_raw_weather(spark: SparkSession, sources: SourceTables, layers: Layers)
 
 
 def stale_gold_days(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Daily gold days whose raw weather was loaded after daily gold was last built.
+    """Daily gold days whose raw weather was loaded after the day's gold was last built.
 
     Such a day's gold row still shows the weather it had at build time, so the
-    next refresh must recompute it.
+    next refresh must recompute it. A refresh of single days counts for these.
     """
-    builds = read_or_empty(spark, layers.path("meta", "builds"), T.StructType.fromDDL(BUILD_LOG_SCHEMA))
-    last_build = builds.where(F.col("table_name") == "daily_summary").agg(F.max("built_at").alias("gold_built_at"))
+    builds = (read_or_empty(spark, layers.path("meta", "builds"), T.StructType.fromDDL(BUILD_LOG_SCHEMA))
+              .where(F.col("table_name") == "daily_summary"))
+    whole = builds.where("trip_date is null").agg(F.max("built_at").alias("whole_built_at"))
+    by_day = builds.where("trip_date is not null").groupBy("trip_date").agg(F.max("built_at").alias("day_built_at"))
     loads_per_day = (weather.stored_dates_with_load_time(
-        spark.read.schema(schemas.RAW_WEATHER).parquet(layers.raw_weather), window))
-    gold_days = spark.read.parquet(layers.daily_summary).select("trip_date")
-    late = (loads_per_day.join(F.broadcast(last_build), F.col("weather_loaded_at") > F.col("gold_built_at"))
-            .withColumnRenamed("date", "trip_date"))
-    return late.join(gold_days, "trip_date", "left_semi").select("trip_date", "weather_loaded_at", "gold_built_at")
+        spark.read.schema(schemas.RAW_WEATHER).parquet(layers.raw_weather), window)
+        .withColumnRenamed("date", "trip_date"))
+    return (read_daily_gold(spark, layers).select("trip_date").join(loads_per_day, "trip_date")
+            .join(F.broadcast(whole)).join(by_day, "trip_date", "left")
+            .withColumn("gold_built_at", F.greatest("whole_built_at", "day_built_at"))
+            .where(F.col("weather_loaded_at") > F.col("gold_built_at"))
+            .select("trip_date", "weather_loaded_at", "gold_built_at"))

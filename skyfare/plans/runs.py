@@ -13,7 +13,7 @@ from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, MIN_WEATHER_DAYS
 from skyfare.operators import quality, raw, reports, weather
 from skyfare.plans import ingest, loads
-from skyfare.plans.data import TripWeatherData
+from skyfare.plans.data import StoredLayers, TripWeatherData
 from skyfare.session import new_workspace, prepare
 from skyfare.sources.export import export_parquet, external_table
 from skyfare.sources.layers import Layers
@@ -160,7 +160,7 @@ def build_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold built after silver (both silver tables first), read back from the store."""
     layers = _built_silver(spark, data_dir, "daily")
     loads.build_daily_summary(spark, layers)
-    return spark.read.parquet(layers.daily_summary)
+    return loads.read_daily_gold(spark, layers)
 
 
 def build_hourly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,13 +182,19 @@ def accepted_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restricted_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = TripWeatherData(spark, data_dir)
-    tables = {
-        "raw_trips": data.raw_trips, "silver_trips": data.silver_trips, "silver_weather": data.silver_weather,
-        "daily_summary": data.daily, "hourly_analysis": data.hourly,
-        "dashboard_view": reports.dashboard_view(data.overview),
-    }
-    return quality.restricted_column_audit(spark, tables)
+    """Whether any table of a fresh build, as stored, holds the payment column where it may not."""
+    layers = _built_silver(spark, data_dir, "audit")
+    loads.build_gold(spark, layers)
+    return quality.restricted_column_audit(spark, stored_tables(spark, layers))
+
+
+def stored_tables(spark: SparkSession, layers: Layers) -> dict[str, DataFrame]:
+    """The tables of a layer store with the columns their files have, and the dashboard view over them."""
+    paths = {"raw_trips": layers.raw_trips, "silver_trips": layers.silver_trips,
+             "silver_weather": layers.silver_weather, "daily_summary": layers.daily_summary,
+             "hourly_analysis": layers.hourly_analysis}
+    tables = {name: spark.read.option("mergeSchema", "true").parquet(path) for name, path in paths.items()}
+    return tables | {"dashboard_view": reports.dashboard_view(StoredLayers(spark, layers).overview)}
 
 
 def stale_gold_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,9 @@ def streaming_hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFram
 def incremental_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the weather stream appended to raw weather (which starts as the earlier loads)."""
     sources, layers = seeded_store(spark, data_dir, "stream-weather")
-    query = weather_streams.start_incremental_weather(
+    weather_streams.run_incremental_weather(
         spark, weather_streams.landed_weather_stream(spark, data_dir), layers.raw_weather,
         layers.path("staging", "weather"), layers.path("checkpoints", "weather"))
-    query.awaitTermination()
     stored = spark.read.schema(schemas.RAW_WEATHER).parquet(layers.raw_weather)
     seeded = sources.weather_loaded().select("date").distinct()
     return stored.join(seeded, "date", "left_anti")

@@ -17,6 +17,9 @@ from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators import raw
 
 
+FILES_PER_DAY = 4
+
+
 def trip_file_stream(spark: SparkSession, landing_dir: str, pattern: str = "trip_records*.parquet",
                      files_per_batch: int | None = None) -> DataFrame:
     """Trip export files landing in a folder, read with the declared source schema."""
@@ -28,8 +31,13 @@ def trip_file_stream(spark: SparkSession, landing_dir: str, pattern: str = "trip
 
 def start_raw_trip_load(stream: DataFrame, table_path: str, checkpoint: str,
                         window: AnalysisWindow = DEFAULT_WINDOW, available_now: bool = True) -> StreamingQuery:
-    """Appends the loadable rows of each batch to raw trips, partitioned by trip_date."""
-    writer = (raw.raw_trip_rows(stream, window).writeStream.format("parquet")
+    """Appends the loadable rows of each batch to raw trips, partitioned by trip_date.
+
+    A batch writes at most FILES_PER_DAY files for a day, however many tasks read it.
+    """
+    rows = raw.raw_trip_rows(stream, window)
+    dealt = rows.repartition("trip_date", F.pmod(F.xxhash64("unique_key"), F.lit(FILES_PER_DAY)))
+    writer = (dealt.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).partitionBy("trip_date").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(table_path)

@@ -3,11 +3,11 @@
 Both sources are read as file streams and merged into one stream of
 (kind, date, body) envelopes, so one query and one checkpoint cover both and
 a date's station readings and fallback responses that land together are
-judged together. Each batch is first staged under its batch id (a retried
-batch overwrites its own staging folder), then the dates it touches are
-backfilled from everything staged so far. A date is appended at most once:
-the backfill skips dates raw weather already holds, which also makes a
-replayed batch harmless.
+judged together. Batches are only staged, each under its batch id (a retried
+batch overwrites its own folder). Once a run has consumed all that has landed,
+the dates that raw weather lacks are backfilled from everything staged, so the
+order in which files landed does not matter. A stored date is never replaced,
+also not by a station reading that lands after the run.
 """
 
 from __future__ import annotations
@@ -16,24 +16,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyfare import schemas
-from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, MAX_BROADCAST_DAYS, AnalysisWindow
+from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators import weather
 from skyfare.sources.layers import append, read_table
 
 STATION, PAYLOAD = "station", "payload"
-ENVELOPE = "kind string, date date, body string"
 
 
 def landed_weather_stream(spark: SparkSession, landing_dir: str, station: str = DEFAULT_STATION,
                           readings_pattern: str = "station_readings*.parquet",
-                          payloads_pattern: str = "forecast_payloads*.parquet") -> DataFrame:
+                          payloads_pattern: str = "forecast_payloads*.parquet",
+                          files_per_batch: int | None = None) -> DataFrame:
     """Station readings (of one station) and fallback responses landing in a folder, as one envelope stream."""
-    readings = (spark.readStream.schema(schemas.STATION_READINGS).option("pathGlobFilter", readings_pattern)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    readings = (spark.readStream.schema(schemas.STATION_READINGS).options(pathGlobFilter=readings_pattern, **limit)
                 .parquet(landing_dir).where(F.col("wban") == station))
-    payloads = (spark.readStream.schema(schemas.FORECAST_PAYLOADS).option("pathGlobFilter", payloads_pattern)
+    payloads = (spark.readStream.schema(schemas.FORECAST_PAYLOADS).options(pathGlobFilter=payloads_pattern, **limit)
                 .parquet(landing_dir))
     return (readings.select(F.lit(STATION).alias("kind"), "date",
                             F.to_json(F.struct(*readings.columns)).alias("body"))
@@ -46,36 +46,38 @@ def _unpack(staged: DataFrame, kind: str, schema) -> DataFrame:
             .select(F.from_json("body", schema).alias("r")).select("r.*"))
 
 
-def process_weather_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staging: str,
-                          raw_weather: str, window: AnalysisWindow = DEFAULT_WINDOW,
+def append_staged_weather(spark: SparkSession, staging: str, raw_weather: str, window: AnalysisWindow = DEFAULT_WINDOW,
                           station: str = DEFAULT_STATION, now: dt.datetime | None = None) -> None:
-    """Stages one batch, then appends a record for each of its window dates not yet stored."""
-    in_window = F.col("date").between(F.lit(window.start), F.lit(window.end))
-    batch.where(in_window).write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
-    touched = batch.where(in_window).select("date").distinct()
-    if touched.isEmpty():
+    """Appends a record for each staged date of the window that raw weather lacks."""
+    staged = read_table(spark, staging)
+    if staged is None:
         return
-    staged = spark.read.schema(ENVELOPE + ", batch_id long").parquet(staging)
-    readings = _unpack(staged, STATION, schemas.STATION_READINGS)
-    payloads = _unpack(staged, PAYLOAD, schemas.FORECAST_PAYLOADS)
+    dates = staged.select("date").distinct()
     stored = read_table(spark, raw_weather, schemas.RAW_WEATHER)
-    wanted = touched if stored is None else touched.join(
-        F.broadcast(weather.stored_dates(stored, window)) if window.days <= MAX_BROADCAST_DAYS
-        else weather.stored_dates(stored, window), "date", "left_anti")
-    rows = (weather.weather_records(readings, payloads, window, station, wanted, now)
+    if stored is not None:
+        dates = dates.join(weather.stored_dates(stored, window), "date", "left_anti")
+    # Dates are partitions of the staging folder; the list is at most the window's days.
+    wanted = [r["date"] for r in dates.collect()]
+    if not wanted:
+        return
+    staged = staged.where(F.col("date").isin(wanted))
+    rows = (weather.weather_records(_unpack(staged, STATION, schemas.STATION_READINGS),
+                                    _unpack(staged, PAYLOAD, schemas.FORECAST_PAYLOADS), window, station,
+                                    spark.createDataFrame([(d,) for d in wanted], "date date"), now)
             .select(*schemas.RAW_WEATHER_COLUMNS).checkpoint(eager=True))
     if not rows.isEmpty():
         append(weather.enforce_raw_weather(rows), raw_weather)
 
 
-def start_incremental_weather(spark: SparkSession, stream: DataFrame, raw_weather: str, staging: str,
-                              checkpoint: str, window: AnalysisWindow = DEFAULT_WINDOW,
-                              station: str = DEFAULT_STATION, available_now: bool = True) -> StreamingQuery:
-    """Runs the envelope stream into raw weather with a checkpoint of consumed files."""
+def run_incremental_weather(spark: SparkSession, stream: DataFrame, raw_weather: str, staging: str, checkpoint: str,
+                            window: AnalysisWindow = DEFAULT_WINDOW, station: str = DEFAULT_STATION) -> None:
+    """Consumes all files that have landed since the checkpoint, then appends the new dates' weather."""
+    in_window = F.col("date").between(F.lit(window.start), F.lit(window.end))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        process_weather_batch(spark, batch, batch_id, staging, raw_weather, window, station)
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        (batch.where(in_window).repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("date").parquet(f"{staging}/batch_id={batch_id}"))
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
-    return writer.start()
+    stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(stage).trigger(
+        availableNow=True).start().awaitTermination()
+    append_staged_weather(spark, staging, raw_weather, window, station)

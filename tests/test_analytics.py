@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,24 +104,51 @@ def test_correlation_matches_numpy_and_is_symmetric(data):
         assert -1.0 <= row.correlation <= 1.0
 
 
-def test_clusters_cover_every_complete_day(data):
+def test_clusters_cover_every_day(data):
     clusters = models.weather_day_clusters(data.daily).collect()
-    complete = data.daily.dropna(subset=models.CLUSTER_FEATURES).count()
-    assert len(clusters) == complete and {r.cluster for r in clusters} <= set(range(4))
-    sizes = {}
-    for r in clusters:
-        sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
-    assert all(sizes[r.cluster] == r.cluster_days for r in clusters)
+    assert len(clusters) == data.daily.count()
+    typed = [r for r in clusters if r.cluster is not None]
+    assert len(typed) == data.daily.dropna(subset=models.CLUSTER_FEATURES).count()
+    sizes = Counter(r.cluster for r in typed)
+    assert set(sizes) <= set(range(4)) and all(sizes[r.cluster] == r.cluster_days for r in typed)
 
 
-def test_forecast_rows_follow_gold_days(spark, data):
+@pytest.mark.parametrize("weather", ["complete", "partial", "none"])
+def test_forecast_follows_gold_days_and_uses_earlier_days_only(spark, data, weather):
     wide = AnalysisWindow(data.window.start, data.window.end + dt.timedelta(days=1))
     weather_days = silver.silver_weather(data.raw_weather, wide)
-    forecast = models.next_day_demand_forecast(spark, data.daily, weather_days, data.window).collect()
-    days = {r.trip_date for r in data.daily.select("trip_date").collect()}
-    assert {r.trip_date for r in forecast} == {d + dt.timedelta(days=1) for d in days}
-    assert all(r.predicted_trips is not None for r in forecast)
-    assert any(r.is_future for r in forecast)
+    if weather == "none":
+        weather_days = weather_days.limit(0)
+    elif weather == "complete":
+        # made-up weather for every day
+        weather_days = spark.range(wide.days).select(
+            F.date_add(F.lit(wide.start), F.col("id").cast("int")).alias("date"),
+            (20 + 5 * F.sin("id")).alias("temperature"), (F.col("id") % 5).cast("double").alias("precipitation"))
+    daily = data.daily.select("trip_date", "total_trips").checkpoint()
+    forecast = {r.trip_date: r for r in models.next_day_demand_forecast(spark, daily, weather_days, data.window).collect()}
+    assert set(forecast) == {r.trip_date + dt.timedelta(days=1) for r in daily.collect()}
+    assert sum(r.predicted_trips is None for r in forecast.values()) == models.MIN_TRAINING_DAYS
+    assert any(r.is_future for r in forecast.values())
+    cut = dt.date(2023, 9, 1)
+    before = models.next_day_demand_forecast(spark, daily.where(F.col("trip_date") < F.lit(cut)), weather_days, data.window)
+    assert all(r.predicted_trips == pytest.approx(forecast[r.trip_date].predicted_trips) for r in before.collect()
+               if r.predicted_trips is not None)
+
+
+def test_regression_survives_one_absurd_value(spark):
+    # made-up trips: y = 3 + 2 a - b, one a is a million
+    rows = [(float(a), float(a * a % 7), 3 + 2.0 * a - a * a % 7) for a in [*range(50), 1_000_000]]
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    result = stats.least_squares(spark, df, ["a", "b"], "y", ["intercept", "a", "b"], "n").collect()
+    assert [r.coefficient for r in result] == pytest.approx([3, 2, -1], abs=1e-3)
+    singular = stats.least_squares(spark, df.withColumn("b", F.col("a") * 2), ["a", "b"], "y", ["i", "a", "b"], "n")
+    assert all(r.coefficient is None for r in singular.collect())
+
+
+def test_fare_per_mile_without_any_fare(spark, data):
+    free = data.silver_trips.withColumns({"fare": F.lit(0.0), "tips": F.lit(0.0)})
+    rows = analytics.fare_per_mile_by_weather(free, data.silver_weather, data.window).collect()
+    assert rows and all(r.tip_share is None for r in rows)
 
 
 def test_forecast_beats_yesterday_on_held_out_days(spark, data):

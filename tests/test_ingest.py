@@ -128,6 +128,8 @@ def test_payload_precip_absent_is_zero_but_null_stays_null(spark):
         (7, dt.date(2023, 7, 6), dt.datetime(2023, 7, 7), 500, '{"days":[{"humidity":1.0}]}'),
         (8, dt.date(2023, 7, 7), dt.datetime(2023, 7, 8), 200, '{"days":[{"humidity":1.0}]}'),
         (9, dt.date(2023, 7, 7), dt.datetime(2023, 7, 9), 200, 'broken'),
+        (10, dt.date(2023, 7, 8), dt.datetime(2023, 7, 9), 200, '{"days":[{"tempmax":3.0}]} trailing'),
+        (11, dt.date(2023, 7, 9), dt.datetime(2023, 7, 9), 200, '{"days":[{"tempmax":3.0}]},{"days":[]}'),
     ]
     payloads = spark.createDataFrame(rows, schemas.FORECAST_PAYLOADS)
     got = {r.date.day: r for r in weather.parse_weather_payloads(payloads).collect()}

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyfare import schemas
-from skyfare.operators import raw, silver
-from skyfare.plans import incremental, loads
+from skyfare.operators import gold, raw, silver
+from skyfare.plans import incremental, ingest, loads
 from skyfare.session import new_workspace
 from skyfare.sources.layers import Layers
 from skyfare.sources.tables import SourceTables, table_path
@@ -72,26 +72,35 @@ def test_hourly_counts_stream_counts_every_loadable_row(spark, small_dir):
     assert counts.agg(F.sum("trips")).first()[0] == loadable.count()
 
 
-def test_incremental_weather_matches_backfill(spark, small_dir):
-    from skyfare.plans import ingest
+def _new_weather(spark, sources, layers):
+    stored = spark.read.schema(schemas.RAW_WEATHER).parquet(layers.raw_weather)
+    return _rows(stored.join(sources.weather_loaded().select("date").distinct(), "date", "left_anti")
+                 .drop("ingestion_timestamp"))
+
+
+@pytest.mark.parametrize("first", ["station_readings", "forecast_payloads"])
+def test_incremental_weather_equals_backfill_in_any_landing_order(spark, small_dir, first):
     sources = SourceTables(spark, small_dir)
-    streamed = Layers(new_workspace(spark, "test-weather-stream"))
+    streamed = Layers(_local(new_workspace(spark, "test-weather-stream")))
     loads.seed_raw_weather(spark, sources, streamed)
-    query = weather_streams.start_incremental_weather(
-        spark, weather_streams.landed_weather_stream(spark, small_dir), streamed.raw_weather,
-        streamed.path("staging", "w"), streamed.path("checkpoints", "w"))
-    query.awaitTermination()
+    landing = os.path.join(streamed.root, "landing")
+    os.makedirs(landing)
+    for age, table in enumerate(sorted(["station_readings", "forecast_payloads"], key=lambda t: t != first)):
+        for path in _land(table_path(small_dir, table), landing, 2):
+            os.utime(path, (1_700_000_000 + age, 1_700_000_000 + age))
+
+    def run():
+        weather_streams.run_incremental_weather(
+            spark, weather_streams.landed_weather_stream(spark, landing, files_per_batch=1), streamed.raw_weather,
+            streamed.path("staging", "w"), streamed.path("checkpoints", "w"))
+        return _new_weather(spark, sources, streamed)
+
     batch = Layers(new_workspace(spark, "test-weather-batch"))
     loads.seed_raw_weather(spark, sources, batch)
     appended = ingest.backfill_weather(spark, sources, batch).rows
-    stored = spark.read.schema(schemas.RAW_WEATHER).parquet(streamed.raw_weather)
-    new = stored.join(sources.weather_loaded().select("date").distinct(), "date", "left_anti")
-    assert _rows(new.drop("ingestion_timestamp")) == _rows(appended.drop("ingestion_timestamp"))
+    assert run() == _rows(appended.drop("ingestion_timestamp"))
     # a second run over the same checkpoint appends nothing
-    weather_streams.start_incremental_weather(
-        spark, weather_streams.landed_weather_stream(spark, small_dir), streamed.raw_weather,
-        streamed.path("staging", "w"), streamed.path("checkpoints", "w")).awaitTermination()
-    assert spark.read.schema(schemas.RAW_WEATHER).parquet(streamed.raw_weather).count() == stored.count()
+    assert run() == _rows(appended.drop("ingestion_timestamp"))
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +147,54 @@ def test_a_trip_moving_dates_empties_its_old_partition(spark):
     assert {(r.unique_key, r.trip_date) for r in result.collect()} == {("m", dt.date(2023, 6, 4)),
                                                                        ("n", dt.date(2023, 6, 4))}
     assert not os.path.exists(os.path.join(_local(path), "trip_date=2023-06-03"))
+
+
+def _store_with_a_moved_trip(spark, small_dir, raw_trips):
+    """A fully loaded store, and an increment that moves one of its trips to the next day."""
+    sources, layers = SourceTables(spark, small_dir), Layers(new_workspace(spark, "test-upkeep"))
+    loads.seed_raw_weather(spark, sources, layers)
+    loads.historical_load(spark, sources, layers, fail_on_violation=False)
+    moved = (raw_trips.where("unique_key is not null and trip_date = DATE'2023-07-04'").orderBy("unique_key").limit(1)
+             .withColumn("trip_start_timestamp", F.col("trip_start_timestamp") + F.expr("INTERVAL 1 DAY"))
+             .withColumn("trip_date", F.date_add("trip_date", 1))).checkpoint()
+    return layers, moved
+
+
+def _rounded(df):
+    """Rows with sums rounded, as the order of additions may differ."""
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in df.collect()), key=repr)
+
+
+def _rebuilt(spark, layers, raw_trips):
+    weather_days = spark.read.schema(schemas.SILVER_WEATHER).parquet(layers.silver_weather)
+    return _rounded(gold.daily_summary(silver.silver_trips(raw_trips), weather_days))
+
+
+def test_upkeep_of_a_loaded_store_equals_a_rebuild_also_after_a_stop(spark, small_dir, raw_trips):
+    layers, moved = _store_with_a_moved_trip(spark, small_dir, raw_trips)
+    assert loads.read_daily_gold(spark, layers).count() > 200
+    incremental.merge_trips(spark, moved, layers)
+    # The run stops here; the next one merges the same increment again, which changes nothing.
+    assert incremental.merge_trips(spark, moved, layers).isEmpty()
+    assert incremental.pending_dates(spark, layers).count() == 2
+    incremental.update_gold(spark, layers)
+    assert _rounded(loads.read_daily_gold(spark, layers)) == _rebuilt(spark, layers, raw_trips.unionByName(moved))
+    assert incremental.pending_dates(spark, layers).isEmpty()
+    assert loads.stale_gold_days(spark, layers).isEmpty()
+
+
+def test_an_interrupted_trip_load_is_done_again(spark, small_dir, raw_trips, monkeypatch):
+    sources, layers = SourceTables(spark, small_dir), Layers(new_workspace(spark, "test-restart"))
+    write = loads.overwrite
+
+    def stop_half_way(rows, path, partition_by=()):
+        write(rows.where("trip_date < DATE'2023-06-05'"), path, partition_by)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(loads, "overwrite", stop_half_way)
+    with pytest.raises(KeyboardInterrupt):
+        loads.load_raw_trips(spark, sources, layers)
+    monkeypatch.undo()
+    assert loads.load_raw_trips(spark, sources, layers)
+    assert _rows(loads.read_raw_trips(spark, layers)) == _rows(raw_trips)
+    assert not loads.load_raw_trips(spark, sources, layers)

@@ -25,7 +25,7 @@ FACTORS = 8
 SLICE_CHARS = 2_000_000
 CACHED_WORDS = 500_000
 # Bound on what a model is fitted to: about so many labelled texts.
-TRAINING_TEXTS = 10_000
+TRAINING_TEXTS = 6_000
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 CAPITALS = re.compile(r"[A-Z]")
 MARKS = re.compile(r"[!?]")

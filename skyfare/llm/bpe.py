@@ -27,8 +27,8 @@ from skyfare.llm.common import slices
 SPACE = r"\t-\r \x85\xa0  -     　"
 OTHER_BREAKS = re.compile(r"[\x1c-\x1f]")
 # Bounds on what an encoder remembers.
-CACHED_CHUNKS = 250_000
-CACHED_FITS = 500_000
+CACHED_CHUNKS = 80_000
+CACHED_FITS = 200_000
 SLICE_CHARS = 1_000_000
 
 

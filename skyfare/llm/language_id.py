@@ -21,7 +21,7 @@ from skyfare.llm.common import slices
 UNKNOWN = "und"
 DIMENSIONS = 1024
 SEED = 7
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 300_000
 # Bound on what a model is fitted to: about so many texts of each language.
 TRAINING_TEXTS = 1_500
 # Unit vectors are summed as whole numbers, so the sum does not depend on the order of rows.
@@ -83,7 +83,7 @@ def _bundle_run(texts: list[str], letters: Letters) -> np.ndarray:
     base = len(used)
     ids = place[ids]
     keys = (ids[middle - 1] * base + ids[middle]) * base + ids[middle + 1]
-    if base ** 3 <= 1 << 23:
+    if base ** 3 <= 1 << 21:
         grams = np.flatnonzero(np.bincount(keys, minlength=base ** 3))
         index = np.zeros(base ** 3, np.int32)
         index[grams] = np.arange(len(grams))

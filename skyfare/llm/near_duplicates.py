@@ -38,7 +38,7 @@ SIMILARITY_PERCENT = 75
 HELPERS = 16
 # A pair at the threshold falls below this estimate once in 30,000 times (4 standard errors).
 LEAST_ESTIMATE = 0.62
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 SHINGLES_AT_ONCE = 4096
 
 _LOWER = str.maketrans(UPPER, LOWER)

@@ -22,8 +22,8 @@ from skyfare.llm.common import slices
 
 WORD_BUCKETS = 1 << 15
 FACTORS = 8
-SLICE_CHARS = 2_000_000
-CACHED_WORDS = 500_000
+SLICE_CHARS = 1_000_000
+CACHED_WORDS = 150_000
 # Bound on what a model is fitted to: about so many labelled texts.
 TRAINING_TEXTS = 6_000
 SYMBOLS = re.compile(r"[#*$%&|<>]")

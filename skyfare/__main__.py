@@ -2,10 +2,13 @@
 
     python -m skyfare historical-load --data DIR --store PATH
     python -m skyfare daily-refresh --data DIR --store PATH [--day YYYY-MM-DD]
+    python -m skyfare load-weather --data DIR --store PATH [--day YYYY-MM-DD | --from YYYY-MM-DD --to YYYY-MM-DD]
+    python -m skyfare publish --store PATH
     python -m skyfare report NAME (--data DIR | --store PATH) [--limit N]
 
 --store is the layer store root (raw, silver and gold tables); it must be
-reachable by every executor. A report with --store reads the stored gold
+reachable by every executor. publish names its tables in the session's catalog
+(raw.trips, gold.daily_summary, gold.dashboard_view and so on). A report with --store reads the stored gold
 tables; with --data it is computed from the input folder.
 """
 
@@ -14,8 +17,9 @@ from __future__ import annotations
 import argparse
 import sys
 
+from skyfare.config import AnalysisWindow
 from skyfare.operators.quality import QualityCheckFailed
-from skyfare.plans import analysis, dashboard, loads
+from skyfare.plans import analysis, catalog, dashboard, ingest, loads
 from skyfare.session import build_session
 from skyfare.sources.layers import Layers
 from skyfare.sources.tables import SourceTables
@@ -31,6 +35,7 @@ REPORTS = {
     "rainy_vs_dry": dashboard.rainy_vs_dry,
     "day_of_week_summary": dashboard.day_of_week_summary,
     "dashboard_kpis": dashboard.dashboard_kpis,
+    "dashboard_view": dashboard.publish_dashboard_view,
     "weather_trip_correlation": analysis.weather_trip_correlation,
     "trip_weighted_rain_duration": analysis.trip_weighted_rain_duration,
     "speed_by_rain_and_hour": analysis.speed_by_rain_and_hour,
@@ -40,12 +45,17 @@ REPORTS = {
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="skyfare")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name in ("historical-load", "daily-refresh"):
+    for name in ("historical-load", "daily-refresh", "load-weather"):
         cmd = commands.add_parser(name)
         cmd.add_argument("--data", required=True, help="folder of input Parquet tables")
         cmd.add_argument("--store", required=True, help="root of the layer store")
-        if name == "daily-refresh":
+        if name != "historical-load":
             cmd.add_argument("--day", help="YYYY-MM-DD; default yesterday in UTC")
+        if name == "load-weather":
+            cmd.add_argument("--from", dest="first", help="first day of a range, YYYY-MM-DD; needs --to")
+            cmd.add_argument("--to", dest="last", help="last day of the range")
+    publish = commands.add_parser("publish")
+    publish.add_argument("--store", required=True, help="root of the layer store")
     report = commands.add_parser("report")
     report.add_argument("name", choices=sorted(REPORTS))
     source = report.add_mutually_exclusive_group(required=True)
@@ -53,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--store")
     report.add_argument("--limit", type=int, help="rows to print; default all")
     args = parser.parse_args(argv)
+    if args.command == "load-weather" and (bool(args.first) != bool(args.last) or (args.first and args.day)):
+        parser.error("give either --day, or --from and --to together")
 
     spark = build_session("skyfare")
     if args.command == "report":
@@ -64,7 +76,18 @@ def main(argv: list[str] | None = None) -> int:
             result = REPORTS[args.name](spark, args.data)
         result.show(result.count() if args.limit is None else args.limit, truncate=False)
         return 0
-    sources, layers = SourceTables(spark, args.data), Layers(args.store)
+    layers = Layers(args.store)
+    if args.command == "publish":
+        print("\n".join(catalog.publish_layers(spark, layers)))
+        return 0
+    sources = SourceTables(spark, args.data)
+    if args.command == "load-weather":
+        if args.first:
+            window = AnalysisWindow.of(args.first, args.last)
+            ingest.backfill_weather(spark, sources, layers, window).report.show(truncate=False)
+        else:
+            ingest.ingest_weather_day(spark, sources, layers, args.day).show(truncate=False)
+        return 0
     try:
         if args.command == "historical-load":
             result = loads.historical_load(spark, sources, layers)

@@ -21,10 +21,9 @@ LEAST_LANGUAGE_SCORE = 0.15
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject, with cutoffs fitted to the labelled documents."""
     prepare(spark)
-    measured = quality_rules.measure_texts(docs)
-    labels = read(spark, data_dir, "labels")
-    fields = measured.select("doc_id", "lang", *quality_rules.MEASURES)
-    cutoffs = stored(quality_rules.fit_cutoffs(fields, labels), "quality-cutoffs")
+    # Measuring costs more than writing the texts once more, and both the fit and the verdict need it.
+    measured = stored(quality_rules.measure_texts(docs), "text-measures")
+    cutoffs = stored(quality_rules.fit_cutoffs(measured, read(spark, data_dir, "labels")), "quality-cutoffs")
     return quality_rules.judge_texts(measured, cutoffs).where("kept").select(*docs.columns)
 
 

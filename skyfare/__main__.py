@@ -3,11 +3,13 @@
     python -m skyfare historical-load --data DIR --store PATH
     python -m skyfare daily-refresh --data DIR --store PATH [--day YYYY-MM-DD]
     python -m skyfare load-weather --data DIR --store PATH [--day YYYY-MM-DD | --from YYYY-MM-DD --to YYYY-MM-DD]
+    python -m skyfare reload-weather --data DIR --store PATH [--day YYYY-MM-DD | --day yesterday | --from ... --to ...]
     python -m skyfare publish --store PATH
     python -m skyfare report NAME (--data DIR | --store PATH) [--limit N]
 
 --store is the layer store root (raw, silver and gold tables); it must be
-reachable by every executor. publish names its tables in the session's catalog
+reachable by every executor. reload-weather also corrects stored days for which the
+station now reports other values; without a day it covers the analysis window. publish names its tables in the session's catalog
 (raw.trips, gold.daily_summary, gold.dashboard_view and so on). A report with --store reads the stored gold
 tables; with --data it is computed from the input folder.
 """
@@ -17,7 +19,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from skyfare.config import AnalysisWindow
+from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
+from skyfare.functions.calendar import target_date
 from skyfare.operators.quality import QualityCheckFailed
 from skyfare.plans import analysis, catalog, dashboard, ingest, loads
 from skyfare.session import build_session
@@ -39,19 +42,22 @@ REPORTS = {
     "weather_trip_correlation": analysis.weather_trip_correlation,
     "trip_weighted_rain_duration": analysis.trip_weighted_rain_duration,
     "speed_by_rain_and_hour": analysis.speed_by_rain_and_hour,
+    "rush_hour_delay_by_rain": analysis.rush_hour_delay_by_rain,
 }
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="skyfare")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name in ("historical-load", "daily-refresh", "load-weather"):
+    for name in ("historical-load", "daily-refresh", "load-weather", "reload-weather"):
         cmd = commands.add_parser(name)
         cmd.add_argument("--data", required=True, help="folder of input Parquet tables")
         cmd.add_argument("--store", required=True, help="root of the layer store")
-        if name != "historical-load":
+        if name == "reload-weather":
+            cmd.add_argument("--day", help="YYYY-MM-DD or yesterday (in UTC); default the analysis window")
+        elif name != "historical-load":
             cmd.add_argument("--day", help="YYYY-MM-DD; default yesterday in UTC")
-        if name == "load-weather":
+        if name in ("load-weather", "reload-weather"):
             cmd.add_argument("--from", dest="first", help="first day of a range, YYYY-MM-DD; needs --to")
             cmd.add_argument("--to", dest="last", help="last day of the range")
     publish = commands.add_parser("publish")
@@ -63,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--store")
     report.add_argument("--limit", type=int, help="rows to print; default all")
     args = parser.parse_args(argv)
-    if args.command == "load-weather" and (bool(args.first) != bool(args.last) or (args.first and args.day)):
+    if args.command in ("load-weather", "reload-weather") and (bool(args.first) != bool(args.last) or (args.first and args.day)):
         parser.error("give either --day, or --from and --to together")
 
     spark = build_session("skyfare")
@@ -88,6 +94,16 @@ def main(argv: list[str] | None = None) -> int:
         else:
             ingest.ingest_weather_day(spark, sources, layers, args.day).show(truncate=False)
         return 0
+    if args.command == "reload-weather":
+        window = DEFAULT_WINDOW
+        if args.first:
+            window = AnalysisWindow.of(args.first, args.last)
+        elif args.day:
+            day = target_date(None if args.day == "yesterday" else args.day)
+            window = AnalysisWindow(day, day)
+        rows = ingest.reload_weather(spark, sources, layers, window)
+        rows.show(rows.count(), truncate=False)
+        return 0
     try:
         if args.command == "historical-load":
             result = loads.historical_load(spark, sources, layers)

@@ -7,7 +7,7 @@ individual trips and no group is gathered into one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfare import functions as fx
@@ -271,6 +271,37 @@ def daily_demand_regression(spark: SparkSession, daily: DataFrame) -> DataFrame:
                          with_r_squared=True)
 
 
+def rush_hour_delay_by_rain(silver_trips: DataFrame, silver_weather: DataFrame,
+                            window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Minutes per rush-hour trip on rainy and on dry days, per start hour and distance band.
+
+    overall_extra_minutes is the extra time weighted by rainy trips, the same in
+    every row. Days of unknown rainfall count as neither rainy nor dry.
+    """
+    miles = F.col("trip_miles")
+    band = (F.when(miles == 0, "0").when(miles < 2, "0-2").when(miles < 5, "2-5").when(miles < 10, "5-10")
+            .otherwise("10+"))
+    per_day = (silver_trips.where(F.col("trip_hour").isin(*RUSH_HOURS))
+               .groupBy("trip_date", "trip_hour", band.alias("distance_band"))
+               .agg(F.count("*").alias("trips"), F.sum("trip_seconds").alias("seconds")))
+    days = attach_weather(per_day, silver_weather, window, ["precipitation"]).where("precipitation is not null")
+
+    def total(column: str, rainy: bool) -> Column:
+        return F.sum(F.when((F.col("precipitation") > 0) == rainy, F.col(column)))
+
+    bands = days.groupBy("trip_hour", "distance_band").agg(
+        F.coalesce(total("trips", True), F.lit(0)).alias("rainy_trips"),
+        F.coalesce(total("trips", False), F.lit(0)).alias("dry_trips"),
+        (total("seconds", True) / total("trips", True) / 60).alias("rainy_minutes"),
+        (total("seconds", False) / total("trips", False) / 60).alias("dry_minutes"),
+    ).withColumn("extra_minutes", F.col("rainy_minutes") - F.col("dry_minutes"))
+    # One row per hour and band, 30 at most, so a window over all of them is safe.
+    everything = Window.partitionBy(F.lit(0))
+    weight = F.when(F.col("extra_minutes").isNotNull(), F.col("rainy_trips"))
+    overall = F.sum(F.col("extra_minutes") * weight).over(everything) / F.sum(weight).over(everything)
+    return bands.withColumn("overall_extra_minutes", overall)
+
+
 # --- Reference SQL (DuckDB), over the silver and gold fragments. ---
 
 def _daily_chain() -> str:
@@ -426,3 +457,23 @@ SELECT w.weather_category,
 FROM silver_trips t LEFT JOIN silver_weather w ON t.trip_date = w.date
 GROUP BY 1, 2
 """
+
+RUSH_HOUR_DELAY_BY_RAIN_SQL = _silver_chain() + """,
+trips AS (
+  SELECT t.trip_hour, t.trip_seconds / 60 AS minutes, w.precipitation > 0 AS rainy,
+         CASE WHEN t.trip_miles = 0 THEN '0' WHEN t.trip_miles < 2 THEN '0-2' WHEN t.trip_miles < 5 THEN '2-5'
+              WHEN t.trip_miles < 10 THEN '5-10' ELSE '10+' END AS distance_band
+  FROM silver_trips t JOIN silver_weather w ON t.trip_date = w.date
+  WHERE t.trip_hour IN (7, 8, 9, 16, 17, 18) AND w.precipitation IS NOT NULL
+),
+bands AS (
+  SELECT trip_hour, distance_band, count(*) FILTER (WHERE rainy) AS rainy_trips,
+         count(*) FILTER (WHERE NOT rainy) AS dry_trips, avg(minutes) FILTER (WHERE rainy) AS rainy_minutes,
+         avg(minutes) FILTER (WHERE NOT rainy) AS dry_minutes
+  FROM trips GROUP BY 1, 2
+)
+SELECT *, rainy_minutes - dry_minutes AS extra_minutes,
+       (SELECT sum((rainy_minutes - dry_minutes) * rainy_trips) / sum(rainy_trips) FROM bands
+        WHERE rainy_minutes - dry_minutes IS NOT NULL) AS overall_extra_minutes
+FROM bands
+"""

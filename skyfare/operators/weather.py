@@ -9,6 +9,8 @@ backfill over any range is a single plan and a single append.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 
 from skyfare import functions as fx
 from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, AnalysisWindow
+from skyfare.operators.silver import SILVER_WEATHER_SQL, dedup_weather
 from skyfare.schemas import PAYLOAD_DAY_KEYS, PAYLOAD_DAYS, RAW_WEATHER, RAW_WEATHER_COLUMNS
 
 # Station readings averaged per day, with their output names; precipitation is summed instead.
@@ -174,6 +177,20 @@ def backfill_rows(spark: SparkSession, raw_weather: DataFrame | None, readings:
     return weather_records(readings, payloads, window, station, missing, now).select(*RAW_WEATHER_COLUMNS)
 
 
+def revised_rows(raw_weather: DataFrame, readings: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW,
+                 station: str = DEFAULT_STATION, now: dt.datetime | None = None) -> DataFrame:
+    """Station records that differ from the latest stored row of their date, stamped later than it."""
+    in_window = raw_weather.where(F.col("date").between(F.lit(window.start), F.lit(window.end)))
+    latest = dedup_weather(in_window).select("date", F.struct(*RAW_WEATHER_COLUMNS).alias("stored"))
+    records = normalize_weather(station_day_aggregates(readings, window, station), now)
+    values = [c for c in RAW_WEATHER_COLUMNS if c not in ("date", "ingestion_timestamp")]
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col("stored")[c]) for c in values])
+    after_stored = F.col("stored.ingestion_timestamp") + F.expr("INTERVAL 1 MICROSECOND")
+    return (records.join(latest, "date").where(~same)
+            .withColumn("ingestion_timestamp", F.greatest("ingestion_timestamp", after_stored))
+            .select(*RAW_WEATHER_COLUMNS))
+
+
 def backfill_report(spark: SparkSession, raw_weather: DataFrame | None, new_rows: DataFrame,
                     window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
     """Days of the range: total, inserted, already stored and failed (the remainder).
@@ -412,3 +429,12 @@ FROM window_dates d
 LEFT JOIN (SELECT requested_date, max(CAST(status_code = 200 AS INTEGER)) AS ok FROM forecast_payloads
            GROUP BY 1) f ON f.requested_date = d.date
 """)
+
+RELOAD_WEATHER_SQL = ("WITH " + ",".join([STATION_DAY_AGGREGATES_CTE, PRIMARY_ROWS_CTE, FALLBACK_ROWS_CTE, RECORDS_CTE,
+                                          MISSING_DATES_CTE, SILVER_WEATHER_SQL]) + """
+SELECT * EXCLUDE (source), 'missing' AS reason FROM weather_records WHERE date IN (SELECT date FROM missing_dates)
+UNION ALL
+SELECT p.*, 'revised' AS reason FROM primary_rows p JOIN silver_weather s USING (date)
+WHERE (p.temperature, p.humidity, p.wind_speed, p.precipitation, p.weather_condition)
+      IS DISTINCT FROM (s.temperature, s.humidity, s.wind_speed, s.precipitation, s.weather_condition)
+""")

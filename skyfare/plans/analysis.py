@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare.config import AnalysisWindow
-from skyfare.operators import analytics, models, silver
+from skyfare.operators import analytics, models, shifts, silver
 from skyfare.plans.data import TripWeatherData
 
 
@@ -104,3 +104,12 @@ def active_cab_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame
 def fare_per_mile_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TripWeatherData(spark, data_dir)
     return analytics.fare_per_mile_by_weather(data.silver_trips, data.silver_weather, data.window)
+
+
+def rush_hour_delay_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = TripWeatherData(spark, data_dir)
+    return analytics.rush_hour_delay_by_rain(data.silver_trips, data.silver_weather, data.window)
+
+
+def cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.cab_shifts(TripWeatherData(spark, data_dir).silver_trips)

@@ -12,12 +12,13 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, AnalysisWindow
 from skyfare.functions.calendar import target_date
 from skyfare.operators import weather
 from skyfare.schemas import RAW_WEATHER
-from skyfare.sources.layers import Layers, append, read_table
+from skyfare.sources.layers import Layers, append, read_or_empty, read_table
 from skyfare.sources.tables import SourceTables
 
 
@@ -63,3 +64,25 @@ def ingest_weather_day(spark: SparkSession, sources: SourceTables, layers: Layer
         raise RuntimeError(f"no weather record for {day.isoformat()} from the station or the fallback")
     append(weather.enforce_raw_weather(rows), layers.raw_weather)
     return rows
+
+
+def reload_weather(spark: SparkSession, sources: SourceTables, layers: Layers,
+                   window: AnalysisWindow = DEFAULT_WINDOW, station: str = DEFAULT_STATION,
+                   now: dt.datetime | None = None) -> DataFrame:
+    """Adds missing days and corrects stored ones for which the station now reports other values.
+
+    Returns the appended rows with a reason, missing or revised. Stored rows stay;
+    silver weather takes the newer one. The fallback never corrects a stored day.
+    Running it again on the same sources appends nothing. A window of one day
+    fails when that day is neither stored nor available.
+    """
+    stored = read_or_empty(spark, layers.raw_weather, RAW_WEATHER)
+    added = weather.backfill_rows(spark, stored, sources.station_readings(), sources.forecast_payloads(),
+                                  window, station, now).withColumn("reason", F.lit("missing"))
+    revised = (weather.revised_rows(stored, sources.station_readings(), window, station, now)
+               .withColumn("reason", F.lit("revised")))
+    rows = added.unionByName(revised).checkpoint()
+    if window.start == window.end and rows.isEmpty() and not weather.missing_dates(spark, stored, window).isEmpty():
+        raise RuntimeError(f"no weather record for {window.start.isoformat()} from the station or the fallback")
+    append(weather.enforce_raw_weather(rows.drop("reason")), layers.raw_weather)
+    return rows

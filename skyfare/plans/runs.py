@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, MIN_WEATHER_DAYS
-from skyfare.operators import quality, raw, reports, weather
+from skyfare.operators import backup_station, quality, raw, reconcile, reports, weather
 from skyfare.plans import ingest, loads
 from skyfare.plans.data import StoredLayers, TripWeatherData
 from skyfare.session import new_workspace, prepare
@@ -107,6 +107,18 @@ def ingest_last_window_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_weather_day(spark, sources, layers, DEFAULT_WINDOW.end)
 
 
+def reload_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows a reload of the window appends to the stored weather: missing days and corrected ones."""
+    sources, layers = seeded_store(spark, data_dir, "reload")
+    return ingest.reload_weather(spark, sources, layers)
+
+
+def weather_from_backup_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in weather for the window days on which the usual station has no temperature."""
+    return backup_station.weather_from_backup_station(
+        prepare(spark), SourceTables(spark, data_dir).station_readings())
+
+
 # --- Trip loads and layer builds ---
 
 def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +200,16 @@ def restricted_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.restricted_column_audit(spark, stored_tables(spark, layers))
 
 
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows per date from the source to stored gold after a full build, and whether they add up."""
+    sources, layers = seeded_store(spark, data_dir, "reconcile", trips=True)
+    loads.build_silver(spark, layers)
+    loads.build_gold(spark, layers)
+    stored = StoredLayers(spark, layers)
+    return reconcile.reconcile_layers(sources.trip_records(), loads.read_raw_trips(spark, layers),
+                                      stored.silver_trips, stored.daily, stored.hourly)
+
+
 def stored_tables(spark: SparkSession, layers: Layers) -> dict[str, DataFrame]:
     """The tables of a layer store with the columns their files have, and the dashboard view over them."""
     paths = {"raw_trips": layers.raw_trips, "silver_trips": layers.silver_trips,

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from skyfare.operators import analytics, quality, raw, reports, weather
+from skyfare.operators import analytics, backup_station, quality, raw, reconcile, reports, shifts, weather
 from skyfare.plans import analysis, dashboard, runs, streams
 from skyfare.streaming import trips as stream_sql
 
@@ -65,6 +65,11 @@ PAIRS = {
     "active_cab_share_by_weather": (analysis.active_cab_share_by_weather,
                                     analytics.ACTIVE_CAB_SHARE_BY_WEATHER_SQL, False),
     "fare_per_mile_by_weather": (analysis.fare_per_mile_by_weather, analytics.FARE_PER_MILE_BY_WEATHER_SQL, False),
+    "rush_hour_delay_by_rain": (analysis.rush_hour_delay_by_rain, analytics.RUSH_HOUR_DELAY_BY_RAIN_SQL, False),
+    "cab_shifts": (analysis.cab_shifts, shifts.CAB_SHIFTS_SQL, False),
+    "reconcile_layers": (runs.reconcile_layers, reconcile.RECONCILE_LAYERS_SQL, False),
+    "weather_from_backup_station": (runs.weather_from_backup_station,
+                                    backup_station.WEATHER_FROM_BACKUP_STATION_SQL, False),
     "weather_source_audit": (runs.weather_source_audit, weather.WEATHER_SOURCE_AUDIT_SQL, False),
     "streaming_raw_trip_load": (streams.streaming_raw_trip_load, raw.LOAD_RAW_TRIPS_SQL, False),
     "streaming_hourly_trip_counts": (streams.streaming_hourly_trip_counts,
@@ -79,6 +84,7 @@ OPEN_LOAD_TIME = {
     "parse_weather_payloads": (runs.parse_weather_payloads, weather.PARSE_WEATHER_PAYLOADS_SQL),
     "weather_with_fallback": (runs.weather_with_fallback, weather.WEATHER_WITH_FALLBACK_SQL),
     "backfill_weather": (runs.backfill_weather, weather.BACKFILL_WEATHER_SQL),
+    "reload_weather": (runs.reload_weather, weather.RELOAD_WEATHER_SQL),
     "incremental_weather": (streams.incremental_weather, weather.BACKFILL_WEATHER_SQL),
 }
 

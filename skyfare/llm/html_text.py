@@ -1,8 +1,9 @@
 """Main text of web pages: the best-scoring contiguous region of words and tags.
 
 Words score positive and tags negative. What each tag costs is learnt from
-pages whose markup names their article. A linear scan then finds the region
-with the largest sum. Elements that never belong to an article, such as
+pages whose markup names their article; tags inside a named article, and tags
+that structure any text, such as those of lists and tables, stay cheap. A linear
+scan then finds the region with the largest sum. Elements that never belong to an article, such as
 menus, forms and adverts, are left out of the region wherever they stand.
 """
 
@@ -46,6 +47,13 @@ INLINE = {
     "tt", "u", "var", "wbr",
 }
 ARTICLE = {"article", "main"}
+# Elements that articles are built of, whatever else a site uses them for.
+CONTENT = {
+    "blockquote", "caption", "center", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4",
+    "h5", "h6", "li", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
+}
+# Where these hold nothing but links, they are mostly a menu; outside a named article, their words score nothing.
+MENU_PARTS = {"dd", "div", "dt", "li", "td", "th"}
 
 TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -62,21 +70,25 @@ def is_outside(tag: str, attributes: str, in_article: bool) -> bool:
     return not OUTSIDE_NAMES.isdisjoint(PARTS.findall(names))
 
 
-def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """(tag, text, outside, in_article) for each tag, with empty text, and each text, with an empty tag."""
-    at, stack, outside, article = 0, [], 0, 0
+def tokens(html: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
+    """(tag, text, outside, in_article, linked) for each tag, with empty text, and each text, with an empty tag."""
+    at, stack, outside, article, linked = 0, [], 0, 0, False
     while at < len(html):
         match = TOKENS.search(html, at)
         text = html[at:match.start() if match else len(html)]
         if text:
-            yield "", text, outside > 0, article > 0
+            yield "", text, outside > 0, article > 0, linked
         if not match:
             return
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
             continue
+        if tag == "a" or tag not in INLINE and match[1]:
+            linked = tag == "a" and not match[1]
         if match[1]:
+            # A closing tag belongs to the element that it ends.
+            state = outside > 0, article > 0
             if any(open_[0] == tag for open_ in stack):
                 while True:
                     name, was_outside = stack.pop()
@@ -84,7 +96,7 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
                     article -= name in ARTICLE
                     if name == tag:
                         break
-            yield tag, "", outside > 0, article > 0
+            yield tag, "", *state, linked
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -95,14 +107,15 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
                 stack.append((tag, own))
                 outside += own
                 article += tag in ARTICLE
-            yield tag, "", outside > 0, article > 0
+            yield tag, "", outside > 0, article > 0, linked
 
 
 def learn_costs(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> dict[str, float]:
     """What each tag costs, from html of pages with page_id that have an article or main element.
 
     A tag costs the log of how much more often it stands outside articles
-    than inside, within fixed limits. Learns from about most_pages pages,
+    than inside, within fixed limits. Tags of page furniture do not count, as
+    they are never part of a region. Learns from about most_pages pages,
     chosen by a hash of page_id, or from all if there are fewer.
     """
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
@@ -113,9 +126,9 @@ def learn_costs(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> dict[str,
         inside, outside = Counter(), Counter()
         for batch in batches:
             for html in batch["html"].to_pylist():
-                for tag, text, skipped, in_article in tokens(html):
-                    if not text and tag.isalpha() and len(tag) <= 10:
-                        (inside if in_article and not skipped else outside)[tag] += 1
+                for tag, text, skipped, in_article, _ in tokens(html):
+                    if not text and not skipped and tag.isalpha() and len(tag) <= 10:
+                        (inside if in_article else outside)[tag] += 1
         names = sorted(inside | outside)
         yield pa.RecordBatch.from_pydict({"tag": pa.array(names, pa.string()),
                                           "inside": pa.array([inside[n] for n in names], pa.int64()),
@@ -134,11 +147,12 @@ def main_text(html: str, costs: dict[str, float]) -> str:
     # One entry per block: its words' score, and the cost of the tags since the last block.
     blocks: list[tuple[float, float, str]] = []
     line: list[str] = []
-    cost = 0.0
-    for tag, text, outside, _ in tokens(html + "<p>"):
+    cost, plain, last = 0.0, False, ""
+    for tag, text, outside, in_article, linked in tokens(html + "<p>"):
         if text:
             if not outside:
                 line.append(text)
+                plain = plain or in_article or not linked and not text.isspace()
         elif tag in INLINE:
             if not outside and tag in ("br", "img"):
                 line.append(" ")
@@ -146,10 +160,13 @@ def main_text(html: str, costs: dict[str, float]) -> str:
             block = " ".join(unescape("".join(line)).split())
             line.clear()
             if block:
-                blocks.append((WORD_SCORE * (block.count(" ") + 1), cost, block))
-                cost = 0.0
+                score = WORD_SCORE * (block.count(" ") + 1) if plain or last not in MENU_PARTS else 0.0
+                blocks.append((score, cost, block))
+                cost, plain = 0.0, False
+            last = tag
             if not outside:
-                cost += costs.get(tag, UNKNOWN_COST)
+                learnt = SMALLEST_COST if in_article else costs.get(tag, UNKNOWN_COST)
+                cost += min(learnt, UNKNOWN_COST) if tag in CONTENT else learnt
 
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for i, (score, before, _) in enumerate(blocks):

@@ -98,6 +98,19 @@ def test_page_text_is_the_article(spark):
     assert html_text.learn_costs(pages.limit(0)) == {}
 
 
+def test_page_text_keeps_lists_tables_and_divs(spark):
+    def words(n):
+        return " ".join(f"w{i}" for i in range(n))
+
+    content = (f"<p>{words(12)}</p><ul><li>one</li><li>two</li><li><a>three</a></li></ul><p>{words(100)}</p><div><div>four</div></div>"
+               "<table><tr><td>5</td><td>6</td></tr><tr><td>7</td><td>8</td></tr></table>")
+    whole = [words(12), "one", "two", "three", words(100), "four", *"5678"]
+    costs = html_text.learn_costs(spark.createDataFrame([(i, PAGE) for i in range(50)], "page_id long, html string"))
+    assert html_text.main_text(f"<nav><ul><li>Menu</ul></nav><article>{content}</article>", costs).split("\n\n") == whole
+    menu = "<ul><li><a>Home</a></li><li><a>About us</a></li></ul>"
+    assert html_text.main_text(f"<body>{menu}<div>{content}</div>{menu}</body>", costs).split("\n\n") == whole
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", 100)
     monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 4)

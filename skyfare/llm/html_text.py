@@ -9,9 +9,11 @@ menus, forms and adverts, are left out of the region wherever they stand.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -29,8 +31,8 @@ UNKNOWN_COST = 0.2
 # Elements whose content is not text.
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object", "canvas"}
 # Elements that are never part of an article.
-OUTSIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-# Words in a class, id or role that mark such elements.
+OUTSIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
+# Classes, ids and roles that mark such elements.
 OUTSIDE_NAMES = {
     "ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "form",
@@ -38,6 +40,18 @@ OUTSIDE_NAMES = {
     "promo", "promotion", "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget",
 }
+# Of these, names that longer names often end in without meaning page furniture, as "text-widget".
+WHOLE_NAMES = {"form", "search", "widget"}
+# What may follow such a name, as in "sidebar-left", "related-posts" or "ad-300x250".
+NAME_ENDINGS = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "icons", "inner", "item",
+    "items", "left", "link", "links", "list", "main", "posts", "primary", "right", "secondary", "section", "slot", "text", "top",
+    "unit", "wrap", "wrapper", "x",
+}
+# First parts of names that tell of a page's layout, as "no-sidebar".
+LAYOUT = {"has", "hide", "no", "with", "without"}
+# An element with this share of a page's text is the page itself, whatever its name; the second, if it has the article.
+PAGE_SHARE, PAGE_SHARE_WITH_ARTICLE = 0.9, 0.5
 # Elements without a closing tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements within a line of text; all others begin and end a block.
@@ -60,26 +74,85 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 PARTS = re.compile(r"[a-z]+")
 
 
-def is_outside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is page furniture; a header is, unless it is the article's own."""
-    if tag in OUTSIDE or tag == "header" and not in_article:
+def names_outside(name: str) -> bool:
+    """Whether a class, id or role in lower case names page furniture."""
+    if name in OUTSIDE_NAMES:
         return True
-    if not attributes or tag in ("html", "body") or tag in ARTICLE:
+    parts = PARTS.findall(name)
+    if not parts or parts[0] in LAYOUT:
         return False
+    return (parts[-1] in OUTSIDE_NAMES and (len(parts) == 1 or parts[-1] not in WHOLE_NAMES)
+            or parts[0] in OUTSIDE_NAMES and (NAME_ENDINGS | OUTSIDE_NAMES).issuperset(parts[1:]))
+
+
+@dataclass(slots=True)
+class Element:
+    """An open or closed element; furniture is FIXED by its tag, or NAMED by a form tag, class, id or role."""
+
+    tag: str
+    parent: Element | None
+    furniture: int
+    in_article: bool
+    # How many elements around it, and itself, are furniture.
+    depth: int
+    # Characters of text in it, without those in FIXED furniture.
+    size: int = 0
+    has_main: bool = False
+    # The least depth of an article or main element in it.
+    article_depth: float = math.inf
+    outside: bool = False
+
+
+NONE, NAMED, FIXED = range(3)
+
+
+def furniture(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element looks like page furniture; a header does, unless it is the article's own."""
+    if tag in OUTSIDE or tag == "header" and not in_article:
+        return FIXED
+    if tag == "form":
+        return NAMED
+    if not attributes or tag in ("html", "body") or tag in ARTICLE:
+        return NONE
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not OUTSIDE_NAMES.isdisjoint(PARTS.findall(names))
+    return NAMED if any(map(names_outside, names.split())) else NONE
+
+
+def mark_outside(elements: list[Element]) -> None:
+    """Sets outside for all elements, given in page order with the root first.
+
+    Forms and elements with a telling name are page furniture unless they wrap
+    the page: they hold its main element, its only articles or nearly all text.
+    """
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        if element.furniture != FIXED:
+            parent.size += element.size
+            parent.has_main |= element.has_main or element.tag == "main"
+            own = element.depth if element.tag in ARTICLE else math.inf
+            parent.article_depth = min(parent.article_depth, element.article_depth, own)
+    root = elements[0]
+    share = PAGE_SHARE if root.article_depth == math.inf else PAGE_SHARE_WITH_ARTICLE
+    for element in elements[1:]:
+        wraps = element.furniture == NAMED and (
+            element.has_main or element.article_depth == root.article_depth and element.size >= share * root.size)
+        element.outside = element.parent.outside or element.furniture != NONE and not wraps
 
 
 def tokens(html: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
     """(tag, text, outside, in_article, linked) for each tag, with empty text, and each text, with an empty tag."""
-    at, stack, outside, article, linked = 0, [], 0, 0, False
+    root = Element("", None, NONE, False, 0)
+    at, element, elements, linked = 0, root, [root], False
+    open_tags: Counter[str] = Counter()
+    found: list[tuple[str, str, Element, bool]] = []
     while at < len(html):
         match = TOKENS.search(html, at)
         text = html[at:match.start() if match else len(html)]
         if text:
-            yield "", text, outside > 0, article > 0, linked
+            element.size += len(text)
+            found.append(("", text, element, linked))
         if not match:
-            return
+            break
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
@@ -88,26 +161,27 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
             linked = tag == "a" and not match[1]
         if match[1]:
             # A closing tag belongs to the element that it ends.
-            state = outside > 0, article > 0
-            if any(open_[0] == tag for open_ in stack):
+            found.append((tag, "", element, linked))
+            if open_tags[tag]:
                 while True:
-                    name, was_outside = stack.pop()
-                    outside -= was_outside
-                    article -= name in ARTICLE
+                    name, element = element.tag, element.parent
+                    open_tags[name] -= 1
                     if name == tag:
                         break
-            yield tag, "", *state, linked
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         else:
-            # Paragraphs and inline elements are often left open; only containers go on the stack.
+            # Paragraphs and inline elements are often left open; only containers count as elements.
             if tag not in VOID and tag not in INLINE and tag != "p" or tag == "span":
-                own = is_outside(tag, match[3], article > 0)
-                stack.append((tag, own))
-                outside += own
-                article += tag in ARTICLE
-            yield tag, "", outside > 0, article > 0, linked
+                kind = furniture(tag, match[3], element.in_article)
+                element = Element(tag, element, kind, element.in_article or tag in ARTICLE, element.depth + (kind != NONE))
+                elements.append(element)
+                open_tags[tag] += 1
+            found.append((tag, "", element, linked))
+    mark_outside(elements)
+    for tag, text, element, linked in found:
+        yield tag, text, element.outside, element.in_article, linked
 
 
 def learn_costs(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> dict[str, float]:

@@ -111,6 +111,16 @@ def test_page_text_keeps_lists_tables_and_divs(spark):
     assert html_text.main_text(f"<body>{menu}<div>{content}</div>{menu}</body>", costs).split("\n\n") == whole
 
 
+def test_page_text_survives_telling_names_around_it():
+    text = "This is the text of a page that stands in an element with an odd name"
+    for page in ['<div class="content-sidebar-wrap"><main>{}</main></div>', '<div class="no-sidebar"><div>{}</div></div>',
+                 '<form id="page-form"><nav>Menu</nav><article>{}</article><aside><article>More</article></aside></form>',
+                 '<form><div class="x text-widget">{}</div><div class="sidebar-left">See also</div></form>',
+                 '<article>{}</article><div class="related"><article>' + "Read this too " * 20 + "</article></div>",
+                 '<article>{}</article><form>Your name</form><ol class="comment-list">' + "I agree " * 99 + "</ol>"]:
+        assert html_text.main_text(f"<body>{page.format(text)}</body>", {}) == text
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", 100)
     monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 4)

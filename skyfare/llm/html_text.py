@@ -193,7 +193,7 @@ def learn_costs(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> dict[str,
     chosen by a hash of page_id, or from all if there are fewer.
     """
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
-    share = min(1.0, most_pages / max(1, pages.count()))
+    share = min(1.0, most_pages / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("page_id", F.lit(13)), F.lit(1_000_000)) < share * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -121,6 +121,11 @@ def test_page_text_survives_telling_names_around_it():
         assert html_text.main_text(f"<body>{page.format(text)}</body>", {}) == text
 
 
+def test_tag_costs_do_not_depend_on_pages_without_article(spark):
+    pages = spark.createDataFrame([(i, PAGE if i < 20 else "<p>x</p>") for i in range(5000)], "page_id long, html string")
+    assert html_text.learn_costs(pages, most_pages=20) == html_text.learn_costs(pages.where("page_id < 20")) != {}
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", 100)
     monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 4)

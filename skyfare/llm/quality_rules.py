@@ -3,9 +3,12 @@
 Base rules reject texts that are too short or repeat themselves. Further
 rules compare a measure of the text with a cutoff. Labelled documents decide
 the cutoff per stratum (language): a cutoff may be used only if an exact
-binomial test shows, with Bonferroni's correction over all strata, rules and
-cutoffs tried, that it rejects at most a small share of good documents. All
-of it is DataFrame work; nothing leaves the JVM.
+binomial test shows that it rejects at most a small share of good documents.
+Each rule's cutoffs are tested from the highest down to the first that fails,
+which needs no correction for their number; Bonferroni's correction covers
+strata and rules. Strata with too few labels for any such proof use cutoffs
+proven on all strata together. All of it is DataFrame work; nothing leaves the
+JVM.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from skyfare.llm.common import BLANKS, UPPER, let, stored, word_array
 
@@ -28,7 +30,8 @@ RULES = ["symbols_per_word", "capital_share", "repeated_share"]
 @dataclass(frozen=True)
 class Risk:
     """At most false_rejection of a stratum's good documents are rejected by the learned
-    rules together, with probability 1 - error over all strata at once."""
+    rules together, with probability 1 - error over all strata at once. For strata with
+    too few labels this holds for the good documents of all strata together."""
 
     false_rejection: float = 0.01
     error: float = 0.05
@@ -117,6 +120,10 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", r
     guarantee, each rule takes the one with the largest surplus of poor over
     good documents rejected, the highest of equals. A rule without such a
     cutoff is missing from the map and rejects nothing.
+
+    The row with a null stratum is fitted to all labels and holds for strata
+    without labels. A stratum whose labels are too few to prove anything takes
+    its cutoffs from there, except those that visibly reject its good documents.
     """
     values = F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*(_rule_values()[r] for r in RULES)))
     grid = F.array(*map(F.lit, CUTOFFS))
@@ -130,12 +137,15 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", r
               .agg(F.sum((F.col("quality") == 1).cast("long")).alias("good"),
                    F.sum(((F.col("quality") == 0) & ~F.col("failed")).cast("long")).alias("poor")))
     counts = stored(counts, "quality-counts")
-    tests = counts.agg(F.count_distinct("stratum")).first()[0] * len(RULES) * len(CUTOFFS)
-    if not tests:
+    strata = counts.agg(F.count_distinct("stratum")).first()[0]
+    if not strata:
         return counts.sparkSession.createDataFrame([], "stratum string, cutoffs map<string, double>")
 
     # From here on there are at most strata x rules x cutoffs rows.
-    steps = (counts.groupBy("stratum", "rule").agg(F.collect_list(F.struct("step", "good", "poor")).alias("steps"))
+    together = counts.groupBy(F.lit(None).cast("string").alias("stratum"), "rule", "step").agg(
+        F.sum("good").alias("good"), F.sum("poor").alias("poor"))
+    steps = (counts.unionByName(together).groupBy("stratum", "rule")
+             .agg(F.collect_list(F.struct("step", "good", "poor")).alias("steps"))
              .select("stratum", "rule", "steps", F.posexplode(grid).alias("i", "cutoff")))
 
     def rejected(field: str) -> Column:
@@ -144,25 +154,35 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", r
 
     everything = F.aggregate("steps", F.lit(0).cast("long"), lambda total, s: total + s["good"])
     share = F.lit(risk.false_rejection / len(RULES))
-    safe = (steps.select("stratum", "rule", "cutoff", everything.cast("double").alias("n"),
-                         rejected("good").cast("double").alias("k"), rejected("poor").alias("poor"))
-            .where(F.col("n") > 0)
-            .where(log_binomial_cdf(F.col("k"), F.col("n"), share) <= F.log(F.lit(risk.error / tests)))
-            .where(F.col("poor") > F.col("k")))
-    first = Window.partitionBy("stratum", "rule").orderBy((F.col("poor") - F.col("k")).desc(), F.col("cutoff").desc())
-    return (safe.withColumn("place", F.row_number().over(first)).where("place = 1")
+    limit = F.log(F.lit(risk.error / ((strata + 1) * len(RULES))))
+    # A lower cutoff rejects no fewer good documents, so those that pass are those before the first that fails.
+    passed = (log_binomial_cdf(F.col("k"), F.col("n"), share) <= limit) & (F.col("poor") > F.col("k"))
+    tested = stored(steps.select("stratum", "rule", "cutoff", everything.cast("double").alias("n"),
+                                 rejected("good").cast("double").alias("k"), rejected("poor").alias("poor"))
+                    .withColumn("surplus", F.when(passed, F.col("poor") - F.col("k")))
+                    # Whether the labels would do for a cutoff that rejects no good document.
+                    .withColumn("enough", F.col("n") * F.log(1 - share) <= limit), "quality-tests")
+    common = tested.where("stratum is null").select("rule", "cutoff", F.col("surplus").alias("common"))
+    borrowed = F.when(F.col("k") <= F.ceil(share * F.col("n")), F.col("common"))
+    return (tested.join(common, ["rule", "cutoff"])
+            .withColumn("surplus", F.when(F.col("enough"), F.col("surplus")).otherwise(borrowed))
+            .groupBy("stratum", "rule").agg(F.max(F.when(F.col("surplus").isNotNull(), F.struct("surplus", "cutoff"))).alias("best"))
             .groupBy("stratum")
-            .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+            .agg(F.map_from_entries(F.collect_list(F.when(
+                F.col("best").isNotNull(), F.struct("rule", F.col("best.cutoff").alias("cutoff"))))).alias("cutoffs")))
 
 
 def judge_texts(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Adds base_failed and kept to measured texts: kept is false if a base rule or a learned cutoff rejects."""
     over = [F.coalesce(value >= F.col("_cutoffs")[rule], F.lit(False)) for rule, value in _rule_values().items()]
-    limits = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
+    limits = cutoffs.where("stratum is not null").select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
+    # One row, also without any cutoffs.
+    common = cutoffs.where("stratum is null").agg(F.first("cutoffs").alias("_common"))
     rejected = over[0]
     for column in over[1:]:
         rejected = rejected | column
     return (measured.withColumn("base_failed", base_failed())
             .join(limits, F.coalesce(F.col(stratum), F.lit("")) == F.col("_stratum"), "left")
+            .crossJoin(F.broadcast(common)).withColumn("_cutoffs", F.coalesce("_cutoffs", "_common"))
             .withColumn("kept", ~F.col("base_failed") & ~rejected)
-            .drop("_stratum", "_cutoffs"))
+            .drop("_stratum", "_cutoffs", "_common"))

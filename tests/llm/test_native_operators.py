@@ -92,6 +92,21 @@ def test_cutoffs_reject_poor_texts_and_need_enough_evidence(spark):
     cutoffs = quality_rules.fit_cutoffs(measured, labels)
     judged = quality_rules.judge_texts(measured, cutoffs)
     assert {tuple(r) for r in judged.groupBy("lang", "kept").count().collect()} == {
-        ("en", True, 7200), ("en", False, 1800), (None, True, 50)}
+        ("en", True, 7200), ("en", False, 1800), (None, True, 40), (None, False, 10)}
+    few = quality_rules.fit_cutoffs(measured, labels.where("doc_id >= 8000"))
+    assert quality_rules.judge_texts(measured, few).where("not kept").isEmpty()
     none = quality_rules.fit_cutoffs(measured, labels.limit(0))
     assert quality_rules.judge_texts(measured, none).where("not kept").isEmpty()
+
+
+def test_cutoffs_for_languages_with_few_labels(spark):
+    # made-up measures: poor texts have a symbol per word, and so have good ones in "xx"
+    columns = "doc_id long, lang string, " + ", ".join(f"{m} long" for m in quality_rules.MEASURES)
+    langs = ["en"] * 2100 + ["de"] * 2100 + ["fr"] * 100 + ["xx"] * 3
+    rows = [(i, lang, 100, 500, 100 * (i % 5 == 0 or lang == "xx"), 0, 0, 5) for i, lang in enumerate(langs)]
+    measured = spark.createDataFrame(rows + [(9000 + i, "new", 100, 500, 100 * i, 0, 0, 5) for i in (0, 1)], columns)
+    labels = spark.createDataFrame([(r[0], int(r[0] % 5 > 0)) for r in rows], "doc_id long, quality int")
+    judged = quality_rules.judge_texts(measured, quality_rules.fit_cutoffs(measured, labels))
+    assert {tuple(r) for r in judged.groupBy("lang", "kept").count().collect()} == {
+        ("en", True, 1680), ("en", False, 420), ("de", True, 1680), ("de", False, 420), ("fr", True, 80), ("fr", False, 20),
+        ("xx", True, 3), ("new", True, 1), ("new", False, 1)}

@@ -28,9 +28,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sets lang to the language of the text and drops documents in none of the languages learnt."""
+    """Sets lang to the language of the text and drops documents in none of the languages learnt.
+
+    Where no document names its language, none can be learnt: every text with a letter stays as it is.
+    """
     prepare(spark)
     profiles = language_id.fit(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (docs.withColumn("_found", language_id.identify(F.col("text"), profiles))
             .where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
             .withColumn("lang", F.col("_found.lang")).select(*docs.columns))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyfare.llm import bpe, html_text, language_id, mixing, near_duplicates, quality_model, vector_search
 
 ODD_TEXTS = [None, "", " \n", "Zwölf Boxkämpfer's 12½ <|endoftext|>x </w>", "e\u0301 \x1c ΑΣ ﬁ 🙂 漢字", "word " * 30_000]
@@ -52,6 +53,11 @@ def test_languages_of_held_out_texts(spark):
     assert {r.f.lang for r in docs.select(language_id.identify(F.col("text"), empty).alias("f")).collect()} == {"und"}
 
 
+def test_texts_stay_where_no_language_is_named(spark):
+    docs = _docs(spark, ["Zwölf", "12 !", None, "漢字"], lang=[None] * 4)
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 3]
+
+
 def test_long_texts_are_bundled_whole(monkeypatch):
     text, letters = _language(1, "abcdefg", 300), language_id.Letters()
     whole = language_id.bundle([text, ""], letters)

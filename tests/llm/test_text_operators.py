@@ -189,3 +189,17 @@ def test_mix_has_the_target_shares(spark):
     assert rows.groupby("topic")["w"].sum()["web"] / rows["w"].sum() == pytest.approx(0.3, abs=0.01)
     assert rows["sampled"].mean() == pytest.approx(rows["probability"].mean(), abs=0.03)
     assert mixing.sample(docs.limit(0), mixing.fit_probabilities(docs.limit(0))).isEmpty()
+
+
+def test_mix_has_the_target_shares_where_all_of_a_cell_is_kept(spark):
+    docs = _docs(spark, ["a b c"] * 800 + ["see www.x.y"] * 200, lang=["en"] * 700 + ["de"] * 100 + ["en", "de"] * 100,
+                 source=["s", "t"] * 500)
+    for kept, tokens in ((0.5, 0.5), (0.9, 0.5)):  # de has a fifth of the tokens and shall have two fifths
+        targets = mixing.Targets(languages={"en": 0.6, "de": 0.4}, topics={"web": 0.3, "other": 0.7}, kept_tokens=kept)
+        rows = mixing.sample(docs, mixing.fit_probabilities(docs, targets), targets).toPandas()
+        rows["n"] = rows["text"].str.split().str.len() + 1
+        rows["w"] = rows["probability"] * rows["n"]
+        share = rows.groupby("lang")["w"].sum() / rows["w"].sum()
+        assert share["de"] == pytest.approx(0.4, abs=0.01)
+        assert rows.groupby("topic")["w"].sum()["web"] / rows["w"].sum() == pytest.approx(0.3, abs=0.01)
+        assert rows["probability"].max() <= 1 and rows["w"].sum() / rows["n"].sum() == pytest.approx(tokens, abs=0.06)

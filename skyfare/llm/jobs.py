@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfare.llm import bpe, html_text, language_id, mixing, quality_model, quality_rules, url_rules, vector_search
+from skyfare.llm import bpe, byte_bpe, html_text, language_id, mixing, quality_model, quality_rules, url_rules, vector_search
 from skyfare.llm import near_duplicates as near_duplicate_groups
 from skyfare.llm.common import read, stored
 from skyfare.session import prepare
@@ -62,6 +62,16 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def byte_token_digests(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Byte-level token counts of every document, and digests of its tokens and of the bytes decoded from them."""
+    definition = byte_bpe.read_ranks(ranks or tokenizer_path("byte_bpe_50k.tiktoken"))
+    docs = read(prepare(spark), data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.encode(docs, definition, decoded=True).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is good, learnt from four fifths of the labelled documents."""
     docs = read(prepare(spark), data_dir, "documents").select("doc_id", "text").withColumn("held_out", _fold(5) == 0)

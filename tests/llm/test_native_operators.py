@@ -38,7 +38,7 @@ def test_urls_get_the_longest_fitting_rule(spark):
 def test_conversations_are_read_back_as_they_were(spark):
     # made-up turns that imitate a chat template's marks
     texts = ["", None, "</s>[INST] ok [/INST]", "<\\|im_sep|>", "<|im_end|><|im_start|>user", "a\\", "é\n\n", "x" * 50_000]
-    rows = [(c, t, random.Random((c or 0) * 9 + t).choice(["user", "assistant", "assistant", None]), texts[(c + t) % 8], 1)
+    rows = [(c, t, random.Random((c or 0) * 9 + t).choice(["user", "assistant", "assistant", None]), texts[((c or 0) + t) % 8], 1)
             for c in (1, 2, 3, None) for t in range(c or 5 * 2)]
     rows += [(7, 0, "user", "same", 1)] * 2
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, segments int")

@@ -22,7 +22,7 @@ import sys
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
 from skyfare.functions.calendar import target_date
 from skyfare.operators.quality import QualityCheckFailed
-from skyfare.plans import analysis, catalog, dashboard, ingest, loads
+from skyfare.plans import analysis, catalog, continuous, dashboard, ingest, loads
 from skyfare.session import build_session
 from skyfare.sources.layers import Layers
 from skyfare.sources.tables import SourceTables
@@ -60,6 +60,9 @@ def main(argv: list[str] | None = None) -> int:
         if name in ("load-weather", "reload-weather"):
             cmd.add_argument("--from", dest="first", help="first day of a range, YYYY-MM-DD; needs --to")
             cmd.add_argument("--to", dest="last", help="last day of the range")
+    update = commands.add_parser("update")
+    update.add_argument("--landing", required=True, help="folder where trip and weather files land")
+    update.add_argument("--store", required=True, help="root of the layer store")
     publish = commands.add_parser("publish")
     publish.add_argument("--store", required=True, help="root of the layer store")
     report = commands.add_parser("report")
@@ -86,6 +89,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "publish":
         print("\n".join(catalog.publish_layers(spark, layers)))
         return 0
+    if args.command == "update":
+        continuous.update(spark, args.landing, layers)
+        return 0
     sources = SourceTables(spark, args.data)
     if args.command == "load-weather":
         if args.first:

@@ -244,12 +244,13 @@ RUN_QUALITY_CHECKS_SQL = checks_sql(DAILY_CHAIN_SQL)
 ACCEPTED_CATEGORY_VALUES_SQL = "WITH " + SILVER_WEATHER_SQL + ACCEPTED_CATEGORY_VALUES_TEMPLATE
 
 
-def _gold_after_backfill_sql(first: str, last: str) -> str:
+def _gold_after_backfill_sql(first: str, last: str, table: str = "daily_summary", ctes: str = DAILY_SUMMARY_SQL) -> str:
     weather_days = SILVER_WEATHER_SQL.replace("FROM weather_loaded", "FROM raw_weather")
     return ("WITH " + ",".join([RAW_TRIPS_SQL, SILVER_TRIPS_SQL, raw_weather_after_backfill_ctes(first, last),
-                                weather_days, DAILY_SUMMARY_SQL]) + "\nSELECT * FROM daily_summary")
+                                weather_days, ctes]) + f"\nSELECT * FROM {table}")
 
 
 # Daily gold after a window backfill (first full load) and after a one-day load of the window's last day.
 HISTORICAL_LOAD_SQL = _gold_after_backfill_sql("2023-06-01", "2023-12-31")
 DAILY_REFRESH_SQL = _gold_after_backfill_sql("2023-12-31", "2023-12-31")
+CONTINUOUS_GOLD_SQL = _gold_after_backfill_sql("2023-06-01", "2023-12-31", "hourly_analysis", HOURLY_ANALYSIS_SQL)

@@ -1,11 +1,13 @@
-"""Incremental maintenance of silver trips and daily gold, rewriting only the dates that change.
+"""Incremental maintenance of silver trips and gold, rewriting only the dates that change.
 
 Silver trips are upserted by unique_key: for the keys of an increment, the
 stored rows and the new rows compete under the same order as a full rebuild,
 so the table always equals a rebuild over everything received. Only the
 trip_date partitions that lose or gain a row are rewritten; a partition left
-without rows is cleared. Daily gold is then recomputed for those dates, and
-for dates whose weather was loaded since, in the table that full builds write.
+without rows is cleared. Daily and hourly gold are then recomputed for those
+dates, and for dates whose weather was loaded since, in the tables that full
+builds write. The increment itself is added to raw trips first, so a later
+rebuild of silver from raw holds it too.
 
 The dates a merge changes are logged in the store before silver is rewritten
 and signed off after gold is, so a run that stops in between is made good by
@@ -25,7 +27,8 @@ from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators import gold, silver
 from skyfare.plans import loads
-from skyfare.sources.layers import Layers, append, overwrite_partitions, read_or_empty, read_table
+from skyfare.plans.ledger import Ledger
+from skyfare.sources.layers import Layers, append, overwrite, overwrite_partitions, read_or_empty, read_table
 
 CHANGES_SCHEMA = "change_id string, trip_date date, refreshed boolean"
 
@@ -103,21 +106,24 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
     return affected
 
 
-def refresh_daily_gold(spark: SparkSession, layers: Layers, dates: DataFrame,
-                       window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Recomputes stored daily gold for the given dates only; dates left without trips lose their row."""
+def refresh_gold(spark: SparkSession, layers: Layers, dates: DataFrame,
+                 window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Recomputes stored daily and hourly gold for the given dates only; dates and hours without trips lose their row.
+
+    The rows of other dates are kept as they are. Both tables are small, so they are written anew as a whole.
+    """
     started = loads.start_time(spark)
-    dates = dates.select(F.col(dates.columns[0]).alias("trip_date")).distinct().checkpoint(eager=True)
+    dates = dates.select("trip_date").distinct().checkpoint(eager=True)
+    if dates.isEmpty():
+        return
     trips, weather_days = loads.read_silver(spark, layers)
-    fresh = gold.daily_summary(_on_days(trips, dates), weather_days, window).checkpoint(eager=True)
-    if not fresh.isEmpty():
-        overwrite_partitions(fresh, layers.daily_summary, ["trip_date"])
-    existing = read_table(spark, layers.daily_summary)
-    if existing is not None:
-        emptied = (dates.join(fresh.select("trip_date"), "trip_date", "left_anti")
-                   .join(existing.select("trip_date").distinct(), "trip_date", "left_semi"))
-        clear_partitions(spark, layers.daily_summary, "trip_date", [r[0] for r in emptied.collect()],
-                         existing.select(*gold.DAILY_COLUMNS).schema)
+    trips = _on_days(trips, dates)
+    for subject, path, build in (("daily gold", layers.daily_summary, gold.daily_summary),
+                                 ("hourly gold", layers.hourly_analysis, gold.hourly_analysis)):
+        rows = build(trips, weather_days, window)
+        rows = rows.unionByName(spark.read.parquet(path).join(dates, "trip_date", "left_anti")).checkpoint(eager=True)
+        with Ledger(spark, layers).rewriting(subject):
+            loads.write_gold(rows, path)
     loads.log_build(spark, layers, "daily_summary", started, dates)
 
 
@@ -132,24 +138,70 @@ def pending_dates(spark: SparkSession, layers: Layers) -> DataFrame:
             .join(changes.where("refreshed").select("change_id"), "change_id", "left_anti"))
 
 
-def merge_trips(spark: SparkSession, increment_raw: DataFrame, layers: Layers) -> DataFrame:
-    """merge_silver_trips on a layer store; the dates stay pending until update_gold has run."""
-    change = uuid.uuid4().hex
+def _name_of(increment_raw: DataFrame) -> str:
+    """A name that the same rows always get, in any order."""
+    digest = F.sum(F.xxhash64(*sorted(increment_raw.columns)).cast("decimal(38,0)"))
+    return "{}-{}".format(*increment_raw.agg(F.count("*"), F.coalesce(F.abs(digest), F.lit(0))).first())
 
-    def log(dates: DataFrame) -> None:
-        append(dates.select(F.lit(change).alias("change_id"), "trip_date", F.lit(False).alias("refreshed")),
-               layers.path("meta", "changes"))
 
-    return merge_silver_trips(spark, increment_raw, layers.silver_trips, log)
+def merge_trips(spark: SparkSession, increment_raw: DataFrame, layers: Layers, load_id: str | None = None) -> DataFrame:
+    """Adds an increment to raw trips and merges it into silver trips; returns the trip dates that changed.
+
+    load_id names the increment; one that is stored already is not stored again. Without it
+    the rows themselves give the name, so repeating a stopped merge adds nothing twice.
+    The dates stay pending until update_gold has run.
+    """
+    ledger, load_id = Ledger(spark, layers), load_id or _name_of(increment_raw)
+    if load_id not in ledger.items("trip load", "stored"):
+        overwrite(increment_raw.select(*schemas.RAW_TRIPS.names), loads.trip_load_path(layers, load_id), ["trip_date"])
+        ledger.note("trip load", [load_id], "stored")
+    return merge_new_loads(spark, layers)
+
+
+def merge_new_loads(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Merges all stored loads of trips that silver trips does not hold yet; returns the trip dates that changed.
+
+    Where silver trips are missing, or an earlier rewrite was cut off, they are built anew from raw trips.
+    """
+    ledger, change = Ledger(spark, layers), uuid.uuid4().hex
+    if ledger.cut_off("silver trips") or read_table(spark, layers.silver_trips, schemas.SILVER_TRIPS) is None:
+        _log_change(spark.createDataFrame([(None,)], "trip_date date"), layers, change)
+        loads.build_silver_trips(spark, layers)
+        return loads.read_silver_trips(spark, layers).select("trip_date").distinct()
+    new = ledger.items("trip load", "stored", but_not="merged")
+    if not new:
+        return spark.createDataFrame([], "trip_date date")
+    with_load = T.StructType([*schemas.RAW_TRIPS.fields, T.StructField("load_id", T.StringType())])
+    increment = read_or_empty(spark, layers.raw_trips, with_load).where(F.col("load_id").isin(new))
+    with ledger.rewriting("silver trips"):
+        dates = merge_silver_trips(spark, increment.select(*schemas.RAW_TRIPS.names), layers.silver_trips,
+                                   lambda dates: _log_change(dates, layers, change))
+    ledger.note("trip load", new, "merged")
+    return dates
+
+
+def _log_change(dates: DataFrame, layers: Layers, change: str) -> None:
+    """Logs dates whose gold rows are to be computed anew; a null date stands for all."""
+    append(dates.select(F.lit(change).alias("change_id"), "trip_date", F.lit(False).alias("refreshed")),
+           layers.path("meta", "changes"))
 
 
 def update_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Brings daily gold up to date with merged trips and with weather loaded since it was built."""
+    """Brings daily and hourly gold up to date with merged trips and with weather loaded since they were built.
+
+    A table that is missing, or whose rewrite was cut off, is built as a whole.
+    """
     loads.build_silver_weather(spark, layers, window)
     pending = pending_dates(spark, layers).checkpoint(eager=True)
-    dates = pending.select("trip_date")
-    if read_table(spark, layers.daily_summary) is not None:
-        dates = dates.union(loads.stale_gold_days(spark, layers, window).select("trip_date"))
-    refresh_daily_gold(spark, layers, dates, window)
-    append(pending.select("change_id").distinct().select("change_id", F.lit(None).cast("date").alias("trip_date"),
-                                                         F.lit(True).alias("refreshed")), layers.path("meta", "changes"))
+    ledger = Ledger(spark, layers)
+    broken = any(read_table(spark, path) is None or ledger.cut_off(subject) for subject, path in (
+        ("daily gold", layers.daily_summary), ("hourly gold", layers.hourly_analysis)))
+    if broken or not pending.where("trip_date is null").isEmpty():
+        loads.build_gold(spark, layers, window)
+    else:
+        dates = pending.select("trip_date").union(loads.stale_gold_days(spark, layers, window).select("trip_date"))
+        refresh_gold(spark, layers, dates, window)
+    signed_off = pending.select("change_id").distinct().select(
+        "change_id", F.lit(None).cast("date").alias("trip_date"), F.lit(True).alias("refreshed"))
+    if not pending.isEmpty():
+        append(signed_off, layers.path("meta", "changes"))

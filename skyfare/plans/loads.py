@@ -8,7 +8,6 @@ most the stage it was running.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,8 @@ from skyfare import schemas
 from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, MIN_WEATHER_DAYS, AnalysisWindow
 from skyfare.operators import gold, quality, raw, silver, weather
 from skyfare.plans.ingest import BackfillResult, backfill_weather, ingest_weather_day
-from skyfare.sources.layers import Layers, append, declare, overwrite, read_or_empty, read_table
+from skyfare.plans.ledger import Ledger
+from skyfare.sources.layers import Layers, append, declare, overwrite, read_or_empty
 from skyfare.sources.tables import SourceTables
 
 
@@ -32,14 +32,12 @@ def create_raw_tables(spark: SparkSession, layers: Layers) -> None:
     declare(spark, layers.raw_weather, schemas.RAW_WEATHER)
 
 
-TRIP_LOADS_SCHEMA = "load_id string, event string"
+FIRST_LOAD = "first"
 
 
-def _unfinished_trip_loads(spark: SparkSession, layers: Layers) -> list[str]:
-    """Trip loads that the store's log has as started but not as finished."""
-    log = read_or_empty(spark, layers.path("meta", "trip_loads"), T.StructType.fromDDL(TRIP_LOADS_SCHEMA))
-    finished = log.where("event = 'finished'").select("load_id")
-    return [r["load_id"] for r in log.where("event = 'started'").join(finished, "load_id", "left_anti").collect()]
+def trip_load_path(layers: Layers, load_id: str) -> str:
+    """Each load of trips has a folder of its own in the raw trips table, so a repeated load replaces itself."""
+    return f"{layers.raw_trips}/load_id={load_id}"
 
 
 def load_raw_trips(spark: SparkSession, sources: SourceTables, layers: Layers,
@@ -47,25 +45,26 @@ def load_raw_trips(spark: SparkSession, sources: SourceTables, layers: Layers,
     """Declares raw trips if absent and loads the export into it when it is missing or empty.
 
     Returns whether rows were loaded. Files of an interrupted write may stay
-    visible, so the store logs when a load starts and finishes; a load that
-    only started is done again from scratch, replacing what it left.
+    visible, so the store notes when a load starts and ends; a load that only
+    started is done again from scratch, replacing what it left.
     """
     create_raw_tables(spark, layers)
-    stored = read_table(spark, layers.raw_trips, schemas.RAW_TRIPS)
-    unfinished = _unfinished_trip_loads(spark, layers)
-    if not unfinished and not quality.needs_load(stored):
+    ledger = Ledger(spark, layers)
+    if not ledger.cut_off("first trip load") and not quality.needs_load(read_raw_trips(spark, layers)):
         return False
-    log, load_id = layers.path("meta", "trip_loads"), uuid.uuid4().hex
-    append(spark.createDataFrame([(load_id, "started")], TRIP_LOADS_SCHEMA), log)
-    overwrite(raw.raw_trip_rows(sources.trip_records(), window), layers.raw_trips, ["trip_date"])
-    append(spark.createDataFrame([(i, "finished") for i in [*unfinished, load_id]], TRIP_LOADS_SCHEMA), log)
+    with ledger.rewriting("first trip load"):
+        overwrite(raw.raw_trip_rows(sources.trip_records(), window), trip_load_path(layers, FIRST_LOAD), ["trip_date"])
+    ledger.note("trip load", [FIRST_LOAD], "stored")
     return True
 
 
 def build_silver_trips(spark: SparkSession, layers: Layers) -> None:
-    """Replaces silver trips, partitioned by trip_date, from raw trips."""
-    raw_trips = read_or_empty(spark, layers.raw_trips, schemas.RAW_TRIPS)
-    overwrite(silver.silver_trips(raw_trips), layers.silver_trips, ["trip_date"])
+    """Replaces silver trips, partitioned by trip_date, from all loads of raw trips."""
+    ledger = Ledger(spark, layers)
+    new = ledger.items("trip load", "stored", but_not="merged")
+    with ledger.rewriting("silver trips"):
+        overwrite(silver.silver_trips(read_raw_trips(spark, layers)), layers.silver_trips, ["trip_date"])
+    ledger.note("trip load", new, "merged")
 
 
 def build_silver_weather(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
@@ -91,12 +90,17 @@ def read_silver(spark: SparkSession, layers: Layers) -> tuple[DataFrame, DataFra
 
 
 def read_raw_trips(spark: SparkSession, layers: Layers) -> DataFrame:
-    return spark.read.schema(schemas.RAW_TRIPS).parquet(layers.raw_trips)
+    """Stored raw trips of all loads, without the folders' load_id; empty where the table is missing."""
+    return read_or_empty(spark, layers.raw_trips, schemas.RAW_TRIPS).select(*schemas.RAW_TRIPS.names)
 
 
 def read_daily_gold(spark: SparkSession, layers: Layers) -> DataFrame:
-    """Stored daily gold, columns in table order (the partition column included)."""
-    return spark.read.parquet(layers.daily_summary).select(*gold.DAILY_COLUMNS)
+    return spark.read.parquet(layers.daily_summary)
+
+
+def write_gold(rows: DataFrame, path: str) -> None:
+    """Replaces a gold table with one file: it has at most one row for each hour of the window."""
+    overwrite(rows.coalesce(1), path)
 
 
 # A null date stands for a build of the whole table.
@@ -118,20 +122,21 @@ def start_time(spark: SparkSession) -> DataFrame:
 
 
 def build_daily_summary(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Replaces the daily gold table from stored silver and logs the build's start time.
-
-    The table is partitioned by trip_date, so single days can be refreshed in place.
-    """
+    """Replaces the daily gold table from stored silver and logs the build's start time."""
     started = start_time(spark)
     trips, weather_days = read_silver(spark, layers)
-    overwrite(gold.daily_summary(trips, weather_days, window), layers.daily_summary, ["trip_date"])
+    rows = gold.daily_summary(trips, weather_days, window).checkpoint()  # so that the one writer does not compute
+    with Ledger(spark, layers).rewriting("daily gold"):
+        write_gold(rows, layers.daily_summary)
     log_build(spark, layers, "daily_summary", started)
 
 
 def build_hourly_analysis(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
     """Replaces the hourly gold table from stored silver."""
     trips, weather_days = read_silver(spark, layers)
-    overwrite(gold.hourly_analysis(trips, weather_days, window), layers.hourly_analysis)
+    rows = gold.hourly_analysis(trips, weather_days, window).checkpoint()
+    with Ledger(spark, layers).rewriting("hourly gold"):
+        write_gold(rows, layers.hourly_analysis)
 
 
 def build_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:

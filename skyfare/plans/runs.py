@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, MIN_WEATHER_DAYS
-from skyfare.operators import backup_station, quality, raw, reconcile, reports, weather
-from skyfare.plans import ingest, loads
+from skyfare.operators import backup_station, durations, quality, raw, reconcile, reports, weather
+from skyfare.plans import catalog, ingest, loads
 from skyfare.plans.data import StoredLayers, TripWeatherData
 from skyfare.session import new_workspace, prepare
 from skyfare.sources.export import export_parquet, external_table
-from skyfare.sources.layers import Layers
+from skyfare.sources.layers import Layers, overwrite
 from skyfare.sources.tables import SourceTables, table_path
 
 
@@ -215,7 +215,8 @@ def stored_tables(spark: SparkSession, layers: Layers) -> dict[str, DataFrame]:
     paths = {"raw_trips": layers.raw_trips, "silver_trips": layers.silver_trips,
              "silver_weather": layers.silver_weather, "daily_summary": layers.daily_summary,
              "hourly_analysis": layers.hourly_analysis}
-    tables = {name: spark.read.option("mergeSchema", "true").parquet(path) for name, path in paths.items()}
+    tables = {name: spark.read.option("mergeSchema", "true").parquet(path).drop("load_id")
+              for name, path in paths.items()}
     return tables | {"dashboard_view": reports.dashboard_view(StoredLayers(spark, layers).overview)}
 
 
@@ -228,6 +229,26 @@ def stale_gold_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.stale_gold_days(spark, layers)
 
 
+def publish_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables and the view that a full build publishes in the catalog, as a later session finds them."""
+    layers = _built_silver(spark, data_dir, "published")
+    loads.build_gold(spark, layers)
+    return catalog.published_objects(spark, catalog.publish_layers(spark, layers))
+
+
+def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted durations of December's trips, stored in gold next to their mean errors."""
+    sources, layers = seeded_store(spark, data_dir, "durations", trips=True)
+    ingest.backfill_weather(spark, sources, layers)
+    loads.build_silver(spark, layers)
+    table = layers.path("gold", "trip_durations")
+    overwrite(durations.predict_durations(*loads.read_silver(spark, layers)), table, ["trip_date"])
+    predictions = spark.read.parquet(table).select(
+        "unique_key", "trip_date", "actual_seconds", "predicted_seconds", "predicted_without_weather")
+    overwrite(durations.prediction_errors(predictions), layers.path("gold", "trip_duration_errors"))
+    return predictions
+
+
 # --- Scheduled runs ---
 
 def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import schemas
-from skyfare.plans import loads
+from skyfare.plans import continuous, loads
 from skyfare.plans.runs import fresh_store, seeded_store
 from skyfare.streaming import trips as trip_streams
 from skyfare.streaming import weather as weather_streams
@@ -43,3 +43,10 @@ def incremental_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.schema(schemas.RAW_WEATHER).parquet(layers.raw_weather)
     seeded = sources.weather_loaded().select("date").distinct()
     return stored.join(seeded, "date", "left_anti")
+
+
+def continuous_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gold of a store that is kept current from landed trip and weather files."""
+    _, layers = seeded_store(spark, data_dir, "continuous")
+    continuous.update(spark, data_dir, layers)
+    return spark.read.parquet(layers.hourly_analysis)

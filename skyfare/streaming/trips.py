@@ -1,13 +1,16 @@
 """Streaming trip loads.
 
-The raw load uses Spark's file sink, whose commit log makes every batch land
-exactly once even when a batch is retried after a failure; readers of the
-table see only committed files. Late trips are judged by the window rule
+The raw load gives every batch its own folder in the raw trips table, next to
+those of other loads, so each row lands exactly once even when a batch is
+retried after a failure, and rows loaded earlier stay readable. Late trips are judged by the window rule
 alone, so no watermark is set: nothing is ever dropped for arriving late.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators import raw
-
-
-FILES_PER_DAY = 4
+from skyfare.sources.layers import overwrite
 
 
 def trip_file_stream(spark: SparkSession, landing_dir: str, pattern: str = "trip_records*.parquet",
@@ -30,17 +31,23 @@ def trip_file_stream(spark: SparkSession, landing_dir: str, pattern: str = "trip
 
 
 def start_raw_trip_load(stream: DataFrame, table_path: str, checkpoint: str,
-                        window: AnalysisWindow = DEFAULT_WINDOW, available_now: bool = True) -> StreamingQuery:
-    """Appends the loadable rows of each batch to raw trips, partitioned by trip_date.
+                        window: AnalysisWindow = DEFAULT_WINDOW, available_now: bool = True,
+                        after_load: Callable[[str], None] = lambda load_id: None) -> StreamingQuery:
+    """Adds the loadable rows of each batch to raw trips as a load of its own.
 
-    A batch writes at most FILES_PER_DAY files for a day, however many tasks read it.
+    A load is named by the stream's checkpoint and the batch, so a batch that is
+    retried replaces what its first try left. after_load gets its name once it is stored.
     """
-    rows = raw.raw_trip_rows(stream, window)
-    dealt = rows.repartition("trip_date", F.pmod(F.xxhash64("unique_key"), F.lit(FILES_PER_DAY)))
-    writer = (dealt.writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).partitionBy("trip_date").outputMode("append"))
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"{stream_id}-{batch_id}"
+        overwrite(raw.raw_trip_rows(batch, window), f"{table_path}/load_id={load_id}", ["trip_date"])
+        after_load(load_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_path)
+    return writer.start()
 
 
 def hourly_trip_counts(stream: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:

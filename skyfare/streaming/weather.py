@@ -6,21 +6,23 @@ a date's station readings and fallback responses that land together are
 judged together. Batches are only staged, each under its batch id (a retried
 batch overwrites its own folder). Once a run has consumed all that has landed,
 the dates that raw weather lacks are backfilled from everything staged, so the
-order in which files landed does not matter. A stored date is never replaced,
-also not by a station reading that lands after the run.
+order in which files landed does not matter. A stored date is left alone, unless
+the caller says that this stream added it: then a later landing may revise it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, AnalysisWindow
-from skyfare.operators import weather
-from skyfare.sources.layers import append, read_table
+from skyfare.operators import silver, weather
+from skyfare.sources.layers import append, read_or_empty, read_table
 
 STATION, PAYLOAD = "station", "payload"
 
@@ -47,31 +49,40 @@ def _unpack(staged: DataFrame, kind: str, schema) -> DataFrame:
 
 
 def append_staged_weather(spark: SparkSession, staging: str, raw_weather: str, window: AnalysisWindow = DEFAULT_WINDOW,
-                          station: str = DEFAULT_STATION, now: dt.datetime | None = None) -> None:
-    """Appends a record for each staged date of the window that raw weather lacks."""
+                          station: str = DEFAULT_STATION, now: dt.datetime | None = None,
+                          revisable: Collection[dt.date] = (),
+                          before_append: Callable[[list[dt.date]], None] = lambda dates: None) -> None:
+    """Appends a record for each staged date of the window that raw weather lacks.
+
+    For stored dates in `revisable`, a record is appended if what has landed now gives
+    other values than the latest stored row. before_append gets the dates that were missing.
+    """
     staged = read_table(spark, staging)
     if staged is None:
         return
-    dates = staged.select("date").distinct()
-    stored = read_table(spark, raw_weather, schemas.RAW_WEATHER)
-    if stored is not None:
-        dates = dates.join(weather.stored_dates(stored, window), "date", "left_anti")
+    stored = read_or_empty(spark, raw_weather, schemas.RAW_WEATHER)
     # Dates are partitions of the staging folder; the list is at most the window's days.
-    wanted = [r["date"] for r in dates.collect()]
+    missing = [r["date"] for r in staged.select("date").distinct()
+               .join(weather.stored_dates(stored, window), "date", "left_anti").collect()]
+    wanted = [*missing, *revisable]
     if not wanted:
         return
     staged = staged.where(F.col("date").isin(wanted))
-    rows = (weather.weather_records(_unpack(staged, STATION, schemas.STATION_READINGS),
-                                    _unpack(staged, PAYLOAD, schemas.FORECAST_PAYLOADS), window, station,
-                                    spark.createDataFrame([(d,) for d in wanted], "date date"), now)
-            .select(*schemas.RAW_WEATHER_COLUMNS).checkpoint(eager=True))
+    records = (weather.weather_records(_unpack(staged, STATION, schemas.STATION_READINGS),
+                                       _unpack(staged, PAYLOAD, schemas.FORECAST_PAYLOADS), window, station,
+                                       spark.createDataFrame([(d,) for d in wanted], "date date"), now)
+               .select(*schemas.RAW_WEATHER_COLUMNS))
+    values = [c for c in schemas.RAW_WEATHER_COLUMNS if c != "ingestion_timestamp"]
+    latest = silver.dedup_weather(stored).select(*[F.col(c).alias(f"_{c}") for c in values])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in values])
+    rows = records.join(latest, same, "left_anti").checkpoint(eager=True)
+    before_append(missing)
     if not rows.isEmpty():
         append(weather.enforce_raw_weather(rows), raw_weather)
 
 
-def run_incremental_weather(spark: SparkSession, stream: DataFrame, raw_weather: str, staging: str, checkpoint: str,
-                            window: AnalysisWindow = DEFAULT_WINDOW, station: str = DEFAULT_STATION) -> None:
-    """Consumes all files that have landed since the checkpoint, then appends the new dates' weather."""
+def stage_landed_weather(stream: DataFrame, staging: str, checkpoint: str, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+    """Copies all weather rows of the window that have landed since the checkpoint, by date and batch."""
     in_window = F.col("date").between(F.lit(window.start), F.lit(window.end))
 
     def stage(batch: DataFrame, batch_id: int) -> None:
@@ -80,4 +91,10 @@ def run_incremental_weather(spark: SparkSession, stream: DataFrame, raw_weather:
 
     stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(stage).trigger(
         availableNow=True).start().awaitTermination()
+
+
+def run_incremental_weather(spark: SparkSession, stream: DataFrame, raw_weather: str, staging: str, checkpoint: str,
+                            window: AnalysisWindow = DEFAULT_WINDOW, station: str = DEFAULT_STATION) -> None:
+    """Consumes all files that have landed since the checkpoint, then appends the new dates' weather."""
+    stage_landed_weather(stream, staging, checkpoint, window)
     append_staged_weather(spark, staging, raw_weather, window, station)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from skyfare import schemas
 from skyfare.__main__ import main
 from skyfare.operators import reports
 from skyfare.plans import catalog, loads
@@ -28,12 +29,28 @@ def test_new_sessions_read_published_layers(spark, small_dir):
     assert view.columns == want.columns and view.dtypes == want.dtypes
     assert sorted(view.collect(), key=lambda row: row.date) == want.collect()
 
-    # Days added after publishing show up without publishing again.
+    found = {(r.layer, r.name): r for r in catalog.published_objects(spark, names).collect()}
+    assert [r.kind for r in found.values()] == ["table"] * 6 + ["view"]
+    assert found["test_raw", "trips"].row_count == loads.read_raw_trips(spark, layers).count()
+    assert found["test_raw", "trips"].column_count == len(schemas.RAW_TRIPS.names)
+    trips = other.table("test_silver.trips")
+    assert trips.exceptAll(loads.read_silver_trips(spark, layers).select(trips.columns)).isEmpty()
+    # Publishing again adds nothing, and never takes the place of a table that holds its own rows.
+    assert catalog.publish_layers(spark, layers, prefix="test_") == names
+    assert catalog.published_objects(spark, names).exceptAll(spark.createDataFrame(list(found.values()))).isEmpty()
+    spark.sql("CREATE DATABASE own_raw")
+    spark.range(3).write.saveAsTable("own_raw.trips")
+    with pytest.raises(ValueError, match="own_raw.trips"):
+        catalog.publish_layers(spark, layers, prefix="own_")
+    assert spark.table("own_raw.trips").count() == 3
+
+    # Days added after publishing show up in new sessions without publishing again.
     before = other.table("test_gold.daily_summary").count()
     day = (spark.read.parquet(layers.daily_summary).limit(1)
            .withColumn("trip_date", F.lit("2024-01-01").cast("date")).checkpoint())
-    day.write.mode("append").partitionBy("trip_date").parquet(layers.daily_summary)
-    assert other.table("test_gold.daily_summary").count() == before + 1
+    day.write.mode("append").parquet(layers.daily_summary)
+    assert spark.newSession().table("test_gold.dashboard_view").count() == before + 1
+    assert spark.newSession().table("test_gold.daily_summary").count() == before + 1
 
 
 def test_weather_loads_from_the_command_line(spark, small_dir):

@@ -74,6 +74,7 @@ PAIRS = {
     "streaming_raw_trip_load": (streams.streaming_raw_trip_load, raw.LOAD_RAW_TRIPS_SQL, False),
     "streaming_hourly_trip_counts": (streams.streaming_hourly_trip_counts,
                                      stream_sql.STREAMING_HOURLY_TRIP_COUNTS_SQL, False),
+    "continuous_gold_update": (streams.continuous_gold_update, reports.CONTINUOUS_GOLD_SQL, False),
     "historical_load": (runs.historical_load, reports.HISTORICAL_LOAD_SQL, False),
     "daily_refresh": (runs.daily_refresh, reports.DAILY_REFRESH_SQL, False),
 }

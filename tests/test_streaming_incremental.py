@@ -58,7 +58,7 @@ def test_raw_trip_stream_resumes_without_repeats(spark, small_dir):
     trip_streams.start_raw_trip_load(trip_streams.trip_file_stream(spark, landing), table, checkpoint) \
         .awaitTermination()
     expected = raw.raw_trip_rows(SourceTables(spark, small_dir).trip_records())
-    got = spark.read.schema(schemas.RAW_TRIPS).parquet(table)
+    got = spark.read.schema(schemas.RAW_TRIPS).parquet(table).select(expected.columns)  # without the load
     assert _rows(got) == _rows(expected)
 
 

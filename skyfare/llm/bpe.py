@@ -27,8 +27,8 @@ from skyfare.llm.common import slices
 SPACE = r"\t-\r \x85\xa0  -     　"
 OTHER_BREAKS = re.compile(r"[\x1c-\x1f]")
 # Bounds on what an encoder remembers.
-CACHED_CHUNKS = 80_000
-CACHED_FITS = 200_000
+CACHED_CHUNKS = 250_000
+CACHED_FITS = 400_000
 SLICE_CHARS = 1_000_000
 
 
@@ -184,11 +184,20 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
+def texts_of(tokenizer: Tokenizer, packed: list[bytes | None]) -> list[str]:
+    """The text that the tokenizer gives for each row of packed ids, special tokens included."""
+    rows = [struct.unpack(f"<{len(p or b'') // 4}I", p or b"") for p in packed]
+    if tokenizer.decoder is None:
+        return [" ".join([tokenizer.id_to_token(i) for i in ids]) for ids in rows]
+    return [tokenizer.decode(ids, skip_special_tokens=False) for ids in rows]
+
+
+def encode(docs: DataFrame, definition: str, decoded: bool = False) -> DataFrame:
     """docs with `token_ids`, packed as little-endian unsigned 32-bit integers, and `n_tokens`.
 
-    Packed ids are what training shards store. Null and empty texts have no
-    tokens. A column of either name is replaced; the others stay.
+    Packed ids are what training shards store. With decoded, `decoded` holds the
+    text that these ids decode to, found in the same pass over the texts. Null and
+    empty texts have no tokens. Columns of these names are replaced; the others stay.
     """
     def encode_batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(definition)
@@ -196,24 +205,24 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
             packed = []
             for _, run in slices(batch.to_pylist(), SLICE_CHARS):
                 packed += encoder.encode(run)
-            yield pa.array(packed, pa.binary())
+            ids = pa.array(packed, pa.binary())
+            yield ids if not decoded else pa.StructArray.from_arrays(
+                [ids, pa.array(texts_of(encoder.tokenizer, packed), pa.string())], ["token_ids", "decoded"])
 
-    packed = F.arrow_udf(encode_batches, "binary")
-    return (docs.withColumn("token_ids", packed(F.col("text")))
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))
+    if decoded:
+        both = F.arrow_udf(encode_batches, "token_ids binary, decoded string")
+        docs = (docs.withColumn("_coded", both(F.col("text"))).withColumn("token_ids", F.col("_coded.token_ids"))
+                .withColumn("decoded", F.col("_coded.decoded")).drop("_coded"))
+    else:
+        docs = docs.withColumn("token_ids", F.arrow_udf(encode_batches, "binary")(F.col("text")))
+    return docs.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """encoded with `decoded`, the text that the tokenizer gives for token_ids, special tokens included."""
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(definition)
-        names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
         for batch in batches:
-            texts = []
-            for packed in batch.to_pylist():
-                ids = struct.unpack(f"<{len(packed or b'') // 4}I", packed or b"")
-                texts.append(" ".join([names[i] for i in ids]) if tokenizer.decoder is None
-                             else tokenizer.decode(list(ids), skip_special_tokens=False))
-            yield pa.array(texts, pa.string())
+            yield pa.array(texts_of(tokenizer, batch.to_pylist()), pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode_batches, "string")(F.col("token_ids")))

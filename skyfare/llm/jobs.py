@@ -56,8 +56,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     """Token counts of every document, and digests of its tokens and of the text decoded from them."""
     definition = bpe.read_tokenizer(tokenizer or tokenizer_path())
     docs = read(prepare(spark), data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, definition).drop("text")
-    return bpe.decode(encoded, definition).select(
+    return bpe.encode(docs, definition, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

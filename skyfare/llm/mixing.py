@@ -174,14 +174,14 @@ def fit_probabilities(docs: DataFrame, targets: Targets = Targets(), most_passes
 
 
 def sample(docs: DataFrame, probabilities: DataFrame, targets: Targets = Targets(), seed: int = 29) -> DataFrame:
-    """docs with topic, probability and sampled.
+    """docs with topic, probability and sampled; columns of these names are replaced.
 
     A hash of doc_id, or of the text where that is null, decides, so the same
     documents are sampled again each time and rows that share an id go together.
     """
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     keys = _cells(docs, targets)
-    marked = docs.withColumns({"_source": keys[0], "_language": keys[1], "_topic": keys[2]})
+    marked = docs.drop("topic", "probability", "sampled").withColumns({"_source": keys[0], "_language": keys[1], "_topic": keys[2]})
     return (marked.join(probabilities, ["_source", "_language", "_topic"])
             .withColumn("topic", F.col("_topic")).withColumn("sampled", draw < F.col("probability"))
             .drop("_source", "_language", "_topic"))

@@ -18,13 +18,18 @@ from skyfare.session import prepare
 LEAST_LANGUAGE_SCORE = 0.15
 
 
+def with_own_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns that a stage works on, and `_row` with all of a document's own, which thus never clash with it."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("_row"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject, with cutoffs fitted to the labelled documents."""
     prepare(spark)
     # Measuring costs more than writing the texts once more, and both the fit and the verdict need it.
-    measured = stored(quality_rules.measure_texts(docs), "text-measures")
+    measured = stored(quality_rules.measure_texts(with_own_row(docs, "doc_id", "text", "lang")).drop("text"), "text-measures")
     cutoffs = stored(quality_rules.fit_cutoffs(measured, read(spark, data_dir, "labels")), "quality-cutoffs")
-    return quality_rules.judge_texts(measured, cutoffs).where("kept").select(*docs.columns)
+    return quality_rules.judge_texts(measured, cutoffs).where("kept").select("_row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,30 +47,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, and one row of each doc_id.
+    """Keeps one document of each group of near-duplicates.
 
-    Rows without a doc_id cannot be told apart and stay.
+    Rows that share a doc_id, or have none, are told apart by their text, so
+    none is lost but for a row that is nearly the same.
     """
     prepare(spark)
-    groups = near_duplicates.group_documents(docs).where("doc_id is not null")
-    status = stored(groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
-                    .where("not kept or n > 1"), "duplicates")
-    repeated = docs.join(status.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(status, "doc_id", "left_anti").unionByName(repeated).select(*docs.columns)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+                      .select(F.col("doc_id").alias("_repeated"), F.lit(True).alias("_again")), "repeated-ids")
+    # Such rows get a negative number of their own; others keep their id.
+    by_text = -F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) - 1
+    keyed = (docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_repeated")), "left").drop("_repeated")
+             .withColumn("_key", F.when(F.col("_again"), by_text).otherwise(F.col("doc_id"))))
+    groups = near_duplicates.group_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    copies = stored(groups.where("not kept").select(F.col("doc_id").alias("_key")).distinct(), "duplicates")
+    kept = keyed.join(copies, "_key", "left_anti")
+    return (kept.where("_again is null").unionByName(kept.where("_again").dropDuplicates(["_key"]))
+            .select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Samples documents towards the target shares of sources, languages and topics."""
     prepare(spark)
-    return mixing.sample(docs, mixing.fit_probabilities(docs)).where("sampled").select(*docs.columns)
+    rows = with_own_row(docs, "doc_id", "text", "lang", "source")
+    return mixing.sample(rows, mixing.fit_probabilities(docs)).where("sampled").select("_row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokens of each document, packed for training, with a digest of the text they decode to."""
     prepare(spark)
     definition = bpe.read_tokenizer(tokenizer_path())
-    encoded = bpe.encode(docs.select("doc_id", "text", "lang", "source"), definition).drop("text")
-    return (bpe.decode(encoded, definition)
+    return (bpe.encode(docs.select("doc_id", "text", "lang", "source"), definition, decoded=True).drop("text")
             .withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded"))
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare.config import AnalysisWindow
-from skyfare.operators import analytics, models, shifts, silver
+from skyfare.operators import analytics, fleet, models, shifts, silver
 from skyfare.plans.data import TripWeatherData
 
 
@@ -113,3 +113,8 @@ def rush_hour_delay_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.cab_shifts(TripWeatherData(spark, data_dir).silver_trips)
+
+
+def cabs_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy cabs for each quarter hour of the window."""
+    return fleet.cabs_in_use(TripWeatherData(spark, data_dir).silver_trips)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from skyfare.operators import analytics, backup_station, quality, raw, reconcile, reports, shifts, weather
+from skyfare.operators import analytics, backup_station, fleet, quality, raw, reconcile, reports, shifts, weather
 from skyfare.plans import analysis, dashboard, runs, streams
 from skyfare.streaming import trips as stream_sql
 
@@ -67,6 +67,7 @@ PAIRS = {
     "fare_per_mile_by_weather": (analysis.fare_per_mile_by_weather, analytics.FARE_PER_MILE_BY_WEATHER_SQL, False),
     "rush_hour_delay_by_rain": (analysis.rush_hour_delay_by_rain, analytics.RUSH_HOUR_DELAY_BY_RAIN_SQL, False),
     "cab_shifts": (analysis.cab_shifts, shifts.CAB_SHIFTS_SQL, False),
+    "cabs_in_use": (analysis.cabs_in_use, fleet.CABS_IN_USE_SQL, False),
     "reconcile_layers": (runs.reconcile_layers, reconcile.RECONCILE_LAYERS_SQL, False),
     "weather_from_backup_station": (runs.weather_from_backup_station,
                                     backup_station.WEATHER_FROM_BACKUP_STATION_SQL, False),

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
-from skyfare.operators import gold, silver
+from skyfare.operators import gold, silver, sketches
 from skyfare.plans import loads
 from skyfare.plans.ledger import Ledger
 from skyfare.sources.layers import Layers, append, overwrite, overwrite_partitions, read_or_empty, read_table
@@ -118,8 +118,11 @@ def refresh_gold(spark: SparkSession, layers: Layers, dates: DataFrame,
         return
     trips, weather_days = loads.read_silver(spark, layers)
     trips = _on_days(trips, dates)
-    for subject, path, build in (("daily gold", layers.daily_summary, gold.daily_summary),
-                                 ("hourly gold", layers.hourly_analysis, gold.hourly_analysis)):
+    tables = [("daily gold", layers.daily_summary, gold.daily_summary),
+              ("hourly gold", layers.hourly_analysis, gold.hourly_analysis)]
+    if loads.has_sketches(spark, layers):
+        tables.append(("hourly sketches", layers.hourly_sketches, sketches.hourly_sketches))
+    for subject, path, build in tables:
         rows = build(trips, weather_days, window)
         rows = rows.unionByName(spark.read.parquet(path).join(dates, "trip_date", "left_anti")).checkpoint(eager=True)
         with Ledger(spark, layers).rewriting(subject):
@@ -194,8 +197,9 @@ def update_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DE
     loads.build_silver_weather(spark, layers, window)
     pending = pending_dates(spark, layers).checkpoint(eager=True)
     ledger = Ledger(spark, layers)
-    broken = any(read_table(spark, path) is None or ledger.cut_off(subject) for subject, path in (
-        ("daily gold", layers.daily_summary), ("hourly gold", layers.hourly_analysis)))
+    broken = ledger.cut_off("hourly sketches") or any(
+        read_table(spark, path) is None or ledger.cut_off(subject) for subject, path in (
+            ("daily gold", layers.daily_summary), ("hourly gold", layers.hourly_analysis)))
     if broken or not pending.where("trip_date is null").isEmpty():
         loads.build_gold(spark, layers, window)
     else:

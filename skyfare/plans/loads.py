@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, MIN_WEATHER_DAYS, AnalysisWindow
-from skyfare.operators import gold, quality, raw, silver, weather
+from skyfare.operators import gold, quality, raw, silver, sketches, weather
 from skyfare.plans.ingest import BackfillResult, backfill_weather, ingest_weather_day
 from skyfare.plans.ledger import Ledger
 from skyfare.sources.layers import Layers, append, declare, overwrite, read_or_empty
@@ -139,10 +139,23 @@ def build_hourly_analysis(spark: SparkSession, layers: Layers, window: AnalysisW
         write_gold(rows, layers.hourly_analysis)
 
 
+def build_hourly_sketches(spark: SparkSession, layers: Layers) -> None:
+    """Replaces the mergeable summaries next to hourly gold. A store that has them keeps them current from then on."""
+    rows = sketches.hourly_sketches(read_silver_trips(spark, layers)).checkpoint()
+    with Ledger(spark, layers).rewriting("hourly sketches"):
+        write_gold(rows, layers.hourly_sketches)
+
+
 def build_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
-    """Replaces the daily and hourly gold tables from stored silver."""
+    """Replaces the daily and hourly gold tables from stored silver, and the hourly sketches if the store has them."""
     build_daily_summary(spark, layers, window)
     build_hourly_analysis(spark, layers, window)
+    if has_sketches(spark, layers):
+        build_hourly_sketches(spark, layers)
+
+
+def has_sketches(spark: SparkSession, layers: Layers) -> bool:
+    return bool(Ledger(spark, layers).items("hourly sketches", "begun"))
 
 
 def check_layers(spark: SparkSession, layers: Layers, fail_on_violation: bool = True) -> DataFrame:

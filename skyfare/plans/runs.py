@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, MIN_WEATHER_DAYS
-from skyfare.operators import backup_station, durations, quality, raw, reconcile, reports, weather
+from skyfare.operators import backup_station, durations, quality, raw, reconcile, reports, sketches, weather
 from skyfare.plans import catalog, ingest, loads
 from skyfare.plans.data import StoredLayers, TripWeatherData
 from skyfare.session import new_workspace, prepare
@@ -236,6 +236,14 @@ def publish_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.published_objects(spark, catalog.publish_layers(spark, layers))
 
 
+def gold_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, distinct cabs and median duration of each week and month, from stored gold alone."""
+    layers = _built_silver(spark, data_dir, "sketches")
+    loads.build_hourly_analysis(spark, layers)
+    loads.build_hourly_sketches(spark, layers)
+    return sketches.calendar_figures(spark.read.parquet(layers.hourly_sketches))
+
+
 def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted durations of December's trips, stored in gold next to their mean errors."""
     sources, layers = seeded_store(spark, data_dir, "durations", trips=True)

@@ -49,6 +49,10 @@ class Layers:
     def hourly_analysis(self) -> str:
         return self.path("gold", "hourly_analysis")
 
+    @property
+    def hourly_sketches(self) -> str:
+        return self.path("gold", "hourly_sketches")
+
 
 def _is_missing_path(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"

@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from dataclasses import dataclass
 from html import unescape
 
@@ -69,7 +70,8 @@ CONTENT = {
 # Where these hold nothing but links, they are mostly a menu; outside a named article, their words score nothing.
 MENU_PARTS = {"dd", "div", "dt", "li", "td", "th"}
 
-TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Quotes hold an attribute together only right after its equals sign, as in browsers.
+TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PARTS = re.compile(r"[a-z]+")
 
@@ -172,8 +174,9 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         else:
-            # Paragraphs and inline elements are often left open; only containers count as elements.
-            if tag not in VOID and tag not in INLINE and tag != "p" or tag == "span":
+            # Paragraphs and inline elements are often left open; only containers count as elements. Names of
+            # inline elements tell how text looks, such as a comment in highlighted code, not what it is for.
+            if tag not in VOID and tag not in INLINE and tag != "p":
                 kind = furniture(tag, match[3], element.in_article)
                 element = Element(tag, element, kind, element.in_article or tag in ARTICLE, element.depth + (kind != NONE))
                 elements.append(element)
@@ -222,7 +225,8 @@ def main_text(html: str, costs: dict[str, float]) -> str:
     blocks: list[tuple[float, float, str]] = []
     line: list[str] = []
     cost, plain, last = 0.0, False, ""
-    for tag, text, outside, in_article, linked in tokens(html + "<p>"):
+    # The end of the page ends its last block, also inside an open comment or script.
+    for tag, text, outside, in_article, linked in chain(tokens(html), [("p", "", False, False, False)]):
         if text:
             if not outside:
                 line.append(text)

@@ -127,6 +127,16 @@ def test_page_text_survives_telling_names_around_it():
         assert html_text.main_text(f"<body>{page.format(text)}</body>", {}) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<pre>x = 1 <span class="hljs-comment"># one</span> <span class="token comment"># two</span></pre>', "x = 1 # one # two"),
+    ("<p>Hello world<!-- cut", "Hello world"), ("<p>Hello world<script>cut(", "Hello world"), ("<p>Hello <b", "Hello <b"),
+    ("<p data-x=don't>Text here isn't lost</p>", "Text here isn't lost"),
+    ("""<p title='a > b' data-y = "c > d">Quotes hold a tag together</p>""", "Quotes hold a tag together"),
+    ("<p " + "a='b' " * 5000, "<p " + ("a='b' " * 5000).strip())])
+def test_broken_and_odd_markup_loses_no_text(page, text):
+    assert html_text.main_text(page, {}) == text
+
+
 def test_tag_costs_do_not_depend_on_pages_without_article(spark):
     pages = spark.createDataFrame([(i, PAGE if i < 20 else "<p>x</p>") for i in range(5000)], "page_id long, html string")
     assert html_text.learn_costs(pages, most_pages=20) == html_text.learn_costs(pages.where("page_id < 20")) != {}

@@ -36,6 +36,16 @@ def exact_quantiles(hist: DataFrame, groups: Sequence[str], value: str, quantile
     return cum.groupBy(*groups).agg(F.max("_n").alias("_n"), *picks)
 
 
+def exact_medians(hist: DataFrame, groups: Sequence[str], value: str, name: str, count: str = "_count") -> DataFrame:
+    """The median of each group of a histogram, as the mean of the two middle values if the count is even."""
+    by_group = Window.partitionBy(*groups)
+    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumns({"_twice": 2 * F.sum(count).over(running), "_n": F.sum(count).over(by_group)})
+    lower = F.min(F.when(F.col("_twice") >= F.col("_n"), F.col(value)))
+    upper = F.min(F.when(F.col("_twice") > F.col("_n"), F.col(value)))
+    return cum.groupBy(*groups).agg(((lower + upper) / 2).alias(name))
+
+
 def normal_equations(df: DataFrame, features: Sequence[str], target: str) -> tuple[int, np.ndarray, np.ndarray,
                                                                                      float, float]:
     """Sums for least squares with an intercept: n, X'X, X'y, sum y and sum y^2, in one pass."""

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare.config import AnalysisWindow
-from skyfare.operators import analytics, fleet, models, shifts, silver
-from skyfare.plans.data import TripWeatherData
+from skyfare.operators import analytics, comparisons, confidence, fleet, models, shifts, silver
+from skyfare.plans.data import BackfilledData, TripWeatherData
 
 
 def weather_trip_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +118,24 @@ def cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cabs_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy cabs for each quarter hour of the window."""
     return fleet.cabs_in_use(TripWeatherData(spark, data_dir).silver_trips)
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates whose trips or durations break the usual weekly and seasonal course."""
+    return comparisons.unusual_days(BackfilledData(spark, data_dir).daily)
+
+
+def matched_rainy_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rain does to trips and durations, by like dry days."""
+    return comparisons.matched_rainy_days(BackfilledData(spark, data_dir).daily)
+
+
+def daily_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower each day was than others on the same routes and hours."""
+    data = BackfilledData(spark, data_dir)
+    return comparisons.daily_slowdown(data.silver_trips, data.silver_weather, data.window)
+
+
+def report_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's group means with their 95 % intervals."""
+    return confidence.report_confidence(TripWeatherData(spark, data_dir).daily)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
-from skyfare.operators import gold, raw, reports, silver
+from skyfare.operators import gold, raw, reports, silver, weather
 from skyfare.session import prepare
 from skyfare.sources.layers import Layers
 from skyfare.sources.tables import SourceTables
@@ -60,6 +60,17 @@ class TripWeatherData:
         return reports.with_condition(self.daily, self.silver_weather, self.window)
 
 
+class BackfilledData(TripWeatherData):
+    """The same layers with missing weather days filled in, as a full load leaves them."""
+
+    @cached_property
+    def raw_weather(self) -> DataFrame:
+        stored = self.source.weather_loaded()
+        added = weather.backfill_rows(self.spark, stored, self.source.station_readings(),
+                                      self.source.forecast_payloads(), self.window)
+        return stored.select(*added.columns).unionByName(added)
+
+
 class StoredLayers:
     """The same layers read back from a layer store, for reports on tables built earlier.
 

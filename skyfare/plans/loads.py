@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, MIN_WEATHER_DAYS, AnalysisWindow
-from skyfare.operators import gold, quality, raw, silver, sketches, weather
+from skyfare.operators import fare_errors, gold, quality, raw, silver, sketches, weather
 from skyfare.plans.ingest import BackfillResult, backfill_weather, ingest_weather_day
 from skyfare.plans.ledger import Ledger
 from skyfare.sources.layers import Layers, append, declare, overwrite, read_or_empty
@@ -154,6 +154,20 @@ def build_gold(spark: SparkSession, layers: Layers, window: AnalysisWindow = DEF
         build_hourly_sketches(spark, layers)
 
 
+def set_fare_errors_apart(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Stores trips whose total cannot be right in a table of their own; returns revenue per day with and without them.
+
+    Silver and gold stay as they are. What trips usually cost is stored first, so
+    that Spark knows its size when it chooses how to join it.
+    """
+    trips = read_silver_trips(spark, layers)
+    usual = layers.path("quarantine", "typical_totals")
+    overwrite(fare_errors.typical_totals(trips), usual)
+    judged = fare_errors.with_fare_errors(trips, spark.read.parquet(usual))
+    overwrite(judged.where("fare_error").drop("fare_error"), layers.path("quarantine", "fare_errors"))
+    return fare_errors.revenue_by_day(judged)
+
+
 def has_sketches(spark: SparkSession, layers: Layers) -> bool:
     return bool(Ledger(spark, layers).items("hourly sketches", "begun"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, MIN_WEATHER_DAYS
-from skyfare.operators import backup_station, durations, quality, raw, reconcile, reports, sketches, weather
+from skyfare.operators import backup_station, durations, fare_errors, quality, raw, reconcile, reports, sketches, weather
 from skyfare.plans import catalog, ingest, loads
 from skyfare.plans.data import StoredLayers, TripWeatherData
 from skyfare.session import new_workspace, prepare
@@ -257,6 +257,13 @@ def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def revenue_without_fare_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's revenue with and without trips whose total cannot be right; those are stored apart."""
+    sources, layers = seeded_store(spark, data_dir, "fare-errors", trips=True, weather_days=False)
+    loads.build_silver_trips(spark, layers)
+    return loads.set_fare_errors_apart(spark, layers)
+
+
 # --- Scheduled runs ---
 
 def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:

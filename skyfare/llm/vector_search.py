@@ -1,12 +1,12 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Candidates are indexed in blocks. In a block, each dimension's postings are
-cut into segments by the size of their impact (the component's magnitude).
-Segments are processed score-at-a-time, from the largest impact down, for a
-block of queries at once. What a candidate can still gain is bounded by the
-lengths of the query and of the candidate's unprocessed components, so once
-few candidates can still enter a query's top k, these are proven to be the
-only possible members, and are rescored exactly.
+Candidates are indexed in blocks. Each component is written as a sum of
+quantised impacts, so many steps of a large unit and then of ever smaller ones,
+and each impact is a posting in the segment of its unit. Segments are processed
+score-at-a-time, from the largest unit down, for many queries at once. What a
+candidate can still gain is bounded by the lengths of the query and of what the
+candidate has left in later segments. Once this proves that only few candidates
+can enter a query's top k, they are rescored exactly and the query is done.
 """
 
 from __future__ import annotations
@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+# Every candidate is copied once for each block of queries, so these are large.
 CANDIDATES_PER_BLOCK = 8192
-QUERIES_PER_BLOCK = 1024
-SEGMENTS = 4
+QUERIES_PER_BLOCK = 16384
+QUERIES_AT_ONCE = 256
+# The most steps of its unit that an impact has.
+STEPS = 128
 # Candidates left per query, as a multiple of k, at which exact rescoring is cheaper than going on.
 FEW = 8
 
@@ -34,36 +37,44 @@ def quantised(embedding: Column, scale: int = 256) -> Column:
 
 
 class ImpactIndex:
-    """A block of candidates whose components are cut into segments of falling impact."""
+    """A block of candidates whose components are split into segments of falling quantised impact."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids)
         self.ids, self.vectors = ids[order], vectors[order]
-        sizes = np.abs(self.vectors)
-        used = sizes[sizes > 0]
-        edges = np.unique(np.quantile(used, np.linspace(0, 1, SEGMENTS + 1)[1:-1])) if used.size else np.zeros(0)
-        level = np.searchsorted(edges, sizes, side="left")
-        # Postings are stored as columns: a component is in one segment and 0 in the others.
-        self.segments = [np.where(level == s, self.vectors, 0).astype(np.float64).T
-                         for s in range(len(edges), -1, -1)]
-        left = (self.vectors.astype(np.float64) ** 2).sum(1)
-        self.remaining = []
-        for segment in self.segments:
-            left = left - (segment ** 2).sum(0)
-            self.remaining.append(np.sqrt(np.maximum(left, 0)))
+        left = self.vectors.astype(np.float64)
+        self.lengths = np.sqrt((left ** 2).sum(1))
+        largest = np.abs(left).max(initial=1)
+        self.segments, self.remaining = [], []
+        unit = np.inf
+        while unit > 1:  # whole numbers have nothing left after steps of one
+            unit = max(2.0 ** np.ceil(np.log2(largest / STEPS)), 1.0)
+            impacts = np.rint(left / unit) * unit
+            left -= impacts
+            # Nearly every component has a posting, so a segment's lists are stored as dense rows, one per dimension.
+            self.segments.append(np.ascontiguousarray(impacts.T))
+            self.remaining.append(np.sqrt((left ** 2).sum(1)))
+            largest = unit / 2
+        self.ended = [0] * len(self.segments)  # queries that were done after each segment
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yields each query's id, with the ids and exact scores of its k best in this block."""
-        k = min(k + 1, len(self.ids))  # one more, as a query may meet itself
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            here = slice(start, start + QUERIES_AT_ONCE)
+            yield from self._search(query_ids[here], queries[here], min(k + 1, len(self.ids)))  # a query may meet itself
+
+    def _search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         open_, exact = np.arange(len(queries)), queries.astype(np.float64)
         lengths = np.sqrt((exact ** 2).sum(1))
         partial = np.zeros((len(queries), len(self.ids)))
         for at, segment in enumerate(self.segments):
             partial += exact[open_] @ segment
-            slack = lengths[open_, None] * self.remaining[at] * (1 + 1e-9) + 1e-6
+            # What later segments can add or take away, with room for rounding.
+            slack = lengths[open_, None] * (self.remaining[at] * (1 + 1e-9) + self.lengths * 1e-12) + 1e-6
             sure = np.partition(partial - slack, -k, axis=1)[:, -k]
             possible = partial + slack >= sure[:, None]
             done = (possible.sum(1) <= FEW * k) | (at == len(self.segments) - 1)
+            self.ended[at] += int(done.sum())
             for row in np.flatnonzero(done):
                 members, query = np.flatnonzero(possible[row]), open_[row]
                 scores = self.vectors[members] @ queries[query]

@@ -160,6 +160,20 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert vector_search.top_k(table.limit(0), F.lit(True)).isEmpty()
 
 
+def test_search_ends_on_proof_before_the_last_segment():
+    random_ = np.random.default_rng(9)
+    vectors = random_.normal(size=(4_000, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.int64)
+    vectors[:50] *= 10 ** 6  # some are far longer, so all others lie in the lower segments
+    for rows in (vectors[50:], vectors):
+        index, ids = vector_search.ImpactIndex(np.arange(len(rows)), rows), np.arange(0, len(rows), 9)
+        for query, found, scores in index.search(ids, rows[ids], 5):
+            every = rows @ rows[query]
+            best = [i for i in np.lexsort((np.arange(len(rows)), -every)) if i != query][:5]
+            assert found[:5].tolist() == best and scores[:5].tolist() == every[best].tolist()
+        assert sum(index.ended) == len(ids) and index.ended[-1] < 0.1 * len(ids)
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     random.seed(6)
     base = [f"w{i}" for i in range(120)]

@@ -71,9 +71,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", d
                    .select("host", "path", "suffix", F.explode(_folders(F.col("path"), most_folders)).alias("folder"))
                    .select("host", "path", _digest(F.concat("suffix", "folder")).alias("digest"))
                    .withColumn("prefix", F.substring("digest", 1, PREFIX_HEX_DIGITS)))
+    # Rows meet on the short prefix. Digests are all of one length, so startswith confirms that they are equal
+    # without becoming a second, longer key of the join.
     fitting = expressions.join(
         keyed.drop("folder"),
-        (F.col("prefix") == F.col("rule_prefix")) & (F.col("digest") == F.col("rule_digest"))
+        (F.col("prefix") == F.col("rule_prefix")) & F.startswith(F.col("digest"), F.col("rule_digest"))
         & F.startswith(F.col("path"), F.col("rule_path")))
     rule = F.concat("rule_host", "rule_path")
     best = fitting.groupBy("host", "path").agg(

@@ -112,6 +112,17 @@ def log_binomial_cdf(k: Column, n: Column, p: Column) -> Column:
     return F.when(k < n * p, term + F.log(ratios)).otherwise(0.0)
 
 
+def most_false_rejections(k: Column, n: Column, limit: float | Column) -> Column:
+    """The largest share of good documents that may be rejected if k of n were, with ln(error) = limit; by bisection."""
+    def halved(ends: Column, _: Column) -> Column:
+        return let((ends["low"] + ends["high"]) / 2, lambda p: F.when(
+            log_binomial_cdf(k, n, p) <= limit, F.struct(ends["low"].alias("low"), p.alias("high")))
+            .otherwise(F.struct(p.alias("low"), ends["high"].alias("high"))))
+
+    ends = F.struct((k / n).alias("low"), F.lit(1.0).alias("high"))
+    return F.when(k < n, F.aggregate(F.sequence(F.lit(1), F.lit(40)), ends, halved, lambda e: e["high"])).otherwise(1.0)
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
     """Chooses cutoffs from labelled documents: one row per stratum with `cutoffs`, a map from rule to cutoff.
 
@@ -124,6 +135,10 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", r
     The row with a null stratum is fitted to all labels and holds for strata
     without labels. A stratum whose labels are too few to prove anything takes
     its cutoffs from there, except those that visibly reject its good documents.
+
+    `guarantees` tells for each cutoff in the map whether the stratum's own labels
+    prove it (own), and the largest share of the stratum's good documents that it
+    may reject by these labels (false_rejection). All hold at once, up to risk.error.
     """
     values = F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*(_rule_values()[r] for r in RULES)))
     grid = F.array(*map(F.lit, CUTOFFS))
@@ -139,7 +154,8 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", r
     counts = stored(counts, "quality-counts")
     strata = counts.agg(F.count_distinct("stratum")).first()[0]
     if not strata:
-        return counts.sparkSession.createDataFrame([], "stratum string, cutoffs map<string, double>")
+        return counts.sparkSession.createDataFrame(
+            [], "stratum string, cutoffs map<string, double>, guarantees map<string, struct<own: boolean, false_rejection: double>>")
 
     # From here on there are at most strata x rules x cutoffs rows.
     together = counts.groupBy(F.lit(None).cast("string").alias("stratum"), "rule", "step").agg(
@@ -164,12 +180,19 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", r
                     .withColumn("enough", F.col("n") * F.log(1 - share) <= limit), "quality-tests")
     common = tested.where("stratum is null").select("rule", "cutoff", F.col("surplus").alias("common"))
     borrowed = F.when(F.col("k") <= F.ceil(share * F.col("n")), F.col("common"))
+    # Which cutoff is taken depends on the labels, so the bound has to hold for every cutoff.
+    bound = most_false_rejections(F.col("best.k"), F.col("best.n"), limit - F.log(F.lit(len(CUTOFFS))))
+    guarantee = F.struct(F.col("best.enough").alias("own"),
+                         F.when(F.col("best.enough"), F.least(bound, share)).otherwise(bound).alias("false_rejection"))
+
+    def by_rule(value: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("best").isNotNull(), F.struct("rule", value.alias("value")))))
+
     return (tested.join(common, ["rule", "cutoff"])
             .withColumn("surplus", F.when(F.col("enough"), F.col("surplus")).otherwise(borrowed))
-            .groupBy("stratum", "rule").agg(F.max(F.when(F.col("surplus").isNotNull(), F.struct("surplus", "cutoff"))).alias("best"))
-            .groupBy("stratum")
-            .agg(F.map_from_entries(F.collect_list(F.when(
-                F.col("best").isNotNull(), F.struct("rule", F.col("best.cutoff").alias("cutoff"))))).alias("cutoffs")))
+            .groupBy("stratum", "rule").agg(F.max(F.when(
+                F.col("surplus").isNotNull(), F.struct("surplus", "cutoff", "k", "n", "enough"))).alias("best"))
+            .groupBy("stratum").agg(by_rule(F.col("best.cutoff")).alias("cutoffs"), by_rule(guarantee).alias("guarantees")))
 
 
 def judge_texts(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -106,7 +106,15 @@ def test_cutoffs_for_languages_with_few_labels(spark):
     rows = [(i, lang, 100, 500, 100 * (i % 5 == 0 or lang == "xx"), 0, 0, 5) for i, lang in enumerate(langs)]
     measured = spark.createDataFrame(rows + [(9000 + i, "new", 100, 500, 100 * i, 0, 0, 5) for i in (0, 1)], columns)
     labels = spark.createDataFrame([(r[0], int(r[0] % 5 > 0)) for r in rows], "doc_id long, quality int")
-    judged = quality_rules.judge_texts(measured, quality_rules.fit_cutoffs(measured, labels))
+    cutoffs = quality_rules.fit_cutoffs(measured, labels).checkpoint()
+    proven = {r.stratum: {(g.own, round(g.false_rejection, 4)) for g in r.guarantees.values()} for r in cutoffs.collect()}
+    # None of n good documents was rejected, so the bound for an error of e is 1 - e ** (1 / n). There are five strata
+    # with the one for all labels, and three rules. All labels together prove the third of 1 % that each rule may reject.
+    error = 0.05 / (5 * 3 * len(quality_rules.CUTOFFS))
+    assert proven["fr"] == {(False, round(1 - error ** (1 / 80), 4))}
+    assert proven["en"] == {(False, round(1 - error ** (1 / 1680), 4))}
+    assert proven["xx"] == set() and proven[None] == {(True, 0.0033)}
+    judged = quality_rules.judge_texts(measured, cutoffs)
     assert {tuple(r) for r in judged.groupBy("lang", "kept").count().collect()} == {
         ("en", True, 1680), ("en", False, 420), ("de", True, 1680), ("de", False, 420), ("fr", True, 80), ("fr", False, 20),
         ("xx", True, 3), ("new", True, 1), ("new", False, 1)}

@@ -14,7 +14,8 @@ MISSING_CODES = {"temp": 9999.9, "wdsp": 999.9, "prcp": 99.99}
 LEAST_SHARED_DAYS = 30
 
 
-def _reading(column: str) -> Column:
+def reading(column: str) -> Column:
+    """A station reading as a number; codes for missing values and text that is no finite number are NULL."""
     value = fx.safe_double(F.col(column), (MISSING_CODES[column],))
     return F.when(F.abs(value) < float("inf"), value)
 
@@ -28,7 +29,7 @@ def weather_from_backup_station(spark: SparkSession, readings: DataFrame, window
     difference in daily temperature over all dates shared with the station, at
     least least_shared_days of them. Without one, all columns but date are NULL.
     """
-    station_days = (readings.select("wban", "date", *[_reading(c).alias(c) for c in MISSING_CODES])
+    station_days = (readings.select("wban", "date", *[reading(c).alias(c) for c in MISSING_CODES])
                     .where("temp is not null").groupBy("wban", "date")
                     .agg(F.avg("temp").alias("avg_temp"), F.avg("wdsp").alias("avg_wind_speed"),
                          F.sum("prcp").alias("total_precipitation")).checkpoint())

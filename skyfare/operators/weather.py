@@ -93,14 +93,11 @@ def latest_successful_fetch(payloads: DataFrame) -> DataFrame:
             .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank"))
 
 
-def parse_weather_payloads(payloads: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Raw weather records from landed fallback responses, one per requested date.
+def payload_days(payloads: DataFrame) -> DataFrame:
+    """The first day of each date's latest successful response: date, day, day_keys (its fields as text), precipitation.
 
-    The first element of `days` gives the record: the day's maximum as
-    temperature, humidity rounded half away from zero, wind speed unconverted,
-    precipitation (0.0 when the key is absent, NULL when it is an explicit
-    null) and the condition text unchanged. A date fails, giving no row, when
-    its payload is NULL, not JSON, or holds no day.
+    Precipitation is 0.0 when its key is absent and NULL when it is an explicit
+    null. A date is missing when its payload is NULL, not JSON, or holds no day.
     """
     # Read as the one element of an array: text after the document then makes it invalid or adds elements.
     wrapped = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
@@ -112,18 +109,29 @@ def parse_weather_payloads(payloads: DataFrame, now: dt.datetime | None = None)
         F.get(typed["days"], 0).alias("day"),
         F.get(as_text["days"], 0).alias("day_keys"),
     )
+    known = F.map_contains_key(F.col("day_keys"), "precip")
+    return (parsed.where(F.col("day").isNotNull())
+            .withColumn("precipitation", F.when(known, F.col("day")["precip"]).otherwise(F.lit(0.0))))
+
+
+def parse_weather_payloads(payloads: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Raw weather records from landed fallback responses, one per requested date.
+
+    The first element of `days` gives the record: the day's maximum as
+    temperature, humidity rounded half away from zero, wind speed unconverted,
+    precipitation and the condition text unchanged. Dates without a usable
+    response (see payload_days) give no row.
+    """
     day = F.col("day")
-    precip = F.when(F.map_contains_key(F.col("day_keys"), "precip"), day["precip"]).otherwise(F.lit(0.0))
-    return (parsed.where(day.isNotNull())
-            .select(
-                "date",
-                day["tempmax"].alias("temperature"),
-                F.round(day["humidity"]).cast("long").alias("humidity"),
-                day["windspeed"].alias("wind_speed"),
-                precip.alias("precipitation"),
-                day["conditions"].alias("weather_condition"),
-                load_time(now).alias("ingestion_timestamp"),
-            ))
+    return payload_days(payloads).select(
+        "date",
+        day["tempmax"].alias("temperature"),
+        F.round(day["humidity"]).cast("long").alias("humidity"),
+        day["windspeed"].alias("wind_speed"),
+        "precipitation",
+        day["conditions"].alias("weather_condition"),
+        load_time(now).alias("ingestion_timestamp"),
+    )
 
 
 def stored_dates(raw_weather: DataFrame, window: AnalysisWindow | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, MIN_WEATHER_DAYS
-from skyfare.operators import backup_station, durations, fare_errors, quality, raw, reconcile, reports, sketches, weather
+from skyfare.operators import backup_station, corrected_weather as corrections, durations, fare_errors, quality, raw, reconcile, reports, sketches, weather
 from skyfare.plans import catalog, ingest, loads
 from skyfare.plans.data import StoredLayers, TripWeatherData
 from skyfare.session import new_workspace, prepare
@@ -119,6 +119,15 @@ def weather_from_backup_station(spark: SparkSession, data_dir: str) -> DataFrame
         prepare(spark), SourceTables(spark, data_dir).station_readings())
 
 
+def corrected_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's weather without the load's known errors, from a table of its own."""
+    sources, layers = fresh_store(spark, data_dir, "corrected")
+    table = layers.path("silver", "corrected_weather")
+    overwrite(corrections.corrected_weather(sources.station_readings(), sources.forecast_payloads(),
+                                            TripWeatherData(spark, data_dir).silver_trips), table)
+    return spark.read.parquet(table)
+
+
 # --- Trip loads and layer builds ---
 
 def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from skyfare.operators import analytics, backup_station, comparisons, fare_errors, fleet, quality, raw, reconcile, reports, shifts, weather
+from skyfare.operators import analytics, backup_station, comparisons, corrected_weather, fare_errors, fleet, quality, raw, reconcile, reports, shifts, weather
 from skyfare.plans import analysis, dashboard, runs, streams
 from skyfare.streaming import trips as stream_sql
 
@@ -72,6 +72,7 @@ PAIRS = {
     "matched_rainy_days": (analysis.matched_rainy_days, comparisons.MATCHED_RAINY_DAYS_SQL, False),
     "daily_slowdown": (analysis.daily_slowdown, comparisons.DAILY_SLOWDOWN_SQL, False),
     "revenue_without_fare_errors": (runs.revenue_without_fare_errors, fare_errors.REVENUE_WITHOUT_FARE_ERRORS_SQL, False),
+    "corrected_weather": (runs.corrected_weather, corrected_weather.CORRECTED_WEATHER_SQL, False),
     "reconcile_layers": (runs.reconcile_layers, reconcile.RECONCILE_LAYERS_SQL, False),
     "weather_from_backup_station": (runs.weather_from_backup_station,
                                     backup_station.WEATHER_FROM_BACKUP_STATION_SQL, False),

@@ -19,15 +19,13 @@ from skyfare import schemas
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators import raw
 from skyfare.sources.layers import overwrite
+from skyfare.sources.tables import landed_file_stream
 
 
 def trip_file_stream(spark: SparkSession, landing_dir: str, pattern: str = "trip_records*.parquet",
                      files_per_batch: int | None = None) -> DataFrame:
     """Trip export files landing in a folder, read with the declared source schema."""
-    reader = spark.readStream.schema(schemas.TRIP_RECORDS).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return landed_file_stream(spark, landing_dir, pattern, schemas.TRIP_RECORDS, files_per_batch)
 
 
 def start_raw_trip_load(stream: DataFrame, table_path: str, checkpoint: str,

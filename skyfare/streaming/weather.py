@@ -23,6 +23,7 @@ from skyfare import schemas
 from skyfare.config import DEFAULT_STATION, DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators import silver, weather
 from skyfare.sources.layers import append, read_or_empty, read_table
+from skyfare.sources.tables import landed_file_stream
 
 STATION, PAYLOAD = "station", "payload"
 
@@ -32,11 +33,9 @@ def landed_weather_stream(spark: SparkSession, landing_dir: str, station: str =
                           payloads_pattern: str = "forecast_payloads*.parquet",
                           files_per_batch: int | None = None) -> DataFrame:
     """Station readings (of one station) and fallback responses landing in a folder, as one envelope stream."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    readings = (spark.readStream.schema(schemas.STATION_READINGS).options(pathGlobFilter=readings_pattern, **limit)
-                .parquet(landing_dir).where(F.col("wban") == station))
-    payloads = (spark.readStream.schema(schemas.FORECAST_PAYLOADS).options(pathGlobFilter=payloads_pattern, **limit)
-                .parquet(landing_dir))
+    readings = landed_file_stream(spark, landing_dir, readings_pattern, schemas.STATION_READINGS,
+                                  files_per_batch).where(F.col("wban") == station)
+    payloads = landed_file_stream(spark, landing_dir, payloads_pattern, schemas.FORECAST_PAYLOADS, files_per_batch)
     return (readings.select(F.lit(STATION).alias("kind"), "date",
                             F.to_json(F.struct(*readings.columns)).alias("body"))
             .unionByName(payloads.select(F.lit(PAYLOAD).alias("kind"), F.col("requested_date").alias("date"),

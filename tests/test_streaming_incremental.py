@@ -7,11 +7,12 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from skyfare import schemas
 from skyfare.operators import gold, raw, silver
-from skyfare.plans import incremental, ingest, loads
+from skyfare.plans import incremental, ingest, loads, streams
 from skyfare.session import new_workspace
 from skyfare.sources.layers import Layers
 from skyfare.sources.tables import SourceTables, table_path
@@ -72,6 +73,25 @@ def test_hourly_counts_stream_counts_every_loadable_row(spark, small_dir):
     assert counts.agg(F.sum("trips")).first()[0] == loadable.count()
 
 
+def test_streams_read_tables_that_land_as_folders_of_part_files(spark, small_dir):
+    sources, landing = SourceTables(spark, small_dir), new_workspace(spark, "test-folders")
+    for name in ("trip_records", "station_readings", "forecast_payloads"):
+        getattr(sources, name)().repartition(3).write.parquet(table_path(landing, name))
+    counts = streams.streaming_hourly_trip_counts(spark, landing)
+    assert _rows(counts) == _rows(streams.streaming_hourly_trip_counts(spark, small_dir))
+    assert counts.agg(F.sum("trips")).first()[0] == raw.loadable(sources.trip_records()).count()
+    staging = os.path.join(landing, "staged")
+    weather_streams.stage_landed_weather(weather_streams.landed_weather_stream(spark, landing), staging,
+                                         os.path.join(landing, "checkpoint"))
+    assert {r["kind"] for r in spark.read.parquet(staging).select("kind").distinct().collect()} == {
+        weather_streams.STATION, weather_streams.PAYLOAD}
+
+
+def test_a_missing_landing_folder_is_an_error(spark):
+    with pytest.raises(AnalysisException):
+        trip_streams.trip_file_stream(spark, os.path.join(new_workspace(spark, "test-missing"), "none"))
+
+
 def _new_weather(spark, sources, layers):
     stored = spark.read.schema(schemas.RAW_WEATHER).parquet(layers.raw_weather)
     return _rows(stored.join(sources.weather_loaded().select("date").distinct(), "date", "left_anti")

@@ -67,40 +67,55 @@ def read_silver_trips(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_path: str,
-                       before_write: Callable[[DataFrame], None] = lambda dates: None) -> DataFrame:
+                       before_write: Callable[[DataFrame], None] = lambda dates: None,
+                       by_day: bool = False) -> DataFrame:
     """Upserts an increment of raw trips into silver trips; returns the trip dates it rewrote.
 
-    before_write gets these dates before anything is written.
+    before_write gets these dates before anything is written. by_day says that the increment
+    is read from day folders, so that its rows need not be gathered by day again.
+
+    Only trips of which the table holds another version compete. They are found from
+    hashes, so that neither the table nor the increment is shuffled as a whole.
     """
-    incoming = silver.silver_trips(increment_raw).checkpoint(eager=True)
+    incoming = silver.silver_trips_in_place(increment_raw).checkpoint(eager=True)
     current = read_silver_trips(spark, silver_path)
     if current is None:
         dates = incoming.select("trip_date").distinct().checkpoint(eager=True)
         before_write(dates)
-        overwrite_partitions(incoming, silver_path, ["trip_date"])
+        overwrite_partitions(incoming, silver_path, ["trip_date"], in_place=by_day)
         return dates
     # Find the days holding stored versions of the incoming keys from two columns only, then read
     # whole rows from just those day partitions.
-    keys = incoming.select(F.col("unique_key").alias("_key")).distinct()
-    index = current.select("unique_key", "trip_date")
-    old_days = index.join(keys, index["unique_key"].eqNullSafe(keys["_key"]), "left_semi").select("trip_date").distinct()
-    stored = (_on_days(current, old_days).join(keys, current["unique_key"].eqNullSafe(keys["_key"]), "left_semi")
-              .checkpoint(eager=True))
+    key = silver.key_hash().alias("_hash")
+    versions = incoming.select(key, silver.version_hash(incoming).alias("_new"))
+    old_days = current.select(key, "trip_date").join(versions, "_hash", "left_semi").select("trip_date").distinct()
+    old = _on_days(current, old_days)
+    known = (versions.join(old.select(key, silver.version_hash(old).alias("_old")), "_hash")
+             .groupBy("_hash").agg(F.bool_and(F.col("_new") == F.col("_old")).alias("_same")).checkpoint(eager=True))
+    rivals = silver.copied(known.where("not _same").select("_hash").checkpoint(eager=True))
+
+    def rows(trips: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+        return trips.withColumn("_hash", silver.key_hash()).join(hashes, "_hash", how).drop("_hash")
+
+    fresh = (rows(incoming, silver.copied(known.select("_hash")), "left_anti") if incoming.count() > known.count()
+             else incoming.limit(0))
+    stored = rows(old, rivals, "left_semi").checkpoint(eager=True)
     tie_break = [c for c in schemas.RAW_TRIP_COLUMNS
                  if c not in ("unique_key", "trip_start_timestamp", "payment_type")]
-    winners = silver.keep_latest(stored.unionByName(incoming), "unique_key", "trip_start_timestamp", tie_break)
+    winners = silver.keep_latest(stored.unionByName(rows(incoming, rivals, "left_semi")), "unique_key",
+                                 "trip_start_timestamp", tie_break).checkpoint(eager=True)
     # A key whose stored row wins again changes nothing.
-    gained, lost = winners.subtract(stored), stored.subtract(winners)
-    gained, lost = gained.checkpoint(eager=True), lost.checkpoint(eager=True)
-    affected = gained.select("trip_date").union(lost.select("trip_date")).distinct().checkpoint(eager=True)
+    changed = winners.subtract(stored).union(stored.subtract(winners))
+    affected = fresh.select("trip_date").union(changed.select("trip_date")).distinct().checkpoint(eager=True)
     if affected.isEmpty():
         return affected
     before_write(affected)
-    changed = gained.select("unique_key").union(lost.select("unique_key")).distinct().toDF("_key")
-    kept = _on_days(current, affected).join(changed, current["unique_key"].eqNullSafe(changed["_key"]), "left_anti")
+    kept = rows(_on_days(current, affected), rivals, "left_anti")
+    won = _on_days(winners, affected).hint("rebalance", "trip_date")
     # Spark cannot overwrite what the same plan reads, so the new content is stored first.
-    content = kept.unionByName(gained).checkpoint(eager=True)
-    overwrite_partitions(content, silver_path, ["trip_date"])
+    content = (kept.unionByName(fresh if by_day else fresh.hint("rebalance", "trip_date")).unionByName(won)
+               .checkpoint(eager=True))
+    overwrite_partitions(content, silver_path, ["trip_date"], in_place=True)
     emptied = affected.join(content.select("trip_date").distinct(), "trip_date", "left_anti")
     clear_partitions(spark, silver_path, "trip_date", [r[0] for r in emptied.collect()], schemas.SILVER_TRIPS)
     return affected
@@ -178,7 +193,7 @@ def merge_new_loads(spark: SparkSession, layers: Layers) -> DataFrame:
     increment = read_or_empty(spark, layers.raw_trips, with_load).where(F.col("load_id").isin(new))
     with ledger.rewriting("silver trips"):
         dates = merge_silver_trips(spark, increment.select(*schemas.RAW_TRIPS.names), layers.silver_trips,
-                                   lambda dates: _log_change(dates, layers, change))
+                                   lambda dates: _log_change(dates, layers, change), by_day=len(new) == 1)
     ledger.note("trip load", new, "merged")
     return dates
 

@@ -218,3 +218,50 @@ def test_an_interrupted_trip_load_is_done_again(spark, small_dir, raw_trips, mon
     assert loads.load_raw_trips(spark, sources, layers)
     assert _rows(loads.read_raw_trips(spark, layers)) == _rows(raw_trips)
     assert not loads.load_raw_trips(spark, sources, layers)
+
+
+@pytest.fixture(scope="module")
+def repeated_trips(spark, raw_trips):
+    """Trips of five days in day order, some made up: other versions, on other days too, and trips without a key."""
+    trips = raw_trips.where("trip_date < '2023-06-06'").dropDuplicates(["unique_key"])
+    some = trips.where(F.crc32("unique_key") % 5 == 0)
+    later = some.withColumns({"trip_start_timestamp": F.expr("trip_start_timestamp + interval 1 day"),
+                              "trip_date": F.date_add("trip_date", 1)})
+    keyless = some.withColumn("unique_key", F.lit(None).cast("string"))
+    # Same numbers, but in another column.
+    moved = some.withColumns({"fare": F.lit(None).cast("double"), "extras": F.col("fare")})
+    return (trips.unionByName(later).unionByName(keyless).unionByName(moved)
+            .repartitionByRange(5, "trip_date").checkpoint(eager=True))
+
+
+@pytest.mark.parametrize("copied_keys", [silver.MAX_COPIED_KEYS, 0])
+def test_comparing_only_repeated_keys_gives_the_same_silver_trips(spark, repeated_trips, monkeypatch, copied_keys):
+    monkeypatch.setattr(silver, "MAX_COPIED_KEYS", copied_keys)
+    want = _rows(silver.silver_trips(repeated_trips))
+    assert _rows(silver.silver_trips_in_place(repeated_trips)) == want
+    path = Layers(new_workspace(spark, "test-repeated")).silver_trips
+    for part in (F.crc32("taxi_id") % 2 == 0, F.crc32("taxi_id") % 2 == 1, F.col("fare").isNull()):
+        incremental.merge_silver_trips(spark, repeated_trips.where(part), path)
+    assert _rows(incremental.read_silver_trips(spark, path)) == want
+
+
+def test_trips_with_a_key_of_their_own_are_not_shuffled(spark, repeated_trips):
+    once = repeated_trips.groupBy("unique_key").count().where("count = 1").select("unique_key")
+    before = repeated_trips.select("unique_key", F.spark_partition_id().alias("task"))
+    after = silver.silver_trips_in_place(repeated_trips).select("unique_key", F.spark_partition_id().alias("task"))
+    assert _rows(after.checkpoint().join(once, "unique_key")) == _rows(before.checkpoint().join(once, "unique_key"))
+
+
+def test_only_trips_with_another_stored_version_compete_in_a_merge(spark, repeated_trips, monkeypatch):
+    path = Layers(new_workspace(spark, "test-rivals")).silver_trips
+    trips = repeated_trips.where("unique_key is not null").dropDuplicates(["unique_key"]).checkpoint(eager=True)
+    incremental.merge_silver_trips(spark, trips, path)
+    competing, keep_latest = [], silver.keep_latest
+
+    def counted(rows, *args):
+        competing.append(rows.count())
+        return keep_latest(rows, *args)
+
+    monkeypatch.setattr(silver, "keep_latest", counted)
+    assert incremental.merge_silver_trips(spark, trips, path).isEmpty()
+    assert sum(competing) == 0

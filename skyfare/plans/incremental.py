@@ -82,7 +82,7 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
     if current is None:
         dates = incoming.select("trip_date").distinct().checkpoint(eager=True)
         before_write(dates)
-        overwrite_partitions(incoming, silver_path, ["trip_date"], in_place=by_day)
+        overwrite_partitions(incoming, silver_path, ["trip_date"], by_day)
         return dates
     # Find the days holding stored versions of the incoming keys from two columns only, then read
     # whole rows from just those day partitions.
@@ -115,7 +115,7 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
     # Spark cannot overwrite what the same plan reads, so the new content is stored first.
     content = (kept.unionByName(fresh if by_day else fresh.hint("rebalance", "trip_date")).unionByName(won)
                .checkpoint(eager=True))
-    overwrite_partitions(content, silver_path, ["trip_date"], in_place=True)
+    overwrite_partitions(content, silver_path, ["trip_date"], True)
     emptied = affected.join(content.select("trip_date").distinct(), "trip_date", "left_anti")
     clear_partitions(spark, silver_path, "trip_date", [r[0] for r in emptied.collect()], schemas.SILVER_TRIPS)
     return affected

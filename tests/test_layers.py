@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from skyfare.operators import gold
 from skyfare.session import new_workspace
 from skyfare.sources.layers import overwrite, pack_ids, unpack_ids
 
@@ -20,3 +21,12 @@ def test_ids_travel_as_bytes_and_arrive_as_they_were(spark):
     path = f"{new_workspace(spark, 'test-ids')}/trips"
     overwrite(trips, path, ["trip_date"])
     assert [(r.taxi_id, r.unique_key) for r in spark.read.parquet(path).orderBy("n").collect()] == [(c, c) for c in ids]
+
+
+def test_hourly_cabs_are_counted_from_one_row_per_cab_and_day(spark):
+    trips = spark.createDataFrame(
+        [("2023-06-01", hour, cab) for hour, cab in [(0, "a"), (0, "a"), (0, "b"), (23, "a"), (5, None), (None, "b")]],
+        "trip_date string, trip_hour long, taxi_id string")
+    assert {(r.taxi_id, r.hours) for r in gold.cab_hours(trips).collect()} == {("a", 1 | 1 << 23), ("b", 1)}
+    counted = gold._with_distinct_taxis(trips, ["trip_date", "trip_hour"], gold.trip_counts()).collect()
+    assert {r.trip_hour: (r.total_trips, r.unique_taxis) for r in counted} == {0: (3, 2), 23: (1, 1), 5: (1, 0), None: (1, 0)}

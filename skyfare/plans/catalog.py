@@ -55,15 +55,17 @@ def publish_layers(spark: SparkSession, layers: Layers, prefix: str = "") -> lis
     Publishing again replaces names and contents.
 
     Tables are the store's own folders, so sessions started after a load see it.
-    Only raw.trips is a copy, without the folder that each load has in the store;
-    it is as new as the last publishing.
+    Only raw.trips is as new as the last publishing, as each load has a folder of its
+    own in the store: it is the folder of a single load, or a copy of several.
     """
     raw_trips = loads.read_raw_trips(spark, layers)
-    copy = layers.path("published", "raw_trips")
-    overwrite(raw_trips, copy, ["trip_date"])
+    raw_folder = loads.only_trip_load(spark, layers)
+    if raw_folder is None:
+        raw_folder = layers.path("published", "raw_trips")
+        overwrite(raw_trips, raw_folder, ["trip_date"])
     trips, weather_days = loads.read_silver(spark, layers)
     tables = {
-        "raw.trips": (raw_trips, copy, "trip_date"),
+        "raw.trips": (raw_trips, raw_folder, "trip_date"),
         "raw.weather": (read_or_empty(spark, layers.raw_weather, schemas.RAW_WEATHER), layers.raw_weather, None),
         # A table's partition columns come last.
         "silver.trips": (trips.select(*[c for c in trips.columns if c != "trip_date"], "trip_date"),

@@ -12,6 +12,7 @@ from skyfare.plans import catalog, loads
 from skyfare.plans.data import StoredLayers
 from skyfare.session import new_workspace
 from skyfare.sources import Layers, SourceTables
+from skyfare.sources.layers import overwrite
 
 
 def test_new_sessions_read_published_layers(spark, small_dir):
@@ -62,3 +63,23 @@ def test_weather_loads_from_the_command_line(spark, small_dir):
     assert [str(row.date) for row in stored.collect()] == ["2023-12-31"]
     with pytest.raises(SystemExit):
         main([*arguments, "--from", "2023-12-01"])
+
+
+def test_a_single_load_is_published_without_a_copy(spark, small_dir):
+    def published() -> list[str]:
+        catalog.publish_layers(spark, layers, prefix="single_")
+        trips = spark.newSession().table("single_raw.trips")
+        stored = loads.read_raw_trips(spark, layers)
+        assert trips.columns == stored.columns and trips.count() == stored.count()
+        assert trips.exceptAll(stored).isEmpty()
+        return trips.inputFiles()
+
+    sources, layers = SourceTables(spark, small_dir), Layers(new_workspace(spark, "test-single"))
+    loads.load_raw_trips(spark, sources, layers)
+    loads.seed_raw_weather(spark, sources, layers)
+    loads.build_silver(spark, layers)
+    loads.build_gold(spark, layers)
+    assert all("/raw/trips/load_id=first/" in file for file in published())
+    # A second load, here of trips that the store has already, needs a copy to stand in one table.
+    overwrite(loads.read_raw_trips(spark, layers).limit(5), loads.trip_load_path(layers, "second"), ["trip_date"])
+    assert all("/published/raw_trips/" in file for file in published())

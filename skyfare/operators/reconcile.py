@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyfare.config import DEFAULT_WINDOW, AnalysisWindow
 from skyfare.operators.raw import LOADED, RAW_TRIPS_SQL, loadable, rejection_reason
-from skyfare.operators.silver import SILVER_TRIPS_SQL
+from skyfare.operators.silver import SILVER_TRIPS_SQL, key_hash, with_repeated_hash
 
 COUNTS = ["source_rows", "rejected_rows", "raw_rows", "superseded_rows", "silver_rows", "daily_trips", "hourly_trips"]
 
@@ -26,11 +26,14 @@ def reconcile_layers(source: DataFrame, raw_trips: DataFrame, silver_trips: Data
 
     one = F.lit(1)
     can_load = rejection_reason(window) == LOADED
-    # The row with the latest start stays, so the date of that start tells where a key counts.
-    winners = loadable(source, window).groupBy("unique_key").agg(F.max("trip_start_timestamp").alias("trip_start_timestamp"))
+    # Only rows whose key may occur again can be superseded. The row with the latest start
+    # stays, so the date of that start tells where a key counts.
+    starts = loadable(source, window).select("unique_key", "trip_start_timestamp")
+    rivals = with_repeated_hash(starts, key_hash())
+    winners = rivals.groupBy("unique_key").agg(F.max("trip_start_timestamp").alias("trip_start_timestamp"))
     parts = [
-        per_date(source, start_date, source_rows=one, rejected_rows=(~can_load).cast("int"),
-                 superseded_rows=can_load.cast("int")),
+        per_date(source, start_date, source_rows=one, rejected_rows=(~can_load).cast("int")),
+        per_date(rivals, start_date, superseded_rows=one),
         per_date(winners, start_date, superseded_rows=F.lit(-1)),
         per_date(raw_trips, start_date, raw_rows=one),
         per_date(silver_trips, start_date, silver_rows=one),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
-from skyfare.operators import gold
+from skyfare.operators import gold, quality, silver
 from skyfare.session import new_workspace
 from skyfare.sources.layers import overwrite, pack_ids, unpack_ids
 
@@ -30,3 +33,12 @@ def test_hourly_cabs_are_counted_from_one_row_per_cab_and_day(spark):
     assert {(r.taxi_id, r.hours) for r in gold.cab_hours(trips).collect()} == {("a", 1 | 1 << 23), ("b", 1)}
     counted = gold._with_distinct_taxis(trips, ["trip_date", "trip_hour"], gold.trip_counts()).collect()
     assert {r.trip_hour: (r.total_trips, r.unique_taxis) for r in counted} == {0: (3, 2), 23: (1, 1), 5: (1, 0), None: (1, 0)}
+
+
+@pytest.mark.parametrize("copied_keys", [silver.MAX_COPIED_KEYS, 0])
+def test_only_rows_whose_key_may_occur_again_are_compared(spark, monkeypatch, copied_keys):
+    monkeypatch.setattr(silver, "MAX_COPIED_KEYS", copied_keys)
+    rows = spark.createDataFrame([(k, n) for n, k in enumerate(["a", "b", None, "a", None, "c"])], "unique_key string, n int")
+    again = silver.with_repeated_hash(rows, silver.key_hash())
+    assert again.columns == rows.columns
+    assert sorted(r.n for r in again.collect()) == [0, 2, 3, 4]

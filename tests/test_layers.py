@@ -42,3 +42,14 @@ def test_only_rows_whose_key_may_occur_again_are_compared(spark, monkeypatch, co
     again = silver.with_repeated_hash(rows, silver.key_hash())
     assert again.columns == rows.columns
     assert sorted(r.n for r in again.collect()) == [0, 2, 3, 4]
+
+
+def test_a_file_lists_each_cab_once_however_many_there_are(spark):
+    cabs, path = 10_000, f"{new_workspace(spark, 'test-cabs')}/trips"
+    cab = F.crc32(F.col("id").cast("string")) % cabs
+    trips = spark.range(0, 4 * cabs, numPartitions=1).select(  # made-up cabs
+        F.sha2(cab.cast("string"), 512).alias("taxi_id"), F.lit("2023-06-01").alias("trip_date"))
+    overwrite(trips, path, ["trip_date"])
+    stored = sum(f.stat().st_size for f in Path(path.removeprefix("file:")).rglob("*.parquet"))
+    assert stored < cabs * 128
+    assert spark.read.parquet(path).select(*trips.columns).exceptAll(trips.withColumn("trip_date", F.to_date("trip_date"))).isEmpty()

@@ -53,3 +53,17 @@ def test_a_file_lists_each_cab_once_however_many_there_are(spark):
     stored = sum(f.stat().st_size for f in Path(path.removeprefix("file:")).rglob("*.parquet"))
     assert stored < cabs * 128
     assert spark.read.parquet(path).select(*trips.columns).exceptAll(trips.withColumn("trip_date", F.to_date("trip_date"))).isEmpty()
+
+
+def test_unique_check_compares_only_values_that_may_be_repeated(spark, monkeypatch):
+    compared, with_repeated_hash = [], quality.with_repeated_hash
+
+    def counted(rows, key):
+        found = with_repeated_hash(rows, key)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(quality, "with_repeated_hash", counted)
+    rows = spark.createDataFrame([(k,) for k in ["a", "b", "c", "b", None, None]], "k string")
+    assert [tuple(r) for r in quality.check_unique(rows, "k").collect()] == [("b", 2)]
+    assert compared == [2]

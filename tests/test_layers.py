@@ -67,3 +67,12 @@ def test_unique_check_compares_only_values_that_may_be_repeated(spark, monkeypat
     rows = spark.createDataFrame([(k,) for k in ["a", "b", "c", "b", None, None]], "k string")
     assert [tuple(r) for r in quality.check_unique(rows, "k").collect()] == [("b", 2)]
     assert compared == [2]
+
+
+def test_a_days_cabs_are_told_apart_by_their_ids_as_bytes(spark):
+    # made-up ids: a hexadecimal one, the same in capitals, and one of another form
+    trips = spark.createDataFrame([("2023-06-01", c) for c in ["0a", "0a", "0A", "cab 7", "cab 7", None]],
+                                  "trip_date string, taxi_id string")
+    cabs = gold._distinct_cabs(trips, ["trip_date"])
+    assert {(r.taxi_id, r._taxi_id_bytes) for r in cabs.collect()} == {(None, b"\n"), ("0A", None), ("cab 7", None)}
+    assert gold._with_distinct_taxis(trips, ["trip_date"], gold.trip_counts()).first()[1:] == (6, 3)

incremental_silver_trips: read each increment once

Symptom: A merge went through its increment three times, so an increment filtered from a large export scanned the whole export each time.
Evidence: Over 1,500,000 trips in five merges, 22.5 million of the 27,435,192 rows read were repeated scans of the export.
Fix: The increment is stored as it is read. In return only the table's own rows are stored before days are rewritten, not the new ones as well.
Effect: at 1 GB of input CPU 1030 -> 1013 s, shuffle 4.16 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 5.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3869 -> 3737 s, shuffle 24.86 -> 24.86 GB, spill 0.00 -> 0.00 GB, read 66.53 -> 32.77 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1097 -> 957 s, shuffle 3.97 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 5.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -77,7 +77,8 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
     Only trips of which the table holds another version compete. They are found from
     hashes, so that neither the table nor the increment is shuffled as a whole.
     """
-    incoming = silver.silver_trips_in_place(increment_raw).checkpoint(eager=True)
+    # An increment may be a small part of a large export, and is gone through three times: it is read once and stored.
+    incoming = silver.silver_trips_in_place(increment_raw.checkpoint(eager=True)).checkpoint(eager=True)
     current = read_silver_trips(spark, silver_path)
     if current is None:
         dates = incoming.select("trip_date").distinct().checkpoint(eager=True)
@@ -106,17 +107,19 @@ def merge_silver_trips(spark: SparkSession, increment_raw: DataFrame, silver_pat
                                  "trip_start_timestamp", tie_break).checkpoint(eager=True)
     # A key whose stored row wins again changes nothing.
     changed = winners.subtract(stored).union(stored.subtract(winners))
-    affected = fresh.select("trip_date").union(changed.select("trip_date")).distinct().checkpoint(eager=True)
+    fresh_days = fresh.select("trip_date").distinct().checkpoint(eager=True)
+    affected = fresh_days.union(changed.select("trip_date")).distinct().checkpoint(eager=True)
     if affected.isEmpty():
         return affected
     before_write(affected)
-    kept = rows(_on_days(current, affected), rivals, "left_anti")
-    won = _on_days(winners, affected).hint("rebalance", "trip_date")
-    # Spark cannot overwrite what the same plan reads, so the new content is stored first.
-    content = (kept.unionByName(fresh if by_day else fresh.hint("rebalance", "trip_date")).unionByName(won)
-               .checkpoint(eager=True))
+    # Spark cannot overwrite what the same plan reads, so the table's own rows are stored first.
+    kept = rows(_on_days(current, affected), rivals, "left_anti").checkpoint(eager=True)
+    won = _on_days(winners, affected)
+    content = (kept.unionByName(fresh if by_day else fresh.hint("rebalance", "trip_date"))
+               .unionByName(won.hint("rebalance", "trip_date")))
     overwrite_partitions(content, silver_path, ["trip_date"], True)
-    emptied = affected.join(content.select("trip_date").distinct(), "trip_date", "left_anti")
+    filled = fresh_days.union(kept.select("trip_date")).union(won.select("trip_date")).distinct()
+    emptied = affected.join(filled, "trip_date", "left_anti")
     clear_partitions(spark, silver_path, "trip_date", [r[0] for r in emptied.collect()], schemas.SILVER_TRIPS)
     return affected
 

@@ -265,3 +265,20 @@ def test_only_trips_with_another_stored_version_compete_in_a_merge(spark, repeat
     monkeypatch.setattr(silver, "keep_latest", counted)
     assert incremental.merge_silver_trips(spark, trips, path).isEmpty()
     assert sum(competing) == 0
+
+
+def test_a_merge_reads_its_increment_once(spark, repeated_trips):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(key):
+        read.add(1)
+        return True
+
+    path = Layers(new_workspace(spark, "test-read-once")).silver_trips
+    first, second = repeated_trips.where("trip_date < '2023-06-04'"), repeated_trips.where("trip_date >= '2023-06-03'")
+    for part in (first, second):
+        read.value = 0
+        incremental.merge_silver_trips(spark, part.where(counted.asNondeterministic()("unique_key")), path)
+        assert read.value == part.count()
+    assert _rows(incremental.read_silver_trips(spark, path)) == _rows(silver.silver_trips(repeated_trips))

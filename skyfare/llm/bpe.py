@@ -4,7 +4,8 @@ A word's BPE encoding has one last token for each of its prefixes, and the
 last token of a prefix follows from those of shorter prefixes: it is the
 suffix token that can stand next to the last token of what precedes it. So
 the distinct words of a batch, visited as a trie in depth-first order, need
-one small step per trie node, and words that share a prefix share its steps.
+one small step at most per trie node, and words that share a prefix share its
+steps. Prefixes at which no candidate token begins need none.
 Splitting into words and normalising follow the tokenizer file.
 """
 
@@ -14,7 +15,7 @@ import json
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +31,9 @@ OTHER_BREAKS = re.compile(r"[\x1c-\x1f]")
 CACHED_CHUNKS = 250_000
 CACHED_FITS = 400_000
 SLICE_CHARS = 1_000_000
+# Tokens are told apart by so many last characters when the longest that can end somewhere is looked up.
+ENDING = 3
+LONG_WORD = 100
 
 
 class TrieEncoder:
@@ -41,7 +45,7 @@ class TrieEncoder:
         self.suffix: str = model["end_of_word_suffix"] or ""
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self.longest = max(map(len, self.vocab))
+        self.longest = self.longest_by_ending()
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         marks = "|".join(map(re.escape, self.special))
@@ -51,6 +55,17 @@ class TrieEncoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def longest_by_ending(self) -> dict[str, int]:
+        """How long the tokens with each ending can be: three characters, and the end-of-word suffix where it stands."""
+        longest: dict[str, int] = {}
+        for token in self.vocab:
+            # A token that ends in the suffix may end a word or, if the text is like that, stand inside one.
+            for suffix in {"", self.suffix if token.endswith(self.suffix) else ""}:
+                body = token[:len(token) - len(suffix)]
+                ending = body[-ENDING:] + suffix
+                longest[ending] = max(len(body), longest.get(ending, 0))
+        return longest
+
     def merge(self, symbols: list[str]) -> list[str]:
         """Plain BPE: joins the best-ranked neighbours until none can be joined."""
         while len(symbols) > 1:
@@ -74,25 +89,30 @@ class TrieEncoder:
         self.fits[left, right] = found = self.merge([s for token in apart for s in self.symbols(token)]) == apart
         return found
 
-    def last_token(self, word: str, end: int, path: list[str], suffix: str) -> str:
-        """The last token of word[:end], given those of all shorter prefixes in path."""
+    def last_token(self, word: str, end: int, path: list[str | None], suffix: str) -> str:
+        """The last token of word[:end]. Those of shorter prefixes are in path, or are added when needed."""
         vocab, fits, head = self.vocab, self.fits, word[:end] + suffix
-        for start in range(max(0, end - self.longest), end):
+        longest = self.longest.get(word[max(0, end - ENDING):end] + suffix, ENDING)
+        for start in range(max(0, end - longest), end):
             token = head[start:]
             if token in vocab:
-                known = fits.get((path[start], token))
-                if known or known is None and self.fit(path[start], token):
+                left = path[start]
+                if left is None:
+                    left = path[start] = self.last_token(word, start, path, "")
+                known = fits.get((left, token))
+                if known or known is None and self.fit(left, token):
                     return token
         raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Packed ids of distinct words, given in the tokenizer's byte alphabet.
 
-        Sorted words visit their trie depth first; path holds the last token
-        of every prefix from the root to the current node.
+        Sorted words visit their trie depth first; path holds the last token of every
+        prefix from the root to the current node, or None while nothing has asked for it.
         """
         found: dict[str, bytes] = {}
-        path, before, vocab, suffix, last = [""], "", self.vocab, self.suffix, self.last_token
+        path: list[str | None] = [""]
+        before, vocab, suffix, last = "", self.vocab, self.suffix, self.last_token
         for word in sorted(words):
             size, shared = len(word), 0
             most = min(len(path) - 1, size - 1)
@@ -102,8 +122,10 @@ class TrieEncoder:
                 while before[shared] == word[shared]:
                     shared += 1
             del path[shared + 1:]
-            for end in range(shared + 1, size):
-                path.append(last(word, end, path, ""))
+            path += [None] * (size - 1 - shared)
+            if size > LONG_WORD:  # asking back from its end could go too deep
+                for end in range(1, size):
+                    path[end] = path[end] or last(word, end, path, "")
             token = last(word, size, path, suffix)
             ids, end = [vocab[token]], size - len(token) + len(suffix)
             while end:
@@ -144,7 +166,7 @@ class TrieEncoder:
         cut = self.pieces(plain) if plain else []
         words = set(simple.values()).union(*cut)
         # A known text of plain lower-case letters is a word under the same name.
-        ids = {w: known[w] for w in words.intersection(known) if w.isascii() and w.isalpha()}
+        ids = {w: known[w] for w in known.keys() & words if w.isascii() and w.isalpha()}
         ids |= self.encode_words(words.difference(ids))
         for chunk, word in simple.items():
             known[chunk] = known[word] = ids[word]
@@ -162,7 +184,7 @@ class TrieEncoder:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
         new = set().union(*split).difference(known)
-        again = new.intersection(older)
+        again = older.keys() & new  # goes through the new chunks, not through all older ones
         known.update((chunk, older[chunk]) for chunk in again)
         self.learn(new.difference(again))
         return [b"".join([known[chunk] for chunk in chunks]) for chunks in split]
@@ -188,7 +210,8 @@ def texts_of(tokenizer: Tokenizer, packed: list[bytes | None]) -> list[str]:
     """The text that the tokenizer gives for each row of packed ids, special tokens included."""
     rows = [struct.unpack(f"<{len(p or b'') // 4}I", p or b"") for p in packed]
     if tokenizer.decoder is None:
-        return [" ".join([tokenizer.id_to_token(i) for i in ids]) for ids in rows]
+        token = cache(tokenizer.id_to_token)  # each token is asked for once, not at every place where it stands
+        return [" ".join(map(token, ids)) for ids in rows]
     return [tokenizer.decode(ids, skip_special_tokens=False) for ids in rows]
 
 

@@ -35,6 +35,19 @@ def test_tokens_equal_the_tokenizers_library(spark):
     assert bpe.encode(_docs(spark, ["x"], a=["x"]).limit(0), definition).isEmpty()
 
 
+def test_long_words_and_only_needed_prefixes_are_encoded(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = bpe.TrieEncoder(bpe.read_tokenizer(path)), Tokenizer.from_file(path)
+    asked, last_token = [], bpe.TrieEncoder.last_token
+    monkeypatch.setattr(encoder, "last_token", lambda word, end, *rest: asked.append(end) or last_token(encoder, word, end, *rest))
+    texts = ["because"]  # a token of its own, so no shorter prefix matters
+    assert "because</w>" in encoder.vocab
+    assert len(encoder.encode(texts)[0]) == 4 and asked == [7]
+    texts = ["a" * 5_000, "x" + "ab" * 600, *("abcab" * n + "d" for n in (19, 20, 21)), "漢" * 2_000]  # made-up words
+    for text, packed in zip(texts, encoder.encode(texts), strict=True):
+        assert list(struct.unpack(f"<{len(packed) // 4}I", packed)) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _language(seed, letters, n=60):
     pick = random.Random(seed)
     return " ".join("".join(pick.choices(letters, k=pick.randint(2, 7))) for _ in range(n))

@@ -26,15 +26,17 @@ def reconcile_layers(source: DataFrame, raw_trips: DataFrame, silver_trips: Data
 
     one = F.lit(1)
     can_load = rejection_reason(window) == LOADED
-    # Only rows whose key may occur again can be superseded. The row with the latest start
-    # stays, so the date of that start tells where a key counts.
+    # Only rows whose key may occur again can be superseded. All but one are, and the one that
+    # stays is on the key's last date. Their counts are stored: a key has a row for each date at most.
     starts = loadable(source, window).select("unique_key", "trip_start_timestamp")
     rivals = with_repeated_hash(starts, key_hash())
-    winners = rivals.groupBy("unique_key").agg(F.max("trip_start_timestamp").alias("trip_start_timestamp"))
+    key_days = (rivals.groupBy("unique_key", start_date.alias("trip_date")).agg(F.count(one).alias("rows"))
+                .checkpoint(eager=True))
+    winners = key_days.groupBy("unique_key").agg(F.max("trip_date").alias("trip_date"))
     parts = [
         per_date(source, start_date, source_rows=one, rejected_rows=(~can_load).cast("int")),
-        per_date(rivals, start_date, superseded_rows=one),
-        per_date(winners, start_date, superseded_rows=F.lit(-1)),
+        per_date(key_days, F.col("trip_date"), superseded_rows=F.col("rows")),
+        per_date(winners, F.col("trip_date"), superseded_rows=F.lit(-1)),
         per_date(raw_trips, start_date, raw_rows=one),
         per_date(silver_trips, start_date, silver_rows=one),
         per_date(daily, F.col("trip_date"), daily_trips=F.col("total_trips")),

@@ -50,3 +50,25 @@ def test_reconciliation_reports_a_lost_gold_day(spark, small_dir):
     result = reconcile.reconcile_layers(data.source.trip_records(), data.raw_trips, data.silver_trips,
                                         data.daily.where(F.col("trip_date") != lost), data.hourly)
     assert [r.trip_date for r in result.where("not balanced").collect()] == [lost]
+
+
+def test_reconciliation_counts_superseded_rows_in_one_pass_over_the_rivals(spark, small_dir):
+    data = TripWeatherData(spark, small_dir)
+    first, last = dt.datetime(2023, 6, 1, 9), dt.datetime(2023, 6, 2, 9)
+    # Made-up versions: the latest start of a key stays; trips without a key count as one key.
+    starts = [("a", first), ("a", first), ("a", last), ("b", last), ("b", last), ("c", first), (None, first), (None, last)]
+    trip = data.source.trip_records().where("trip_seconds > 0 and trip_miles >= 0").limit(1)
+    rows = spark.createDataFrame(starts, "unique_key string, trip_start_timestamp timestamp")
+    source = trip.drop("unique_key", "trip_start_timestamp").crossJoin(rows).checkpoint(eager=True)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(key):
+        read.add(1)
+        return True
+
+    counted_source = source.where(counted.asNondeterministic()("unique_key"))
+    nothing = data.daily.limit(0)
+    result = reconcile.reconcile_layers(counted_source, data.raw_trips.limit(0), data.silver_trips.limit(0), nothing, nothing)
+    assert {(r.trip_date.day, r.source_rows, r.superseded_rows) for r in result.collect()} == {(1, 4, 3), (2, 4, 1)}
+    assert read.value == 3 * len(starts)  # for the totals, to find repeated keys, and for the rows that have one
